@@ -77,4 +77,4 @@ def parse_utc_timestamp(text: Column | str) -> Column:
 def delivery_day(source_file: Column | str) -> Column:
     """The delivery date named by the 8-digit date in a delivery file name."""
     digits = F.regexp_extract(_col(source_file), r"([0-9]{8})", 1)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geo import ride_distance
 from fleetlens.operators.asof import asof_backward
 from fleetlens.operators.interval import within_intervals
+from fleetlens.operators.topk import number_within_groups
 from fleetlens.plans.curated import (
     CURATED_FEEDS_SQL,
     curated_deployments,
@@ -390,3 +391,63 @@ SELECT vehicle_id, qr_code, count(*) AS pickups, min(time_task_created) AS first
   EXISTS (SELECT 1 FROM newest n WHERE n.vehicle_id = p.vehicle_id AND n.qr_code = p.qr_code) AS is_current
 FROM cur_pickups p WHERE vehicle_id IS NOT NULL AND qr_code IS NOT NULL
 GROUP BY vehicle_id, qr_code"""
+
+
+# ---------------------------------------------------------------------------
+# Serving-table layouts: rows numbered per vehicle.
+
+def deployments_numbered(keymapped: DataFrame) -> DataFrame:
+    """Code-mapped deployments numbered per vehicle from the most recently resolved.
+
+    NULL vehicle ids form one group.  Numbering is split across tasks for a
+    vehicle with very many rows (see ``number_within_groups``).
+    """
+    order = [
+        F.col("time_task_resolved").desc_nulls_last(),
+        F.col("task_id").asc_nulls_last(),
+        F.col("qr_code").asc_nulls_last(),
+    ]
+    numbered = number_within_groups(keymapped, ["vehicle_id"], order)
+    return numbered.select(
+        "vehicle_id", "position", "task_id", "qr_code", "time_task_created", "time_task_resolved"
+    )
+
+
+def rides_numbered(rides_in_cycles: DataFrame) -> DataFrame:
+    """Last-cycle rides numbered per vehicle from the highest gross amount, over all of each vehicle's rides."""
+    order = [
+        F.col("gross_amount").desc_nulls_last(),
+        F.col("ride_id").asc_nulls_last(),
+        F.col("qr_code").asc_nulls_last(),
+        F.col("pickup_task_id").asc_nulls_last(),
+    ]
+    numbered = number_within_groups(rides_in_cycles, ["vehicle_id"], order)
+    return numbered.select(
+        "vehicle_id", "position", "ride_id", "pickup_task_id", "qr_code", "gross_amount", "ride_distance"
+    )
+
+
+def deployments_by_recency_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code-mapped deployments numbered per vehicle, newest first, as the serving table is laid out."""
+    return deployments_numbered(serving_frames(spark, data_dir)["keymapped"])
+
+
+def rides_by_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last-cycle rides numbered per vehicle, highest gross amount first."""
+    return rides_numbered(serving_frames(spark, data_dir)["cycle_rides"])
+
+
+DEPLOYMENTS_BY_RECENCY_SQL = f"""WITH {CURATED_FEEDS_SQL},
+keymap AS (SELECT DISTINCT vehicle_id, qr_code FROM cur_pickups),
+mapped AS (SELECT d.task_id, d.vehicle_id, k.qr_code, d.time_task_created, d.time_task_resolved
+           FROM cur_deployments d LEFT JOIN keymap k ON d.vehicle_id = k.vehicle_id)
+SELECT vehicle_id, CAST(row_number() OVER (PARTITION BY vehicle_id
+  ORDER BY time_task_resolved DESC NULLS LAST, task_id, qr_code NULLS LAST) AS INTEGER) AS position,
+  task_id, qr_code, time_task_created, time_task_resolved
+FROM mapped"""
+
+RIDES_BY_REVENUE_SQL = _LAST_CYCLE_CTES + """
+SELECT vehicle_id, CAST(row_number() OVER (PARTITION BY vehicle_id
+  ORDER BY gross_amount DESC NULLS LAST, ride_id, qr_code NULLS LAST, pickup_task_id) AS INTEGER) AS position,
+  ride_id, pickup_task_id, qr_code, gross_amount, ride_distance
+FROM cycle_rides"""

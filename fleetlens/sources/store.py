@@ -8,8 +8,8 @@ is deleted; old versions can be removed by a retention job.
 
 Layout under ``<root>/<table>/``::
 
-    data-<token>/      the Parquet files of one version
-    commits/           one tiny Parquet row per committed version
+    data-<token>/      the Parquet files of one version, or of one appended part
+    commits/           one tiny Parquet row per commit: token, folder, replace or append
 
 Tokens sort in commit order (nanosecond wall clock, then a random suffix).
 """
@@ -64,41 +64,73 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
+    def _commit(self, name: str, token: str, path: str, kind: str) -> None:
+        commit = self.spark.createDataFrame([(token, path, kind)], "token string, path string, kind string")
+        commit.coalesce(1).write.mode("append").parquet(posixpath.join(self._table_dir(name), "commits"))
+
+    def _new_path(self, name: str) -> tuple[str, str]:
+        token = _token()
+        return token, posixpath.join(self._table_dir(name), f"data-{token}")
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version of table ``name`` and commit it; returns its folder."""
-        token = _token()
-        path = posixpath.join(self._table_dir(name), f"data-{token}")
+        token, path = self._new_path(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        commit = self.spark.createDataFrame([(token, path)], "token string, path string")
-        commit.coalesce(1).write.mode("append").parquet(posixpath.join(self._table_dir(name), "commits"))
+        self._commit(name, token, path, "replace")
+        return path
+
+    def append(self, name: str, df: DataFrame) -> str:
+        """Add ``df`` to table ``name`` as a committed part; earlier parts are left untouched."""
+        token, path = self._new_path(name)
+        df.write.mode("errorifexists").parquet(path)
+        self._commit(name, token, path, "append")
         return path
 
     def write_text(self, name: str, df: DataFrame) -> str:
         """Write a one-column string DataFrame as text files, as the next committed version."""
-        token = _token()
-        path = posixpath.join(self._table_dir(name), f"data-{token}")
+        token, path = self._new_path(name)
         df.write.mode("errorifexists").text(path)
-        commit = self.spark.createDataFrame([(token, path)], "token string, path string")
-        commit.coalesce(1).write.mode("append").parquet(posixpath.join(self._table_dir(name), "commits"))
+        self._commit(name, token, path, "replace")
         return path
 
-    def latest_path(self, name: str) -> str | None:
-        """Folder of the newest committed version, or None if the table has none."""
+    def _live_paths(self, name: str) -> list[str]:
         try:
             log = self.spark.read.parquet(posixpath.join(self._table_dir(name), "commits"))
         except AnalysisException:
-            return None
-        row = log.orderBy(F.col("token").desc()).select("path").limit(1).collect()
-        return row[0][0] if row else None
+            return []
+        rows = sorted((r["token"], r["path"], r["kind"]) for r in log.collect())
+        live: list[str] = []
+        for _, path, kind in rows:
+            live = [path] if kind == "replace" else live + [path]
+        return live
+
+    def latest_path(self, name: str) -> str | None:
+        """Folder of the newest committed version, or None if the table has none."""
+        live = self._live_paths(name)
+        return live[-1] if live else None
 
     def read(self, name: str) -> DataFrame:
-        path = self.latest_path(name)
-        if path is None:
+        """The committed contents: the last replacing version plus every part appended after it."""
+        live = self._live_paths(name)
+        if not live:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*live)
 
     def exists(self, name: str) -> bool:
-        return self.latest_path(name) is not None
+        return bool(self._live_paths(name))
+
+
+def publish_table(spark: SparkSession, name: str, path: str) -> None:
+    """Point catalog table ``name`` at a written Parquet folder, replacing what it pointed at.
+
+    Only catalog metadata changes, so readers by name switch from the old
+    contents to the new in one step.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")

@@ -63,3 +63,11 @@ CURATED_FEEDS_SQL = (
 DEDUP_DEPLOYMENTS_SQL = _winner_sql(DEPLOYMENTS)
 DEDUP_PICKUPS_SQL = _winner_sql(PICKUPS)
 DEDUP_RIDES_SQL = _winner_sql(RIDES)
+
+# Reference SQL for the curated tasks of both feeds in one table.
+STREAMING_DEDUP_TASKS_SQL = (
+    "SELECT 'deployments' AS feed, task_id, vehicle_id, CAST(NULL AS VARCHAR) AS qr_code, "
+    "time_task_created, time_task_resolved FROM (" + _winner_sql(DEPLOYMENTS) + ") "
+    "UNION ALL SELECT 'pickups', task_id, vehicle_id, qr_code, time_task_created, time_task_resolved FROM ("
+    + _winner_sql(PICKUPS) + ")"
+)

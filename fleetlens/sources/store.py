@@ -98,10 +98,17 @@ class TableStore:
 
     def _live_paths(self, name: str) -> list[str]:
         try:
-            log = self.spark.read.parquet(posixpath.join(self._table_dir(name), "commits"))
+            log = self.spark.read.option("mergeSchema", "true").parquet(
+                posixpath.join(self._table_dir(name), "commits")
+            )
         except AnalysisException:
             return []
-        rows = sorted((r["token"], r["path"], r["kind"]) for r in log.collect())
+        if "kind" not in log.columns:
+            log = log.withColumn("kind", F.lit("replace"))
+        rows = sorted(
+            (r["token"], r["path"], r["kind"] or "replace")
+            for r in log.select("token", "path", "kind").collect()
+        )
         live: list[str] = []
         for _, path, kind in rows:
             live = [path] if kind == "replace" else live + [path]

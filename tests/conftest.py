@@ -30,6 +30,19 @@ def spark():
     session.stop()
 
 
-@pytest.fixture()
-def out_dir():
-    return tempfile.mkdtemp(prefix="fleetlens-out-")
+@pytest.fixture(autouse=True)
+def out_dir(spark):
+    """Each test writes its tables to a fresh folder of its own."""
+    path = tempfile.mkdtemp(prefix="fleetlens-out-")
+    spark.conf.set("spark.fleetlens.outputDir", path)
+    return path
+
+
+@pytest.fixture(scope="session")
+def sf001(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    return os.path.join(data_root, "odd")

@@ -155,8 +155,8 @@ def refresh_affected_cycle_rides(
     fresh_path = store.write("affected_cycle_rides", fresh)
     fresh = store.spark.read.parquet(fresh_path)
     stored = store.read("cycle_rides_incremental")
-    kept = stored.join(vehicles, "vehicle_id", "left_anti")
-    store.write("cycle_rides_incremental", kept.unionByName(fresh))
+    kept = stored.join(vehicles, "vehicle_id", "left_anti").select(*CYCLE_RIDE_COLUMNS)
+    store.write("cycle_rides_incremental", kept.unionByName(fresh.select(*CYCLE_RIDE_COLUMNS)))
     return fresh
 
 

@@ -30,9 +30,16 @@ from fleetlens.sources.tables import read_feed, read_table
 _IGNORED = ("blank", "header")
 
 
-def classified_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Scanned and classified lines, checkpointed once so that every output reuses one parse."""
-    return L.classify(L.glob_scan(lines)).checkpoint(eager=True)
+def classified_lines(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
+    """Scanned and classified lines, written once so that every output reuses one parse.
+
+    The check that every feed matched a file runs on the written table, so the
+    raw lines are read exactly once.
+    """
+    path = store.write("ingest_lines", L.classify(L.glob_scan(lines, require_all=False)))
+    classified = spark.read.parquet(path)
+    L.require_every_feed(classified)
+    return classified
 
 
 def ingest_counts(classified: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def summary_from_audit(audit: DataFrame) -> DataFrame:
 
 def run_ingest(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
     """Ingest raw lines into curated, quarantine, audit and summary tables; returns per-feed counts."""
-    classified = classified_lines(spark, lines)
+    classified = classified_lines(spark, lines, store)
     for spec in FEEDS:
         rows = L.typed_rows(classified, spec).drop("line_id")
         store.write(f"curated_{spec.name}", latest_feed_rows(rows, spec))
@@ -243,3 +250,12 @@ DEDUP_MESSAGE_SQL = f"""WITH s AS ({DEDUP_SUMMARY_SQL})
 SELECT CAST(loaded AS VARCHAR) || ' records loaded, ' || CAST(discarded AS VARCHAR)
        || ' duplicated records discarded.' AS message FROM s"""
 
+
+FEED_GLOB_SCAN_SQL = """SELECT line_id,
+  CASE WHEN starts_with(file_name, 'deployments') AND ends_with(file_name, '.csv') THEN 'deployments'
+       WHEN starts_with(file_name, 'pickups') AND ends_with(file_name, '.csv') THEN 'pickups'
+       WHEN starts_with(file_name, 'rides') AND ends_with(file_name, '.csv') THEN 'rides' END AS feed,
+  file_name, line_no, line
+FROM feed_lines
+WHERE (starts_with(file_name, 'deployments') OR starts_with(file_name, 'pickups') OR starts_with(file_name, 'rides'))
+  AND ends_with(file_name, '.csv')"""

@@ -25,6 +25,7 @@ from fleetlens.functions.text import (
     ride_line,
 )
 from fleetlens.operators.topk import backfill, top_k_per_group
+from fleetlens.plans.curated import CURATED_FEEDS_SQL
 from fleetlens.plans.cycles import _LAST_CYCLE_CTES, serving_frames, serving_frames_from
 from fleetlens.sources.tables import read_table
 
@@ -272,11 +273,12 @@ def unmatched_key_hints_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the lookup relations.  It joins keys with a CASE
 # expression, the plainest statement of the routing rule.
-_REPORT_CTES = _LAST_CYCLE_CTES + """,
+def _report_ctes(keys_sql: str) -> str:
+    return _LAST_CYCLE_CTES + """,
 keymap AS (SELECT DISTINCT vehicle_id, qr_code FROM cur_pickups),
 mapped AS (SELECT d.task_id, d.vehicle_id, k.qr_code, d.time_task_created, d.time_task_resolved
            FROM cur_deployments d LEFT JOIN keymap k ON d.vehicle_id = k.vehicle_id),
-keys AS (SELECT DISTINCT lookup_key FROM lookup_requests WHERE lookup_key IS NOT NULL),
+keys AS (""" + keys_sql + """),
 best AS (
   SELECT k.lookup_key, c.*, row_number() OVER (PARTITION BY k.lookup_key
     ORDER BY c.gross_amount DESC NULLS LAST, c.ride_id, c.qr_code NULLS LAST, c.pickup_task_id) AS rank
@@ -299,6 +301,33 @@ report AS (
   FROM recent d LEFT JOIN nrides n ON n.lookup_key = d.lookup_key
   WHERE d.rank + coalesce(n.r, 0) <= 5)"""
 
+
+
+_REQUEST_KEYS_SQL = "SELECT DISTINCT lookup_key FROM lookup_requests WHERE lookup_key IS NOT NULL"
+_KNOWN_KEYS_SQL = """SELECT vehicle_id AS lookup_key FROM cur_deployments WHERE vehicle_id IS NOT NULL
+  UNION SELECT vehicle_id FROM cur_pickups WHERE vehicle_id IS NOT NULL
+  UNION SELECT qr_code FROM cur_pickups WHERE qr_code IS NOT NULL"""
+_REPORT_CTES = _report_ctes(_REQUEST_KEYS_SQL)
+
+_RIDE_LINE_SQL = """'Gross amount: ' || coalesce(printf('%.2f', gross_amount), 'None')
+  || ', Ride distance: ' || coalesce(printf('%.2f', ride_distance), 'None')
+  || ', Start: (' || coalesce(printf('%.6f', start_lng), 'None') || ', ' || coalesce(printf('%.6f', start_lat), 'None')
+  || '), End: (' || coalesce(printf('%.6f', end_lng), 'None') || ', ' || coalesce(printf('%.6f', end_lat), 'None') || ').'"""
+
+_DEPLOYMENT_LINE_SQL = """'Task ID: ' || coalesce({task}, 'None') || ', Vehicle ID: ' || coalesce(vehicle_id, 'None')
+  || ', QR Code: ' || coalesce(qr_code, 'None') || ', Task timeline: '
+  || coalesce(strftime(timezone('UTC', time_task_created), '%Y-%m-%d %H:%M:%S'), 'None') || ' -> '
+  || coalesce(strftime(timezone('UTC', time_task_resolved), '%Y-%m-%d %H:%M:%S'), 'None')"""
+
+_TEXT_TAIL = """,
+lines AS (
+  SELECT lookup_key, slot, CASE WHEN kind = 'ride' THEN """ + _RIDE_LINE_SQL + """
+    ELSE """ + _DEPLOYMENT_LINE_SQL.format(task="item_id") + """ END AS line FROM report),
+texts AS (
+  SELECT k.lookup_key, coalesce((SELECT string_agg(line, '<br>' ORDER BY slot) FROM lines l
+                                 WHERE l.lookup_key = k.lookup_key), 'This query didn''t hit any record.') AS report
+  FROM keys k)"""
+
 KEY_CLASSIFY_SQL = """SELECT DISTINCT lookup_key,
   CASE WHEN length(lookup_key) = 6 THEN 'qr_code' ELSE 'vehicle_id' END AS mode
 FROM lookup_requests WHERE lookup_key IS NOT NULL"""
@@ -317,3 +346,31 @@ SELECT lookup_key, CAST(rank AS INTEGER) AS rank, task_id, vehicle_id, qr_code,
   time_task_resolved FROM recent WHERE rank <= 5"""
 
 VEHICLE_REPORT_SQL = _REPORT_CTES + " SELECT * FROM report"
+
+RIDE_LINE_SQL = _LAST_CYCLE_CTES + " SELECT pickup_task_id, ride_id, " + _RIDE_LINE_SQL + " AS line FROM cycle_rides"
+
+DEPLOYMENT_LINE_SQL = f"""WITH {CURATED_FEEDS_SQL},
+keymap AS (SELECT DISTINCT vehicle_id, qr_code FROM cur_pickups),
+mapped AS (SELECT d.task_id, d.vehicle_id, k.qr_code, d.time_task_created, d.time_task_resolved
+           FROM cur_deployments d LEFT JOIN keymap k ON d.vehicle_id = k.vehicle_id)
+SELECT task_id, qr_code, """ + _DEPLOYMENT_LINE_SQL.format(task="task_id") + " AS line FROM mapped"
+
+VEHICLE_REPORT_TEXT_SQL = _REPORT_CTES + _TEXT_TAIL + " SELECT lookup_key, report FROM texts"
+
+FULL_KEY_REPORTS_SQL = _report_ctes(_KNOWN_KEYS_SQL) + _TEXT_TAIL + " SELECT lookup_key, report FROM texts"
+
+REQUEST_LOG_ANSWERS_SQL = _REPORT_CTES + _TEXT_TAIL + """
+SELECT r.request_id, r.lookup_key, r.requested_at, t.report
+FROM lookup_requests r JOIN texts t ON t.lookup_key = r.lookup_key"""
+
+UNMATCHED_KEY_HINTS_SQL = _REPORT_CTES + """,
+known AS (""" + _KNOWN_KEYS_SQL + """),
+vehicles AS (SELECT vehicle_id FROM cur_deployments UNION SELECT vehicle_id FROM cur_pickups),
+codes AS (SELECT qr_code FROM cur_pickups)
+SELECT k.lookup_key,
+  CASE WHEN k.lookup_key IN (SELECT lookup_key FROM known) THEN 'known'
+       WHEN regexp_replace(k.lookup_key, '^\\s+|\\s+$', '', 'g') IN (SELECT vehicle_id FROM vehicles WHERE vehicle_id IS NOT NULL)
+         OR translate(regexp_replace(k.lookup_key, '\\s', '', 'g'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+            IN (SELECT qr_code FROM codes WHERE qr_code IS NOT NULL) THEN 'space_or_case'
+       ELSE 'unknown' END AS hint
+FROM keys k WHERE k.lookup_key NOT IN (SELECT lookup_key FROM report)"""

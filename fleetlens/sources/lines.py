@@ -58,15 +58,18 @@ def glob_scan(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS, require_all:
         "line_id", feed_of_file(F.col("file_name"), feeds).alias("feed"), "file_name", "line_no", "line"
     ).where(F.col("feed").isNotNull())
     if require_all:
-        found = {r[0] for r in scanned.select("feed").distinct().collect()}
-        missing = [f.name for f in feeds if f.name not in found]
-        if missing:
-            raise FileNotFoundError(
-                "no file matches " + ", ".join(f"'{m}*.csv'" for m in missing)
-            )
+        require_every_feed(scanned, feeds)
     return scanned
 
 
+def require_every_feed(scanned: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> None:
+    """Fail when some feed has no line in ``scanned`` (one small aggregate of distinct feeds)."""
+    found = {r[0] for r in scanned.select("feed").distinct().collect()}
+    missing = [f.name for f in feeds if f.name not in found]
+    if missing:
+        raise FileNotFoundError("no file matches " + ", ".join(f"'{m}*.csv'" for m in missing))
+
+
 def clean_line(line: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
     return F.regexp_replace(F.regexp_replace(line, r"^\x{FEFF}", ""), r"\r$", "")

@@ -51,6 +51,13 @@ CASES = {
     "streaming_dedup_tasks": (stream_dedup.streaming_dedup_tasks_query, curated.STREAMING_DEDUP_TASKS_SQL),
     "streaming_feed_counts": (stream_ingest.streaming_feed_counts_query, ingest.FEED_COUNTS_SQL),
     "cache_hit_replay": (replay.cache_hit_replay_query, replay.CACHE_HIT_REPLAY_SQL),
+    "ride_line": (reports.ride_line_query, reports.RIDE_LINE_SQL),
+    "deployment_line": (reports.deployment_line_query, reports.DEPLOYMENT_LINE_SQL),
+    "vehicle_report_text": (reports.vehicle_report_text_query, reports.VEHICLE_REPORT_TEXT_SQL),
+    "full_key_reports": (reports.full_key_reports_query, reports.FULL_KEY_REPORTS_SQL),
+    "request_log_answers": (reports.request_log_answers_query, reports.REQUEST_LOG_ANSWERS_SQL),
+    "unmatched_key_hints": (reports.unmatched_key_hints_query, reports.UNMATCHED_KEY_HINTS_SQL),
+    "feed_glob_scan": (ingest.feed_glob_scan_query, ingest.FEED_GLOB_SCAN_SQL),
 }
 
 

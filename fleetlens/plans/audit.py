@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.feeds import DEPLOYMENTS, FEEDS, PICKUPS, RIDES, FeedSpec
+from fleetlens.feeds import DEPLOYMENTS, FEEDS, PICKUPS, FeedSpec
 from fleetlens.functions.timeparts import delivery_day, utc_date
 from fleetlens.operators.dedup import tied_latest_versions
 from fleetlens.plans.curated import CURATED_FEEDS_SQL, curated_feed, curated_rides

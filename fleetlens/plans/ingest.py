@@ -107,8 +107,9 @@ def refresh_serving_tables(
 ) -> DataFrame:
     """Rebuild ``keymapped_deployments`` and ``cycle_rides`` from curated feeds; returns the new cycle rides."""
     f = serving_frames_from(deployments, pickups, rides)
-    store.write("keymapped_deployments", f["keymapped"])
-    store.write("cycle_rides", f["cycle_rides"])
+    # Sorted by vehicle inside each file, so Parquet statistics let a key filter skip row groups.
+    store.write("keymapped_deployments", f["keymapped"].sortWithinPartitions("vehicle_id", "qr_code"))
+    store.write("cycle_rides", f["cycle_rides"].sortWithinPartitions("vehicle_id", "qr_code"))
     return store.read("cycle_rides").select(*CYCLE_RIDE_COLUMNS)
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.functions.keys import key_mode, reach_keys
 from fleetlens.functions.text import (
@@ -26,7 +27,7 @@ from fleetlens.functions.text import (
 )
 from fleetlens.operators.topk import backfill, top_k_per_group
 from fleetlens.plans.curated import CURATED_FEEDS_SQL
-from fleetlens.plans.cycles import _LAST_CYCLE_CTES, serving_frames, serving_frames_from
+from fleetlens.plans.cycles import _LAST_CYCLE_CTES, serving_frames
 from fleetlens.sources.tables import read_table
 
 DEFAULT_K = 5
@@ -38,6 +39,21 @@ REPORT_COLUMNS = [
 ]
 
 
+def require_string_keys(keys: DataFrame) -> None:
+    """Keys are text; a numeric key column is a caller error, not a key that finds nothing."""
+    dtype = keys.schema["lookup_key"].dataType
+    if not isinstance(dtype, T.StringType):
+        raise TypeError(f"lookup_key must be a string column, not {dtype.simpleString()}")
+
+
+def keys_frame(spark: SparkSession, *keys: str) -> DataFrame:
+    """A keys table from Python strings; any other type raises ``TypeError``."""
+    for k in keys:
+        if not isinstance(k, str):
+            raise TypeError(f"lookup key must be a str, not {type(k).__name__}")
+    return spark.createDataFrame([(k,) for k in keys], "lookup_key string")
+
+
 def lookup_keys(requests: DataFrame) -> DataFrame:
     """Distinct non-NULL lookup keys of a request log."""
     return requests.where(F.col("lookup_key").isNotNull()).select("lookup_key").distinct()
@@ -89,6 +105,7 @@ def vehicle_reports(
     keys: DataFrame, rides_in_cycles: DataFrame, keymapped: DataFrame, k: int = DEFAULT_K
 ) -> DataFrame:
     """Report items per key in slots 1..k: rides first, then deployments for the slots left."""
+    require_string_keys(keys)
     rides = top_rides(keys, rides_in_cycles, k).select(
         "lookup_key", "rank", F.lit("ride").alias("kind"), F.col("ride_id").alias("item_id"),
         "vehicle_id", "qr_code", "gross_amount", "ride_distance",
@@ -144,6 +161,13 @@ def reports_for_keys(keys: DataFrame, frames: dict[str, DataFrame], k: int = DEF
     return report_texts(keys, rows)
 
 
+def report_for_key(frames: dict[str, DataFrame], key: str) -> str:
+    """The report text of one key, for callers that serve a single request."""
+    spark = frames["cycle_rides"].sparkSession
+    keys = keys_frame(spark, key)
+    return reports_for_keys(keys, frames).collect()[0]["report"]
+
+
 def known_keys(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
     """Every key a user could ask for: known vehicle ids and every code seen on a pickup."""
     k = (

@@ -174,3 +174,15 @@ def test_distance_laws(spark):
         assert row.ab == pytest.approx(row.ba, abs=1e-6)
         assert row.aa == 0.0
         assert row.ab <= 20_015_115
+
+
+def test_single_key_and_type_errors(spark, frames):
+    from fleetlens.plans.reports import keys_frame, report_for_key
+
+    assert report_for_key(frames, "OLD001").startswith("Task ID: d06, ")
+    assert report_for_key(frames, "no-such-key") == NO_RECORD_SENTENCE
+    with pytest.raises(TypeError):
+        keys_frame(spark, 0)
+    numeric = spark.createDataFrame([(0,)], "lookup_key int")
+    with pytest.raises(TypeError):
+        vehicle_reports(numeric, frames["cycle_rides"], frames["keymapped"])

@@ -8,7 +8,8 @@ the stream keeps ``min_by(row, order)`` per key in Spark's state store
 newer version always does.  No watermark is set: corrections of any age count.
 
 Each micro-batch's changed keys are appended, with the batch id, to a change
-log in the table store; the current table is the newest change per key.  A
+log in the table store; the current table is the newest change per key, and
+the log is compacted to that table when a run stops.  A
 retried batch appends the same rows again under the same id, which changes
 nothing, and the stream's checkpoint makes a restart resume after the last
 committed batch.
@@ -58,6 +59,21 @@ def current_from_changelog(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "batch_id")
 
 
+def compact_changelog(store: TableStore, table: str, keys: Sequence[str]) -> None:
+    """Replace a change log by its current rows, keeping the newest batch id.
+
+    Reads stay proportional to the number of keys rather than the number of
+    batches.  Run it only while no stream writes to the table: a change
+    appended between the read and the commit would be dropped.
+    """
+    if not store.exists(table):
+        return
+    log = store.read(table)
+    newest = log.agg(F.max("batch_id")).collect()[0][0]
+    current = current_from_changelog(log, keys).withColumn("batch_id", F.lit(newest).cast("long"))
+    store.write(table, current)
+
+
 def run_to_changelog(stream: DataFrame, store: TableStore, table: str, checkpoint: str) -> None:
     """Run a streaming aggregation over all available input, appending each batch's changes."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -112,6 +128,7 @@ def streaming_dedup_rides(spark: SparkSession, data_dir: str, store: TableStore
     ns = stream_namespace("stream_dedup_rides", data_dir)
     src = stream_source(spark, data_dir, RIDES.name, _source_schema(RIDES), max_files)
     run_to_changelog(dedup_rides_stream(spark, src), store, ns, posixpath.join(store.root, "checkpoints", ns))
+    compact_changelog(store, ns, [RIDES.key])
     return current_from_changelog(store.read(ns), [RIDES.key]).select(*RIDES.column_names)
 
 
@@ -122,6 +139,7 @@ def streaming_dedup_tasks(spark: SparkSession, data_dir: str, store: TableStore
     d = stream_source(spark, data_dir, DEPLOYMENTS.name, _source_schema(DEPLOYMENTS), max_files)
     p = stream_source(spark, data_dir, PICKUPS.name, _source_schema(PICKUPS), max_files)
     run_to_changelog(dedup_tasks_stream(spark, d, p), store, ns, posixpath.join(store.root, "checkpoints", ns))
+    compact_changelog(store, ns, ["feed", "task_id"])
     return current_from_changelog(store.read(ns), ["feed", "task_id"]).select(*TASK_COLUMNS)
 
 

@@ -26,7 +26,13 @@ from fleetlens.feeds import FEEDS, FeedSpec
 from fleetlens.operators.dedup import version_order
 from fleetlens.sources import lines as L
 from fleetlens.sources.store import TableStore
-from fleetlens.streaming.dedup import _source_schema, current_from_changelog, stream_namespace, stream_source
+from fleetlens.streaming.dedup import (
+    _source_schema,
+    compact_changelog,
+    current_from_changelog,
+    stream_namespace,
+    stream_source,
+)
 
 COUNT_STAGES = ("before_dedup", "after_dedup")
 
@@ -178,6 +184,7 @@ def incremental_ingest(spark: SparkSession, source_dir: str, store: TableStore |
     _run_batches(src, ingest_batch(store, ns), posixpath.join(store.root, "checkpoints", ns))
     if not store.exists(f"{ns}_curated"):
         return spark.createDataFrame([], "feed string, record_key string, vehicle_id string, version timestamp")
+    compact_changelog(store, f"{ns}_curated", CURATED_KEYS)
     current = current_from_changelog(store.read(f"{ns}_curated"), CURATED_KEYS)
     return current.select("feed", "record_key", "vehicle_id", "version")
 

@@ -8,10 +8,14 @@ is deleted; old versions can be removed by a retention job.
 
 Layout under ``<root>/<table>/``::
 
-    data-<token>/      the Parquet files of one version, or of one appended part
-    commits/           one tiny Parquet row per commit: token, folder, replace or append
-
-Tokens sort in commit order (nanosecond wall clock, then a random suffix).
+    data-<token>/              the Parquet files of one version, or of one appended part
+    commit-log/<token>.<kind>  an empty marker per commit; kind is replace or append
+
+Tokens sort in commit order (nanosecond wall clock, then a random suffix).  The
+markers are created and listed through the Hadoop file system of the path, so a
+commit costs no Spark job; a marker is first written under a temporary name and
+then renamed.  Sessions without JVM access (Spark Connect) keep the log as tiny
+Parquet rows instead.
 """
 
 from __future__ import annotations
@@ -64,9 +68,32 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
+    def _hadoop(self, path: str):
+        """(file system, Path) of ``path`` through the JVM, or None without JVM access."""
+        try:
+            sc = self.spark.sparkContext
+            jvm = sc._jvm
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
+        except Exception:
+            return None
+
+    def _log_dir(self, name: str) -> str:
+        return posixpath.join(self._table_dir(name), "commit-log")
+
     def _commit(self, name: str, token: str, path: str, kind: str) -> None:
-        commit = self.spark.createDataFrame([(token, path, kind)], "token string, path string, kind string")
-        commit.coalesce(1).write.mode("append").parquet(posixpath.join(self._table_dir(name), "commits"))
+        fs = self._hadoop(self._log_dir(name))
+        if fs is None:
+            commit = self.spark.createDataFrame([(token, path, kind)], "token string, path string, kind string")
+            commit.coalesce(1).write.mode("append").parquet(posixpath.join(self._table_dir(name), "commits"))
+            return
+        system, log_dir = fs
+        jvm = self.spark.sparkContext._jvm
+        system.mkdirs(log_dir)
+        tmp = jvm.org.apache.hadoop.fs.Path(log_dir, f".tmp-{token}.{kind}")
+        system.create(tmp, False).close()
+        if not system.rename(tmp, jvm.org.apache.hadoop.fs.Path(log_dir, f"{token}.{kind}")):
+            raise OSError(f"could not commit version {token} of {name}")
 
     def _new_path(self, name: str) -> tuple[str, str]:
         token = _token()
@@ -96,21 +123,29 @@ class TableStore:
         self._commit(name, token, path, "replace")
         return path
 
-    def _live_paths(self, name: str) -> list[str]:
+    def _commits(self, name: str) -> list[tuple[str, str, str]]:
+        fs = self._hadoop(self._log_dir(name))
+        if fs is not None:
+            system, log_dir = fs
+            if not system.exists(log_dir):
+                return []
+            out = []
+            for status in system.listStatus(log_dir):
+                base = status.getPath().getName()
+                if base.startswith("."):
+                    continue
+                token, _, kind = base.rpartition(".")
+                out.append((token, posixpath.join(self._table_dir(name), f"data-{token}"), kind))
+            return out
         try:
-            log = self.spark.read.option("mergeSchema", "true").parquet(
-                posixpath.join(self._table_dir(name), "commits")
-            )
+            log = self.spark.read.parquet(posixpath.join(self._table_dir(name), "commits"))
         except AnalysisException:
             return []
-        if "kind" not in log.columns:
-            log = log.withColumn("kind", F.lit("replace"))
-        rows = sorted(
-            (r["token"], r["path"], r["kind"] or "replace")
-            for r in log.select("token", "path", "kind").collect()
-        )
+        return [(r["token"], r["path"], r["kind"]) for r in log.select("token", "path", "kind").collect()]
+
+    def _live_paths(self, name: str) -> list[str]:
         live: list[str] = []
-        for _, path, kind in rows:
+        for _, path, kind in sorted(self._commits(name)):
             live = [path] if kind == "replace" else live + [path]
         return live
 

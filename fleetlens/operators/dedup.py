@@ -45,17 +45,18 @@ def tied_latest_versions(df: DataFrame, spec: FeedSpec) -> DataFrame:
 
     Returns ``record_key``, ``version`` (NULL when all versions are NULL) and
     ``variants``, the number of distinct rows at that version.  Exact copies are
-    one row.  The greatest version per key comes from a partially aggregated
-    ``max``; the rows at that version are then counted per key.
+    one row.  One shuffle by key: the greatest version comes from a window over
+    the key, and the distinct rows at it are counted on the same partitioning.
     """
-    rows = df.select(*spec.column_names).distinct()
-    top = rows.groupBy(spec.key).agg(F.max(spec.version).alias("_top"))
-    at_top = rows.join(top, spec.key).where(
-        F.col(spec.version).eqNullSafe(F.col("_top"))
-    )
+    cols = spec.column_names
+    top = F.max(spec.version).over(Window.partitionBy(spec.key))
+    at_top = df.select(*cols).withColumn("_top", top).where(F.col(spec.version).eqNullSafe(F.col("_top")))
     return (
         at_top.groupBy(spec.key)
-        .agg(F.max("_top").alias("version"), F.count(F.lit(1)).alias("variants"))
+        .agg(
+            F.max("_top").alias("version"),
+            F.count_distinct(F.struct(*[c for c in cols if c != spec.key])).alias("variants"),
+        )
         .where(F.col("variants") >= 2)
         .withColumnRenamed(spec.key, "record_key")
     )

@@ -18,6 +18,7 @@ def _t(hhmm):
     return dt.datetime(2024, 1, 1, h, m, tzinfo=dt.timezone.utc)
 
 
+# A small fleet made up for this test: each vehicle exercises one rule of cycles and lookups.
 DEPLOYMENTS = """d01,veh-full,01:00,02:00
 d02,veh-full,07:00,08:00
 d03,veh-edge,07:00,08:00

@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.feeds import FEEDS
 from fleetlens.operators.dedup import latest_feed_rows
@@ -92,3 +93,39 @@ def test_incremental_ingest_equals_batch(spark, stream_dirs, out_dir):
         cur = latest_feed_rows(L.typed_rows(classified, spec).drop("line_id"), spec)
         expected += [(spec.name, r[spec.key], r["vehicle_id"], r[spec.version]) for r in cur.collect()]
     assert_same_rows(result, expected)
+
+
+def test_live_answers_follow_rebuilt_serving_tables(spark, stream_dirs, out_dir):
+    from fleetlens.plans.cycles import serving_frames_from
+    from fleetlens.plans.ingest import refresh_serving_tables
+    from fleetlens.plans.reports import lookup_keys, reports_for_keys
+    from fleetlens.streaming.live import live_answers
+
+    src, staged, live = stream_dirs
+    files = split_by_delivery(src, staged, "lookup_requests", "requested_at", newest_first=False)
+    store = TableStore(spark, out_dir)
+    feeds = {spec.name: read_feed(spark, src, spec, with_source=True) for spec in FEEDS}
+    early = F.regexp_extract("source_file", "([0-9]{8})", 1) < "20240401"
+    cur_early = {n: latest_feed_rows(df.where(early), s) for (n, df), s in zip(feeds.items(), FEEDS)}
+    cur_all = {n: latest_feed_rows(df, s) for (n, df), s in zip(feeds.items(), FEEDS)}
+
+    refresh_serving_tables(store, cur_early["deployments"], cur_early["pickups"], cur_early["rides"])
+    first_version = store.latest_path("cycle_rides")
+    half = len(files) // 2
+    _release(files, live, 0, half)
+    live_answers(spark, live, store, max_files=100)
+    refresh_serving_tables(store, cur_all["deployments"], cur_all["pickups"], cur_all["rides"])
+    _release(files, live, half, len(files))
+    answers = live_answers(spark, live, store, max_files=100).collect()
+
+    requests = spark.read.parquet(os.path.join(src, "lookup_requests.parquet"))
+    keys = lookup_keys(requests)
+    texts = {}
+    for name, cur in (("early", cur_early), ("all", cur_all)):
+        frames = serving_frames_from(cur["deployments"], cur["pickups"], cur["rides"])
+        texts[name] = {r.lookup_key: r.report for r in reports_for_keys(keys, frames).collect()}
+    assert len(answers) == requests.where("lookup_key IS NOT NULL").count()
+    for a in answers:
+        which = "early" if a.serving_version == first_version else "all"
+        assert a.report == texts[which][a.lookup_key]
+    assert {a.serving_version for a in answers} == {first_version, store.latest_path("cycle_rides")}

@@ -72,11 +72,13 @@ def asof_backward(
     running = Window.partitionBy(by, bk).orderBy(lt, side).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    in_bucket = events.withColumn("_asof_in", F.max(val).over(running)).where(
-        F.col("_asof_left")
-    )
+    # The largest running max of a bucket is the bucket's max.  Aggregating it
+    # from the windowed rows, already hash-partitioned by (key, bucket), lets
+    # both branches share one shuffle of the union.
+    windowed = events.withColumn("_asof_in", F.max(val).over(running))
+    in_bucket = windowed.where(F.col("_asof_left"))
 
-    per_bucket = events.groupBy(by, bk).agg(F.max(val).alias("_asof_bmax"))
+    per_bucket = windowed.groupBy(by, bk).agg(F.max("_asof_in").alias("_asof_bmax"))
     earlier = Window.partitionBy(by).orderBy(bk).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("_asof_carry", F.max("_asof_bmax").over(earlier)).select(
         by, bk, "_asof_carry"

@@ -137,7 +137,8 @@ def _winners(rows: DataFrame, spec: FeedSpec) -> DataFrame:
 def ingest_batch(store: TableStore, ns: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = L.classify(L.glob_scan(batch.select(*L.LINE_COLUMNS), require_all=False))
-        classified = classified.checkpoint(eager=True)
+        # Kept for the outputs of this batch only; a lost partition is parsed again from the source files.
+        classified = classified.persist()
         bid = F.lit(batch_id).cast("long")
         store.append(f"{ns}_quarantine", L.rejects(classified).withColumn("batch_id", bid))
         counts = classified.groupBy("feed", "category").agg(F.count(F.lit(1)).alias("lines"))
@@ -155,6 +156,7 @@ def ingest_batch(store: TableStore, ns: str):
                 candidates = new_rows
             changed = _winners(candidates, spec)
             store.append(f"{ns}_curated", _pad_rows(changed, spec).withColumn("batch_id", bid))
+        classified.unpersist()
 
     return handle
 

@@ -89,17 +89,36 @@ def summary_from_audit(audit: DataFrame) -> DataFrame:
     return totals.withColumn("message", dedup_message("loaded", "discarded"))
 
 
-def run_ingest(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
-    """Ingest raw lines into curated, quarantine, audit and summary tables; returns per-feed counts."""
+def run_ingest(spark: SparkSession, lines: DataFrame, store: TableStore) -> tuple[DataFrame, dict[str, str]]:
+    """Ingest raw lines into curated, quarantine, audit and summary tables.
+
+    Returns the per-feed counts and the folders of the versions this run wrote,
+    so later steps read exactly those versions even if another run commits in
+    between.
+    """
     classified = classified_lines(spark, lines, store)
+    written: dict[str, str] = {}
     for spec in FEEDS:
         rows = L.typed_rows(classified, spec).drop("line_id")
-        store.write(f"curated_{spec.name}", latest_feed_rows(rows, spec))
-    store.write("quarantine", L.rejects(classified))
-    counts = ingest_counts(classified)
-    store.write("ingest_audit", audit_rows(counts))
-    store.write("ingest_summary", summary_from_audit(store.read("ingest_audit")))
-    return counts
+        written[spec.name] = store.write(f"curated_{spec.name}", latest_feed_rows(rows, spec))
+    written["quarantine"] = store.write("quarantine", L.rejects(classified))
+    written["audit"] = store.write("ingest_audit", audit_rows(ingest_counts(classified)))
+    audit = spark.read.parquet(written["audit"])
+    written["summary"] = store.write("ingest_summary", summary_from_audit(audit))
+    return counts_from_audit(audit), written
+
+
+def counts_from_audit(audit: DataFrame) -> DataFrame:
+    """Per-feed ingest counts (read, rejected, valid, loaded, discarded) from audit rows."""
+    wide = audit.groupBy("feed").pivot("stage", ["read", "rejected", "before_dedup", "after_dedup"]).agg(F.first("n"))
+    return wide.select(
+        "feed",
+        F.col("read").cast("long").alias("read"),
+        F.col("rejected").cast("long").alias("rejected"),
+        F.col("before_dedup").cast("long").alias("valid"),
+        F.col("after_dedup").cast("long").alias("loaded"),
+        (F.col("before_dedup") - F.col("after_dedup")).cast("long").alias("discarded"),
+    )
 
 
 def refresh_serving_tables(
@@ -109,14 +128,14 @@ def refresh_serving_tables(
     f = serving_frames_from(deployments, pickups, rides)
     # Sorted by vehicle inside each file, so Parquet statistics let a key filter skip row groups.
     store.write("keymapped_deployments", f["keymapped"].sortWithinPartitions("vehicle_id", "qr_code"))
-    store.write("cycle_rides", f["cycle_rides"].sortWithinPartitions("vehicle_id", "qr_code"))
-    return store.read("cycle_rides").select(*CYCLE_RIDE_COLUMNS)
+    path = store.write("cycle_rides", f["cycle_rides"].sortWithinPartitions("vehicle_id", "qr_code"))
+    return store.spark.read.parquet(path).select(*CYCLE_RIDE_COLUMNS)
 
 
 def run_daily(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
     """Both stages in order: ingest the raw lines, then model the curated feeds it wrote."""
-    run_ingest(spark, lines, store)
-    curated = {spec.name: store.read(f"curated_{spec.name}") for spec in FEEDS}
+    _, written = run_ingest(spark, lines, store)
+    curated = {spec.name: spark.read.parquet(written[spec.name]) for spec in FEEDS}
     return refresh_serving_tables(store, curated["deployments"], curated["pickups"], curated["rides"])
 
 
@@ -185,7 +204,8 @@ def feed_validation_report_query(spark: SparkSession, data_dir: str) -> DataFram
 
 def ingest_feeds_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily ingest over the raw feed lines; returns the per-feed counts."""
-    return run_ingest(spark, _lines(spark, data_dir), TableStore(spark))
+    counts, _ = run_ingest(spark, _lines(spark, data_dir), TableStore(spark))
+    return counts
 
 
 def full_daily_run_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,9 +228,8 @@ def serving_tables_refresh_query(spark: SparkSession, data_dir: str) -> DataFram
 
 def feed_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit counts of the stored feeds before and after dedup, written and read back."""
-    store = TableStore(spark)
-    store.write("feed_counts", feed_count_rows(spark, _stored_feeds(spark, data_dir)))
-    return store.read("feed_counts")
+    path = TableStore(spark).write("feed_counts", feed_count_rows(spark, _stored_feeds(spark, data_dir)))
+    return spark.read.parquet(path)
 
 
 def dedup_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:

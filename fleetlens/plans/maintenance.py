@@ -112,8 +112,8 @@ def curated_upsert_query(spark: SparkSession, data_dir: str, cutoff: dt.date = D
     later = _delivered_from(cutoff)
     stored = latest_feed_rows(rides.where(~later), RIDES)
     store = TableStore(spark)
-    store.write("curated_rides_upsert", stored)
-    merged = upsert_curated(store.read("curated_rides_upsert"), rides.where(later), RIDES)
+    stored_path = store.write("curated_rides_upsert", stored)
+    merged = upsert_curated(spark.read.parquet(stored_path), rides.where(later), RIDES)
     path = store.write("curated_rides_upsert_merge", merged)
     store.write("curated_rides_upsert", spark.read.parquet(path).drop("action"))
     return spark.read.parquet(path)
@@ -147,9 +147,7 @@ def refresh_affected_cycle_rides(
     store: TableStore, feeds: dict[str, DataFrame], cutoff: dt.date
 ) -> DataFrame:
     """Recompute cycle rides for affected vehicles and splice them into the stored table."""
-    vehicles = affected_vehicles(feeds, cutoff)
-    store.write("affected_vehicles", vehicles)
-    vehicles = store.read("affected_vehicles")
+    vehicles = store.spark.read.parquet(store.write("affected_vehicles", affected_vehicles(feeds, cutoff)))
     cur = {spec.name: curated_for_vehicles(feeds[spec.name].select(*spec.column_names), spec, vehicles) for spec in FEEDS}
     fresh = serving_frames_from(cur["deployments"], cur["pickups"], cur["rides"])["cycle_rides"]
     fresh_path = store.write("affected_cycle_rides", fresh)

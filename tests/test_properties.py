@@ -33,7 +33,7 @@ def test_dedup_ignores_order_partitioning_and_copies(spark, odd):
 def test_ingest_accounting(spark, odd, out_dir):
     lines = read_table(spark, odd, "feed_lines")
     store = TableStore(spark, out_dir)
-    counts = {r.feed: r for r in ingest.run_ingest(spark, lines, store).collect()}
+    counts = {r.feed: r for r in ingest.run_ingest(spark, lines, store)[0].collect()}
     for spec in FEEDS:
         c = counts[spec.name]
         assert c.read == c.rejected + c.loaded + c.discarded

@@ -279,12 +279,22 @@ def full_key_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports_for_keys(known_keys(f["deployments"], f["pickups"]), f)
 
 
+def answer_requests(requests: DataFrame, rides_in_cycles: DataFrame, keymapped: DataFrame) -> DataFrame:
+    """Every request with a key answered with its report text, from given serving tables.
+
+    Reports are computed once per distinct key and joined back to the requests,
+    so a key asked for very often costs one report.
+    """
+    asked = requests.where(F.col("lookup_key").isNotNull())
+    keys = lookup_keys(asked)
+    texts = report_texts(keys, vehicle_reports(keys, rides_in_cycles, keymapped))
+    return asked.join(texts, "lookup_key").select("request_id", "lookup_key", "requested_at", "report")
+
+
 def request_log_answers_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request answered with its key's current report text."""
-    requests = read_table(spark, data_dir, "lookup_requests").where(F.col("lookup_key").isNotNull())
-    keys = lookup_keys(requests)
-    texts = reports_for_keys(keys, serving_frames(spark, data_dir))
-    return requests.join(texts, "lookup_key").select("request_id", "lookup_key", "requested_at", "report")
+    f = serving_frames(spark, data_dir)
+    return answer_requests(read_table(spark, data_dir, "lookup_requests"), f["cycle_rides"], f["keymapped"])
 
 
 def unmatched_key_hints_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.plans.reports import lookup_keys, report_texts, vehicle_reports
+from fleetlens.plans.reports import answer_requests
 from fleetlens.sources.store import TableStore
 from fleetlens.streaming.dedup import current_from_changelog, stream_namespace, stream_source
 
@@ -29,13 +29,10 @@ REQUEST_SCHEMA = T.StructType([
 
 def answer_batch(store: TableStore, ns: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        requests = batch.where(F.col("lookup_key").isNotNull())
-        keys = lookup_keys(requests)
         version = store.latest_path("cycle_rides")
         rides = store.read("cycle_rides")
         keymapped = store.read("keymapped_deployments")
-        texts = report_texts(keys, vehicle_reports(keys, rides, keymapped))
-        answers = requests.join(texts, "lookup_key").select(
+        answers = answer_requests(batch, rides, keymapped).select(
             "request_id", "lookup_key", "requested_at", "report",
             F.lit(version).alias("serving_version"), F.lit(batch_id).cast("long").alias("batch_id"),
         )

@@ -31,15 +31,17 @@ _IGNORED = ("blank", "header")
 
 
 def classified_lines(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
-    """Scanned and classified lines, written once so that every output reuses one parse.
+    """Scanned, classified and typed lines, written once so that every output reuses one parse.
 
-    The check that every feed matched a file runs on the written table, so the
-    raw lines are read exactly once.
+    Valid lines are stored as typed values and only rejects keep their text, so
+    the written table is smaller than the raw lines.  The check that every feed
+    matched a file runs on the written table, so the raw lines are read once.
     """
-    path = store.write("ingest_lines", L.classify(L.glob_scan(lines, require_all=False)))
-    classified = spark.read.parquet(path)
-    L.require_every_feed(classified)
-    return classified
+    parsed = L.parsed_lines(L.classify(L.glob_scan(lines, require_all=False)))
+    path = store.write("ingest_lines", parsed)
+    written = spark.read.parquet(path)
+    L.require_every_feed(written)
+    return written
 
 
 def ingest_counts(classified: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def ingest_counts(classified: DataFrame) -> DataFrame:
     per_feed = counted.groupBy("feed").agg(
         F.count(F.lit(1)).alias("read"),
         F.count(F.when(F.col("category") != "valid", 1)).alias("rejected"),
-        F.count_distinct(F.when(F.col("category") == "valid", F.get(F.col("fields"), 0))).alias("loaded"),
+        F.count_distinct(F.when(F.col("category") == "valid", F.col("record_key"))).alias("loaded"),
     )
     names = classified.sparkSession.createDataFrame([(f.name,) for f in FEEDS], "feed string")
     return names.join(per_feed, "feed", "left").select(
@@ -99,7 +101,7 @@ def run_ingest(spark: SparkSession, lines: DataFrame, store: TableStore) -> tupl
     classified = classified_lines(spark, lines, store)
     written: dict[str, str] = {}
     for spec in FEEDS:
-        rows = L.typed_rows(classified, spec).drop("line_id")
+        rows = L.feed_rows(classified, spec).drop("line_id")
         written[spec.name] = store.write(f"curated_{spec.name}", latest_feed_rows(rows, spec))
     written["quarantine"] = store.write("quarantine", L.rejects(classified))
     written["audit"] = store.write("ingest_audit", audit_rows(ingest_counts(classified)))

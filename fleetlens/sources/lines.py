@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.feeds import FEEDS, FeedSpec
 from fleetlens.functions.timeparts import parse_utc_timestamp
@@ -150,24 +151,78 @@ def _or(conds: list[Column]) -> Column:
     return out
 
 
+# Typed columns shared by all feeds: each feed fills those it has, in this
+# order of roles (key, vehicle, code, first time, second time, numbers).
+SHARED_COLUMNS = (
+    ("record_key", T.StringType()),
+    ("vehicle_id", T.StringType()),
+    ("qr_code", T.StringType()),
+    ("time_a", T.TimestampType()),
+    ("time_b", T.TimestampType()),
+    ("start_lat", T.DoubleType()),
+    ("start_lng", T.DoubleType()),
+    ("end_lat", T.DoubleType()),
+    ("end_lng", T.DoubleType()),
+    ("gross_amount", T.DoubleType()),
+)
+
+
+def _shared_name(spec: FeedSpec, column: str) -> str:
+    if column == spec.key:
+        return "record_key"
+    if column in spec.time_columns:
+        return ("time_a", "time_b")[spec.time_columns.index(column)]
+    return column
+
+
+def _typed_value(fields: Column, i: int, dtype: T.DataType) -> Column:
+    raw = _field(fields, i)
+    present = raw != ""
+    if isinstance(dtype, T.TimestampType):
+        return F.when(present, parse_utc_timestamp(raw))
+    if isinstance(dtype, T.DoubleType):
+        return F.when(present, raw.try_cast("double"))
+    return F.when(present, raw)
+
+
+def parsed_lines(classified: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
+    """Classified lines in a compact typed form.
+
+    Valid lines carry their values in the shared typed columns; only rejected
+    lines keep their original text.  This is the form an ingest writes once
+    and derives every output from.
+    """
+    feed_col, fields = F.col("feed"), F.col("fields")
+    valid = F.col("category") == "valid"
+    cols = [
+        F.col("line_id"), feed_col, F.col("file_name"), F.col("line_no"), F.col("category"),
+        F.when(F.col("category").isin(*REASONS), F.col("line")).alias("line"),
+    ]
+    for shared, dtype in SHARED_COLUMNS:
+        per_feed = {}
+        for spec in feeds:
+            for i, (name, t) in enumerate(spec.columns):
+                if _shared_name(spec, name) == shared:
+                    per_feed[spec.name] = _typed_value(fields, i, t)
+        value = _per_feed(feed_col, per_feed, F.lit(None).cast(dtype))
+        cols.append(F.when(valid, value).cast(dtype).alias(shared))
+    return classified.select(*cols)
+
+
+def feed_rows(parsed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Valid rows of one feed from ``parsed_lines``: ``line_id`` then the feed columns in file order."""
+    cols = [F.col("line_id")] + [
+        F.col(_shared_name(spec, name)).cast(t).alias(name) for name, t in spec.columns
+    ]
+    return parsed.where((F.col("feed") == spec.name) & (F.col("category") == "valid")).select(*cols)
+
+
 def typed_rows(classified: DataFrame, spec: FeedSpec) -> DataFrame:
     """Valid lines of one feed as typed rows: ``line_id`` then the feed columns in file order.
 
     Empty fields become NULL; times are read as UTC; numbers as the nearest double.
     """
-    fields = F.col("fields")
-    cols = [F.col("line_id")]
-    for i, (name, dtype) in enumerate(spec.columns):
-        raw = _field(fields, i)
-        empty = raw == ""
-        if name in spec.time_columns:
-            value = F.when(~empty, parse_utc_timestamp(raw))
-        elif name in spec.number_columns:
-            value = F.when(~empty, raw.try_cast("double"))
-        else:
-            value = F.when(~empty, raw)
-        cols.append(value.cast(dtype).alias(name))
-    return classified.where((F.col("feed") == spec.name) & (F.col("category") == "valid")).select(*cols)
+    return feed_rows(parsed_lines(classified), spec)
 
 
 def rejects(classified: DataFrame) -> DataFrame:

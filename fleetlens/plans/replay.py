@@ -71,11 +71,16 @@ def miss_times(nodes: DataFrame, links: DataFrame, rounds: int) -> DataFrame:
     """The request times of each key that are misses, by pointer doubling over ``links``."""
     reached = nodes.groupBy("key").agg(F.min("t").alias("t")).checkpoint(eager=True)
     jump = links.checkpoint(eager=True)
+    size = reached.count()
     for _ in range(rounds):
         step = reached.join(jump, ["key", "t"]).where(F.col("nxt").isNotNull()).select(
             "key", F.col("nxt").alias("t")
         )
         reached = reached.unionByName(step).distinct().checkpoint(eager=True)
+        grown = reached.count()
+        if grown == size:
+            break
+        size = grown
         a, b = jump.alias("a"), jump.alias("b")
         jump = (
             a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.nxt") == F.col("b.t")), "left")

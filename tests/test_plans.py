@@ -21,6 +21,16 @@ def test_no_quadratic_or_python_operators(spark, sf001, query):
         assert op not in p
 
 
+@pytest.mark.parametrize("query", [
+    cycles.cycle_rides_query, cycles.rides_by_revenue_query, reports.vehicle_report_query,
+    curated.dedup_pickups_query, cycles.pickup_asof_deployment_query,
+])
+def test_every_window_is_partitioned(spark, sf001, query):
+    for line in plan(query(spark, sf001)).splitlines():
+        if line.lstrip(" :+-").startswith("Window "):
+            assert "], [], [" not in line, line
+
+
 def test_dedup_trims_before_the_shuffle(spark, sf001):
     p = curated.dedup_rides_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in p and "Partial" in p

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geo import ride_distance
 from fleetlens.operators.asof import asof_backward
 from fleetlens.operators.interval import within_intervals
+from fleetlens.operators.skew import salted_join
 from fleetlens.operators.topk import number_within_groups
 from fleetlens.plans.curated import (
     CURATED_FEEDS_SQL,
@@ -36,12 +37,11 @@ def vehicle_code_map(pickups: DataFrame) -> DataFrame:
 def keymapped_deployments(deployments: DataFrame, code_map: DataFrame) -> DataFrame:
     """Each curated deployment once per code its vehicle has had, or once with a NULL code.
 
-    A left join on ``vehicle_id``: the code map is a distinct pair list, about
-    one row per vehicle, so Catalyst or adaptive execution may broadcast it once
-    its measured size is small enough.
+    A left join on ``vehicle_id`` in which a vehicle holding a large share of
+    deployments is spread over several tasks (``salted_join``).
     """
     pairs = code_map.where(F.col("vehicle_id").isNotNull())
-    return deployments.join(pairs, "vehicle_id", "left").select(
+    return salted_join(deployments, pairs, ["vehicle_id"], "left").select(
         "task_id", "vehicle_id", "qr_code", "time_task_created", "time_task_resolved"
     )
 

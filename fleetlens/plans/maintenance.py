@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetlens.feeds import DEPLOYMENTS, FEEDS, PICKUPS, RIDES, FeedSpec
 from fleetlens.functions.timeparts import delivery_day
 from fleetlens.operators.dedup import latest_feed_rows
+from fleetlens.operators.skew import salted_join
 from fleetlens.plans.cycles import CYCLE_RIDE_COLUMNS, _LAST_CYCLE_CTES, serving_frames, serving_frames_from
 from fleetlens.plans.curated import CURATED_FEEDS_SQL, curated_feed
 from fleetlens.plans.reports import lookup_keys, reports_for_keys
@@ -138,9 +139,9 @@ def curated_for_vehicles(df: DataFrame, spec: FeedSpec, vehicles: DataFrame) ->
     A record's winner on such a vehicle has at least one row on it, so only
     keys with a row on an affected vehicle are ranked.
     """
-    keys = df.join(vehicles, "vehicle_id", "left_semi").select(spec.key).distinct()
+    keys = salted_join(df, vehicles, ["vehicle_id"], "left_semi").select(spec.key).distinct()
     winners = latest_feed_rows(df.join(keys, spec.key, "left_semi"), spec)
-    return winners.join(vehicles, "vehicle_id", "left_semi")
+    return salted_join(winners, vehicles, ["vehicle_id"], "left_semi")
 
 
 def refresh_affected_cycle_rides(

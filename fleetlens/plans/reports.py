@@ -25,6 +25,7 @@ from fleetlens.functions.text import (
     deployment_line,
     ride_line,
 )
+from fleetlens.operators.skew import salted_join
 from fleetlens.operators.topk import backfill, top_k_per_group
 from fleetlens.plans.curated import CURATED_FEEDS_SQL
 from fleetlens.plans.cycles import _LAST_CYCLE_CTES, serving_frames
@@ -85,8 +86,8 @@ def deployment_order():
 
 
 def matching_rides(keys: DataFrame, rides_in_cycles: DataFrame) -> DataFrame:
-    """Every last-cycle ride whose routed column equals a key exactly."""
-    return _by_reach_key(rides_in_cycles).join(keys.select("lookup_key"), "lookup_key")
+    """Every last-cycle ride whose routed column equals a key exactly; a hot key is split over tasks."""
+    return salted_join(_by_reach_key(rides_in_cycles), keys.select("lookup_key"), ["lookup_key"])
 
 
 def top_rides(keys: DataFrame, rides_in_cycles: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -283,12 +284,13 @@ def answer_requests(requests: DataFrame, rides_in_cycles: DataFrame, keymapped:
     """Every request with a key answered with its report text, from given serving tables.
 
     Reports are computed once per distinct key and joined back to the requests,
-    so a key asked for very often costs one report.
+    so a key asked for very often costs one report, and its requests are split
+    over several tasks for the join.
     """
     asked = requests.where(F.col("lookup_key").isNotNull())
     keys = lookup_keys(asked)
     texts = report_texts(keys, vehicle_reports(keys, rides_in_cycles, keymapped))
-    return asked.join(texts, "lookup_key").select("request_id", "lookup_key", "requested_at", "report")
+    return salted_join(asked, texts, ["lookup_key"]).select("request_id", "lookup_key", "requested_at", "report")
 
 
 def request_log_answers_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,23 @@ def test_hot_vehicle_work_is_keyed_by_time_bucket(spark, skewed_dir):
             keys = line.split("hashpartitioning(")[1].split(", ")
             if len(keys) == 2:
                 assert "partial_" in lines[i + 1], "\n".join(lines[i - 2:i + 3])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join(spark, how):
+    from pyspark.sql import functions as F
+
+    from fleetlens.operators.skew import hot_keys, salted_join
+
+    big = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("k"),
+        F.col("id"),
+    )
+    small = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("k1", 3), ("k2", 4), (None, 5), ("zz", 6)], "k string, v int"
+    )
+    assert [r.k for r in hot_keys(big, ["k"], 8).collect()] == ["hot"]
+    got = salted_join(big, small, ["k"], how, parts=8)
+    want = big.join(small, ["k"], how)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -1,53 +1,51 @@
 """Equi-joins that split hot keys across tasks.
 
-A key holding more than ``1/P`` of a side's rows is *hot*; there can be at
-most ``P`` such keys, so the list is small whatever the data size and is
-broadcast.  Rows of hot keys on the large side get a salt in ``0..P-1`` from a
-hash of the row; the small side's rows of hot keys are copied once per salt.
-Other keys keep salt 0.  The join then runs on (key, salt): a hot key is spread
-over ``P`` tasks and every pair still meets exactly once.
+A key holding at least ``1/P`` of the large side's rows is *hot*.  Hot keys are
+found with Spark's one-pass frequent-items sketch (``freqItems`` with support
+``1/P``), which returns at most about ``P`` candidates, a superset of the hot
+keys; the short list is broadcast.  Rows of candidate keys on the large side
+get a salt in ``0..P-1`` from a hash of the row, and the small side's rows of
+those keys are copied once per salt.  Other keys keep salt 0.  The join then
+runs on (key, salt): a hot key is spread over ``P`` tasks and every pair still
+meets exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# freqItems rejects a support below this.
+_MIN_SUPPORT = 1e-4
 
-def hot_keys(df: DataFrame, on: Sequence[str], parts: int) -> DataFrame:
-    """Keys of ``df`` holding more than ``1/parts`` of its rows (at most ``parts`` of them)."""
-    counts = df.where(F.col(on[0]).isNotNull()).groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    # One-row total: broadcasting it is bounded whatever the data size.
-    total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("_n") * F.lit(parts) > F.col("_total"))
-        .select(*on, F.lit(True).alias("_hot"))
-    )
+
+def hot_keys(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """Candidate keys holding at least ``1/parts`` of ``df``'s rows, as a small DataFrame."""
+    support = max(1.0 / parts, _MIN_SUPPORT)
+    found = df.select(key).stat.freqItems([key], support).collect()[0][0]
+    dtype = df.schema[key].dataType
+    rows = [(k,) for k in found if k is not None]
+    return df.sparkSession.createDataFrame(rows, f"{key} {dtype.simpleString()}").withColumn("_hot", F.lit(True))
 
 
 def salted_join(
-    big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", parts: int | None = None
+    big: DataFrame, small: DataFrame, key: str, how: str = "inner", parts: int | None = None
 ) -> DataFrame:
-    """``big.join(small, on, how)`` with hot keys of ``big`` spread over ``parts`` salts.
+    """``big.join(small, key, how)`` with hot keys of ``big`` spread over ``parts`` salts.
 
     ``how`` is one of inner, left, left_semi or left_anti; the result has the
-    same rows as the plain join.
+    same rows as the plain join.  Finding the hot keys runs one pass over ``big``.
     """
-    on = list(on)
     p = parts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(hot_keys(big, on, p))
-    b = big.join(hot, on, "left").withColumn(
+    hot = F.broadcast(hot_keys(big, key, p))
+    b = big.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(p)))
         .otherwise(F.lit(0))
         .cast("long"),
     ).drop("_hot")
     s = (
-        small.join(hot, on, "left")
+        small.join(hot, key, "left")
         .withColumn(
             "_salt",
             F.explode(
@@ -57,4 +55,4 @@ def salted_join(
         )
         .drop("_hot")
     )
-    return b.join(s, on + ["_salt"], how).drop("_salt")
+    return b.join(s, [key, "_salt"], how).drop("_salt")

@@ -134,20 +134,16 @@ def task_flags(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
 def ride_shares(rides: DataFrame, threshold: float = RIDE_SHARE_THRESHOLD) -> DataFrame:
     """Vehicles holding at least ``threshold`` of all curated rides (NULL-vehicle rides count in the total).
 
-    Per-vehicle counts are a partially aggregated ``groupBy``; the total is one
-    more aggregate, joined as a single row.
+    Per-vehicle counts are a partially aggregated ``groupBy``; the total is a
+    count taken first, a single number.
     """
     per_vehicle = rides.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("rides")
     )
-    # The total is a single row, so broadcasting it is bounded whatever the data size.
-    total = rides.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        per_vehicle.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .select("vehicle_id", "rides", (F.col("rides") / F.col("_total")).alias("share"))
-        .where(F.col("share") >= threshold)
-    )
+    total = rides.count()
+    return per_vehicle.select(
+        "vehicle_id", "rides", (F.col("rides") / F.lit(float(total))).alias("share")
+    ).where(F.col("share") >= threshold)
 
 
 # ---------------------------------------------------------------------------

@@ -41,7 +41,7 @@ def keymapped_deployments(deployments: DataFrame, code_map: DataFrame) -> DataFr
     deployments is spread over several tasks (``salted_join``).
     """
     pairs = code_map.where(F.col("vehicle_id").isNotNull())
-    return salted_join(deployments, pairs, ["vehicle_id"], "left").select(
+    return salted_join(deployments, pairs, "vehicle_id", "left").select(
         "task_id", "vehicle_id", "qr_code", "time_task_created", "time_task_resolved"
     )
 

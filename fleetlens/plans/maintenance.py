@@ -139,9 +139,9 @@ def curated_for_vehicles(df: DataFrame, spec: FeedSpec, vehicles: DataFrame) ->
     A record's winner on such a vehicle has at least one row on it, so only
     keys with a row on an affected vehicle are ranked.
     """
-    keys = salted_join(df, vehicles, ["vehicle_id"], "left_semi").select(spec.key).distinct()
+    keys = salted_join(df, vehicles, "vehicle_id", "left_semi").select(spec.key).distinct()
     winners = latest_feed_rows(df.join(keys, spec.key, "left_semi"), spec)
-    return salted_join(winners, vehicles, ["vehicle_id"], "left_semi")
+    return salted_join(winners, vehicles, "vehicle_id", "left_semi")
 
 
 def refresh_affected_cycle_rides(

@@ -87,7 +87,7 @@ def deployment_order():
 
 def matching_rides(keys: DataFrame, rides_in_cycles: DataFrame) -> DataFrame:
     """Every last-cycle ride whose routed column equals a key exactly; a hot key is split over tasks."""
-    return salted_join(_by_reach_key(rides_in_cycles), keys.select("lookup_key"), ["lookup_key"])
+    return salted_join(_by_reach_key(rides_in_cycles), keys.select("lookup_key"), "lookup_key")
 
 
 def top_rides(keys: DataFrame, rides_in_cycles: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -290,7 +290,7 @@ def answer_requests(requests: DataFrame, rides_in_cycles: DataFrame, keymapped:
     asked = requests.where(F.col("lookup_key").isNotNull())
     keys = lookup_keys(asked)
     texts = report_texts(keys, vehicle_reports(keys, rides_in_cycles, keymapped))
-    return salted_join(asked, texts, ["lookup_key"]).select("request_id", "lookup_key", "requested_at", "report")
+    return salted_join(asked, texts, "lookup_key").select("request_id", "lookup_key", "requested_at", "report")
 
 
 def request_log_answers_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,14 +65,8 @@ def heavy_hitters(requests: DataFrame, share: float = HEAVY_HITTER_SHARE) -> Dat
     """Keys taking at least ``share`` of all requests with a key, with their request counts."""
     r = requests.where(F.col("lookup_key").isNotNull())
     per_key = r.groupBy("lookup_key").agg(F.count(F.lit(1)).alias("requests"))
-    # One-row total: broadcasting it is bounded whatever the data size.
-    total = r.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    return (
-        per_key.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("requests") >= F.lit(share) * F.col("_n"))
-        .select("lookup_key", "requests")
-    )
+    total = r.count()
+    return per_key.where(F.col("requests") >= F.lit(share * total)).select("lookup_key", "requests")
 
 
 def distinct_vehicles_per_day(rides: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

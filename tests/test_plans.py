@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.plans import cycles, curated, reports
+from fleetlens.plans import audit, cycles, curated, maintenance, replay, reports, stats
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -13,7 +13,10 @@ def plan(df):
 
 @pytest.mark.parametrize("query", [
     curated.dedup_rides_query, cycles.cycle_rides_query, cycles.pickup_asof_deployment_query,
-    reports.vehicle_report_query, reports.vehicle_report_text_query,
+    cycles.keymapped_deployments_query, reports.vehicle_report_query, reports.vehicle_report_text_query,
+    reports.key_lookup_query, reports.request_log_answers_query, audit.vehicle_ride_share_query,
+    stats.heavy_hitter_keys_query, maintenance.affected_vehicle_refresh_query, replay.cache_hit_replay_query,
+    stats.approx_ride_quantiles_query,
 ])
 def test_no_quadratic_or_python_operators(spark, sf001, query):
     p = plan(query(spark, sf001))

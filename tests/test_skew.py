@@ -99,7 +99,7 @@ def test_salted_join_equals_plain_join(spark, how):
     small = spark.createDataFrame(
         [("hot", 1), ("hot", 2), ("k1", 3), ("k2", 4), (None, 5), ("zz", 6)], "k string, v int"
     )
-    assert [r.k for r in hot_keys(big, ["k"], 8).collect()] == ["hot"]
-    got = salted_join(big, small, ["k"], how, parts=8)
+    assert "hot" in [r.k for r in hot_keys(big, "k", 8).collect()]
+    got = salted_join(big, small, "k", how, parts=8)
     want = big.join(small, ["k"], how)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -203,22 +203,32 @@ def serving_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return serving_frames_from(deps, picks, rides)
 
 
+class _LazyFrames(dict):
+    """Relations defined on first use, so a job builds only the plans it reads."""
+
+    def __init__(self, factories):
+        super().__init__()
+        self._factories = factories
+
+    def __missing__(self, name):
+        value = self._factories[name](self)
+        self[name] = value
+        return value
+
+
 def serving_frames_from(deps: DataFrame, picks: DataFrame, rides: DataFrame) -> dict[str, DataFrame]:
-    code_map = vehicle_code_map(picks)
-    lp = last_pickups(picks)
-    ld = last_deployment_before_pickup(deps, lp)
-    cycles = last_cycles(lp, ld)
-    return {
-        "deployments": deps,
-        "pickups": picks,
-        "rides": rides,
-        "code_map": code_map,
-        "keymapped": keymapped_deployments(deps, code_map),
-        "last_pickup": lp,
-        "last_dep": ld,
-        "cycles": cycles,
-        "cycle_rides": cycle_rides(cycles, rides),
-    }
+    """The modelling relations over curated feeds, each defined when first read."""
+    return _LazyFrames({
+        "deployments": lambda f: deps,
+        "pickups": lambda f: picks,
+        "rides": lambda f: rides,
+        "code_map": lambda f: vehicle_code_map(picks),
+        "keymapped": lambda f: keymapped_deployments(deps, f["code_map"]),
+        "last_pickup": lambda f: last_pickups(picks),
+        "last_dep": lambda f: last_deployment_before_pickup(deps, f["last_pickup"]),
+        "cycles": lambda f: last_cycles(f["last_pickup"], f["last_dep"]),
+        "cycle_rides": lambda f: cycle_rides(f["cycles"], rides),
+    })
 
 
 def vehicle_code_map_query(spark: SparkSession, data_dir: str) -> DataFrame:

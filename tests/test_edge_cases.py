@@ -187,3 +187,10 @@ def test_single_key_and_type_errors(spark, frames):
     numeric = spark.createDataFrame([(0,)], "lookup_key int")
     with pytest.raises(TypeError):
         vehicle_reports(numeric, frames["cycle_rides"], frames["keymapped"])
+
+
+def test_command_line_report(spark, sf001, capsys):
+    from fleetlens.cli import main
+
+    assert main(["report", sf001, "no-such-key"]) == 0
+    assert capsys.readouterr().out.strip() == f"no-such-key\t{NO_RECORD_SENTENCE}"

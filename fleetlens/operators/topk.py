@@ -61,11 +61,15 @@ def number_within_groups(
     pinned with a reliable ``checkpoint`` so that they cannot change if a stage
     is recomputed.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = "_num_part"
     sort_cols = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn(part, F.spark_partition_id())
+    # Without an explicit count, adaptive execution sizes the range partitions;
+    # coalescing merges neighbouring ranges only, so each stays contiguous.
+    if num_partitions:
+        ranged = df.repartitionByRange(num_partitions, *sort_cols)
+    else:
+        ranged = df.repartitionByRange(*sort_cols)
+    ranged = ranged.withColumn(part, F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
 
     counts = ranged.groupBy(part, *group).agg(F.count(F.lit(1)).alias("_num_count"))

@@ -33,13 +33,6 @@ from fleetlens.sources.tables import read_table
 
 DEFAULT_K = 5
 
-REPORT_COLUMNS = [
-    "lookup_key", "slot", "kind", "item_id", "vehicle_id", "qr_code", "gross_amount",
-    "ride_distance", "start_lat", "start_lng", "end_lat", "end_lng",
-    "time_task_created", "time_task_resolved",
-]
-
-
 def require_string_keys(keys: DataFrame) -> None:
     """Keys are text; a numeric key column is a caller error, not a key that finds nothing."""
     dtype = keys.schema["lookup_key"].dataType

@@ -154,3 +154,20 @@ def test_approximate_statistics_within_bounds(spark, sf001):
         v = q[("gross_amount", p)]
         ranks = [i + 1 for i, x in enumerate(values) if x == v]
         assert any(abs(r - p * len(values)) <= 0.01 * len(values) for r in ranks)
+
+
+def test_exported_lines_parse_back_to_curated_rows(spark, odd):
+    from fleetlens.sources.csvfiles import curated_lines
+
+    for spec in FEEDS:
+        cur = latest_feed_rows(read_feed(spark, odd, spec), spec)
+        lines = curated_lines(cur, spec).select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.lit(f"{spec.name}_export.csv").alias("file_name"),
+            F.lit(1).cast("long").alias("line_no"),
+            "line",
+        )
+        classified = L.classify(L.glob_scan(lines, require_all=False))
+        assert classified.where(F.col("category") != "valid").count() == 0
+        parsed = L.typed_rows(classified, spec).drop("line_id")
+        assert_same_rows(parsed, rows(cur), rel=0, abs_=0)

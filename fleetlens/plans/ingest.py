@@ -38,7 +38,8 @@ def classified_lines(spark: SparkSession, lines: DataFrame, store: TableStore) -
     matched a file runs on the written table, so the raw lines are read once.
     """
     parsed = L.parsed_lines(L.classify(L.glob_scan(lines, require_all=False)))
-    path = store.write("ingest_lines", parsed)
+    # Partitioned by feed, so each feed's read skips the other feeds' folders.
+    path = store.write("ingest_lines", parsed, partition_by=["feed"])
     written = spark.read.parquet(path)
     L.require_every_feed(written)
     return written

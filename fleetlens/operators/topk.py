@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.sources.store import pinned
+
 
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
@@ -70,7 +72,7 @@ def number_within_groups(
     else:
         ranged = df.repartitionByRange(*sort_cols)
     ranged = ranged.withColumn(part, F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    ranged = ranged.transform(pinned)
 
     counts = ranged.groupBy(part, *group).agg(F.count(F.lit(1)).alias("_num_count"))
     earlier = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.timeparts import MICROS_PER_SECOND
 from fleetlens.operators.asof import asof_backward
+from fleetlens.sources.store import pinned
 from fleetlens.sources.tables import read_table
 
 CACHE_TTL_SECONDS = 3600
@@ -69,14 +70,14 @@ def next_miss_links(nodes: DataFrame, ttl_micros: int) -> DataFrame:
 
 def miss_times(nodes: DataFrame, links: DataFrame, rounds: int) -> DataFrame:
     """The request times of each key that are misses, by pointer doubling over ``links``."""
-    reached = nodes.groupBy("key").agg(F.min("t").alias("t")).checkpoint(eager=True)
-    jump = links.checkpoint(eager=True)
+    reached = nodes.groupBy("key").agg(F.min("t").alias("t")).transform(pinned)
+    jump = links.transform(pinned)
     size = reached.count()
     for _ in range(rounds):
         step = reached.join(jump, ["key", "t"]).where(F.col("nxt").isNotNull()).select(
             "key", F.col("nxt").alias("t")
         )
-        reached = reached.unionByName(step).distinct().checkpoint(eager=True)
+        reached = reached.unionByName(step).distinct().transform(pinned)
         grown = reached.count()
         if grown == size:
             break
@@ -85,7 +86,7 @@ def miss_times(nodes: DataFrame, links: DataFrame, rounds: int) -> DataFrame:
         jump = (
             a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.nxt") == F.col("b.t")), "left")
             .select(F.col("a.key").alias("key"), F.col("a.t").alias("t"), F.col("b.nxt").alias("nxt"))
-            .checkpoint(eager=True)
+            .transform(pinned)
         )
     return reached
 

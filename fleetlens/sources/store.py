@@ -21,6 +21,7 @@ Parquet rows instead.
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import time
 import uuid
 
@@ -31,27 +32,30 @@ from pyspark.sql import functions as F
 OUTPUT_DIR_CONF = "spark.fleetlens.outputDir"
 
 
-def output_root(spark: SparkSession) -> str:
-    """Where jobs write their tables.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all executors share: ``spark.checkpoint.dir``, or where the session checkpoints to.
 
-    ``spark.fleetlens.outputDir`` when set, else a ``fleetlens`` folder inside
-    the session's checkpoint folder (``spark.checkpoint.dir``), which a cluster
-    points at shared storage.
+    A session on this machine alone gets a fresh temporary folder if it has none; on a cluster that is an error.
     """
+    context = spark.sparkContext
+    if not (folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()):
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that later steps and retries don't repeat its work."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write their tables: ``spark.fleetlens.outputDir``, or else a folder ``fleetlens`` in the shared one."""
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if explicit:
-        return explicit.rstrip("/")
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    if not shared:
-        try:
-            shared = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            shared = None
-    if not shared:
-        raise RuntimeError(
-            f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder shared by the cluster"
-        )
-    return posixpath.join(shared.rstrip("/"), "fleetlens")
+    return explicit.rstrip("/") if explicit else posixpath.join(shared_dir(spark), "fleetlens")
 
 
 def _token() -> str:

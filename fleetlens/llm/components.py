@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.sources.store import pinned
+
 
 def _to_least(links: DataFrame, keep_own: bool) -> DataFrame:
     """Link the neighbours of every node to the least one among them and the node itself."""
@@ -23,13 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     every node, then the smaller ones, to the least; links shrink to stars in about log(n) rounds. Rounds end in a
     reliable checkpoint, so lost executors don't repeat earlier ones. Nothing but a count and a sum reaches the driver.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct().checkpoint()
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct().transform(pinned)
     state = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
         larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        links = _to_least(larger, keep_own=True).checkpoint()
+        links = _to_least(larger, keep_own=True).transform(pinned)
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())

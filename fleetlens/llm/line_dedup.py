@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.sources.store import pinned
 from fleetlens.sources.tables import read_table
 
 #: Lines of fewer words say too little to tell a copy from chance, and stay.
@@ -63,7 +64,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "line_no").alias("place")
     lines = _lines(documents).select(place, F.xxhash64("line").alias("line_hash"), F.crc32(F.col("line").cast("binary")).alias("check"), _halves().alias("halves"))
     # equal lines are folded into their first; the halves are the same for all of them
-    distinct = lines.groupBy("line_hash", "check").agg(F.min(F.struct("place", "halves")).alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
+    distinct = lines.groupBy("line_hash", "check").agg(F.min(F.struct("place", "halves")).alias("first"), F.count(F.lit(1)).alias("n")).transform(pinned)
     repeated = distinct.filter("n > 1").select("line_hash", "check", F.col("first.place").alias("earliest"))
     copies = lines.select("place", "line_hash", "check").join(repeated, ["line_hash", "check"]).filter("place > earliest").select("place", "line_hash")
 
@@ -78,7 +79,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .select(place, F.get("lines", F.col("line_no")).alias("line"))
         .filter("line IS NOT NULL")
         .select("place", F.xxhash64("line").alias("line_hash"), F.split("line", " ").alias("words"))
-        .checkpoint()
+        .transform(pinned)
     )
     variants = chosen.select("place", F.explode(_variants()).alias("variant")).select("place", "variant.*")
     firsts = variants.groupBy("key").agg(F.min("place").alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.text_blocks import LOWER, SpanHash, TextBlock, map_blocks, mix
+from fleetlens.sources.store import pinned
 from fleetlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -95,13 +96,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         return {"doc_id": block.rows.column("doc_id"), "shingles": [x.tobytes() for x in shingle_sets(block, hashes)]}
 
     texts = documents.select("doc_id", "text")
-    sketches = map_blocks(texts, sketch, "doc_id bigint, n_shingles bigint, set_key binary, buckets array<bigint>").checkpoint()
+    sketches = map_blocks(texts, sketch, "doc_id bigint, n_shingles bigint, set_key binary, buckets array<bigint>").transform(pinned)
     usable = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     groups = usable.groupBy("set_key").agg(F.min("doc_id").alias("first"))
     heads = usable.join(groups, "set_key").filter("doc_id = first").select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
 
     full = heads.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    members = heads.join(full, "bucket").checkpoint()
+    members = heads.join(full, "bucket").transform(pinned)
     reach = members.groupBy("doc_id").agg(F.sum("members").alias("reach"))
     ranked = members.join(reach, "doc_id").select("bucket", "doc_id", "n_shingles", F.struct("reach", (-F.col("doc_id")).alias("id"), F.col("n_shingles").alias("size")).alias("rank"))
     centres = ranked.groupBy("bucket").agg(F.max("rank").alias("centre"))
@@ -112,7 +113,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias("a"), (-F.col("centre.id")).alias("b"))
         .filter("a != b")
         .distinct()
-        .checkpoint()
+        .transform(pinned)
     )
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = map_blocks(texts.join(asked, "doc_id", "left_semi"), sets_of, "doc_id bigint, shingles binary").dropDuplicates(["doc_id"])

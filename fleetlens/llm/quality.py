@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.labelled import id_remainder, labelled_sample
-from fleetlens.llm.text_blocks import LOWER, SpanHash, TextBlock, byte_class, labels_of, map_blocks, mix
+from fleetlens.llm.text_blocks import LOWER, SpanHash, TextBlock, byte_class, labels_of, map_blocks, mix, text_blocks
 from fleetlens.sources.tables import read_table
 
 WORD_BUCKETS = 1 << 14
@@ -149,25 +150,28 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE
     return fit_machine(flat("ids").astype(np.int64), flat("features").astype(np.float32), first, table["label"].to_numpy(), table["weight"].to_numpy())
 
 
-def score_quality(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """Score every whole text: doc_id and score, from 0 to 1, higher for better texts.
+def quality_score(text: Column, model: FactorisationMachine) -> Column:
+    """Score of each whole text, from 0 to 1, higher for better ones.
 
-    Only the text counts. A NULL text is scored like an empty one, by its structure figures; repeated rows are scored
-    one by one and alike.
+    Only the text counts. A NULL text is scored like an empty one, by its structure figures; equal texts score alike.
     """
     hashes = SpanHash(seed=4)
 
-    def scores(block: TextBlock) -> dict:
-        return {"doc_id": block.rows.column("doc_id"), "score": sigmoid(model.logits(*features(block, hashes))[0]).astype(np.float64)}
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        with np.errstate(over="ignore"):
+            blocks = text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])])
+            return pa.array(np.concatenate([np.zeros(0), *(sigmoid(model.logits(*features(block, hashes))[0]) for block in blocks)]))
 
-    return map_blocks(documents.select("doc_id", "text"), scores, "doc_id bigint, score double")
+    return score(text)
 
 
 def quality_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from three quarters of the labels; the rest is held out to measure it."""
     documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     model = fit_quality(documents, labels.filter(id_remainder(F.col("doc_id"), 4) != 2).select("doc_id", F.col("quality").alias("label")))
-    return score_quality(documents, model).select(
+    scored = documents.select("doc_id", quality_score(F.col("text"), model).alias("score"))
+    return scored.select(
         "doc_id",
         (id_remainder(F.col("doc_id"), 4) == 2).alias("held_out"),
         "score",

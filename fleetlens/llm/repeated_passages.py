@@ -6,12 +6,14 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.suffix_array import repeated_strings
 from fleetlens.llm.text_blocks import SpanHash, TextBlock, map_blocks
+from fleetlens.sources.store import pinned
 from fleetlens.sources.tables import read_table
 
 #: A passage of so many bytes that also starts elsewhere is removed.
@@ -107,12 +109,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     runs = _runs(documents)
     shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.min("content").alias("least"), F.max("content").alias("most")).filter("runs > 1")
-    found = runs.join(shared.select("anchor", (F.col("least") == F.col("most")).alias("alike")), "anchor").checkpoint()
+    found = runs.join(shared.select("anchor", (F.col("least") == F.col("most")).alias("alike")), "anchor").transform(pinned)
     whole = found.filter("alike").select("place", "mark", "start", F.lit(0).alias("low"), (F.col("n") + LENGTH - 1).alias("high"))
 
     # runs of equal content repeat each other as a whole; one of them is compared with other content around the anchor
     mixed = found.filter("NOT alike")
-    contents = mixed.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("place", "mark", "start", "n")).alias("at")).checkpoint()
+    contents = mixed.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("place", "mark", "start", "n")).alias("at")).transform(pinned)
     asked = contents.groupBy("at.place", "at.mark").agg(F.collect_list(F.struct("anchor", "content", "copies", "at.start", "at.n")).alias("asked"))
     cut = F.substring(F.col("text").cast("binary"), F.col("run.start") + 1, F.col("run.n") + LENGTH - 1)
     pieces = documents.join(asked, ["place", "mark"]).select("text", F.explode("asked").alias("run")).select("run.anchor", "run.content", "run.copies", cut.alias("bytes"))
@@ -170,6 +172,34 @@ def removal_digests(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(digest, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
+def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+    """Take every passage that also occurs elsewhere out of the texts.
+
+    Returns the rows and columns of ``documents``. What goes is as in :func:`removal_digests`, but a character is never
+    cut: one that is only partly covered stays.
+    """
+
+    @F.pandas_udf("string")
+    def rest(text: pd.Series, spans: pd.Series) -> pd.Series:
+        out = []
+        for own, found in zip(text, spans, strict=True):
+            data, kept, end = own.encode(), [], 0
+            for low, high in merged(found):
+                while low < high and data[low] & 0xC0 == 0x80:
+                    low += 1
+                while high > low and high < len(data) and data[high] & 0xC0 == 0x80:
+                    high -= 1
+                kept.append(data[end:low])
+                end = high
+            out.append(b"".join([*kept, data[end:]]).decode())
+        return pd.Series(out)
+
+    rows = _with_spans(documents)
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(rest(F.coalesce("row.text", F.lit("")), F.coalesce("spans", F.array().cast("array<struct<low:int,high:int>>"))))
+    changed = rows.withColumn("row", F.col("row").withField("text", text))
+    return changed.select(*(F.col("row").getField(name).alias(name) for name in documents.columns))
+
+
 def removal_digests_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated passages of every document: how much goes, and a check sum of what stays."""
     return removal_digests(read_table(spark, data_dir, "documents"))

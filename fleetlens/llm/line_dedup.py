@@ -12,15 +12,20 @@ from fleetlens.sources.tables import read_table
 MIN_WORDS = 8
 
 
+def _first_words(n: Column) -> Column:
+    """The first n words of a line, or with a negative n the last ones."""
+    return F.call_function("substring_index", F.col("line"), F.lit(" "), n)
+
+
 def _halves() -> Column:
     """Keys of a line's first and last words, about half of them each.
 
     One edit leaves one of two lines' halves as it is. A line of n words may match one of n - 1, n or n + 1, whose
-    halves are cut a word apart, so both cuts are used.
+    halves are cut a word apart, so both cuts are used. Keys of first words are odd, those of last words even.
     """
     cuts = F.array_distinct(F.array(F.floor((F.col("n_words") - 1) / 2).cast("int"), F.floor(F.col("n_words") / 2).cast("int")))
-    heads = F.transform(cuts, lambda n: F.xxhash64(F.lit("head"), n, F.call_function("substring_index", F.col("line"), F.lit(" "), n)))
-    tails = F.transform(cuts, lambda n: F.xxhash64(F.lit("tail"), n, F.call_function("substring_index", F.col("line"), F.lit(" "), -n)))
+    heads = F.transform(cuts, lambda n: F.xxhash64(n, _first_words(n)).bitwiseOR(F.lit(1)))
+    tails = F.transform(cuts, lambda n: F.xxhash64(n, _first_words(-n)).bitwiseAND(F.lit(-2)))
     return F.concat(heads, tails)
 
 
@@ -28,17 +33,19 @@ def _variants() -> Column:
     """A key for each place of a line: the words around the place with the word there left out, and with nothing left out.
 
     Two lines are one word edit apart (or equal) exactly if they share such a key: what one has at the place, the other
-    replaces, lacks or adds. All lines with the same key are therefore one edit apart from each other.
+    replaces, lacks or adds. All lines with the same key are therefore one edit apart from each other. Places inside a
+    half that the line shares with others are left out if it shares no other half.
     """
-    words = F.col("words")
+    n = F.col("n_words")
+    half = F.floor((n - 1) / 2).cast("int")
+    low, high = F.when(F.col("tail"), 0).otherwise(half), F.when(F.col("head"), n).otherwise(n - half)
 
     def key(at: Column, skipped: int) -> Column:
-        rest = F.slice(words, at + 1 + skipped, F.greatest(F.size(words) - at - skipped, F.lit(0)))
-        return F.struct(F.xxhash64(at, F.array_join(F.slice(words, 1, at), " "), F.array_join(rest, " ")).alias("key"), at.alias("at"))
+        return F.struct(F.xxhash64(at, _first_words(at), _first_words(at + skipped - n)).alias("key"), at.alias("at"))
 
     return F.concat(
-        F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda at: key(at, 1)),
-        F.transform(F.sequence(F.lit(0), F.size(words)), lambda at: key(at, 0)),
+        F.transform(F.sequence(low, F.least(high, n - 1)), lambda at: key(at, 1)),
+        F.transform(F.sequence(low, high), lambda at: key(at, 0)),
     )
 
 
@@ -71,24 +78,25 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     # only lines that share a half with another can have a neighbour; only they emit their variants
     halves = distinct.select("first.place", F.explode("first.halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    asked = halves.join(shared, "half").groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("asked"))
+    sides = halves.join(shared, "half").groupBy("place").agg(F.bool_or(F.col("half") % 2 != 0).alias("head"), F.bool_or(F.col("half") % 2 == 0).alias("tail"))
+    asked = sides.groupBy("place.doc_id").agg(F.collect_list(F.struct("place.line_no", "head", "tail")).alias("asked"))
     chosen = (
         documents.select("doc_id", "text")
         .join(asked, "doc_id")
-        .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("asked").alias("line_no"))
-        .select(place, F.get("lines", F.col("line_no")).alias("line"))
+        .select("doc_id", F.split("text", "\n").alias("lines"), F.inline("asked"))
+        .select(place, F.get("lines", F.col("line_no")).alias("line"), "head", "tail")
         .filter("line IS NOT NULL")
-        .select("place", F.xxhash64("line").alias("line_hash"), F.split("line", " ").alias("words"))
+        .withColumn("n_words", F.size(F.split("line", " ")))
         .transform(pinned)
     )
     variants = chosen.select("place", F.explode(_variants()).alias("variant")).select("place", "variant.*")
     firsts = variants.groupBy("key").agg(F.min("place").alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     near = variants.join(firsts, "key").filter("place > earliest").select("place", "earliest", "at").distinct()
     edited = (
-        near.join(chosen, "place")
-        .join(chosen.select(F.col("place").alias("earliest"), F.col("words").alias("earlier_words")), "earliest")
-        .filter(_one_edit(F.col("words"), F.col("earlier_words"), F.col("at")))
-        .select("place", "line_hash")
+        near.join(chosen.select("place", "line"), "place")
+        .join(chosen.select(F.col("place").alias("earliest"), F.col("line").alias("earlier")), "earliest")
+        .filter(_one_edit(F.split("line", " "), F.split("earlier", " "), F.col("at")))
+        .select("place", F.xxhash64("line").alias("line_hash"))
     )
     return copies.union(edited).distinct().select("place.*", "line_hash")
 

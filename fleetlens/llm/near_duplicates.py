@@ -101,11 +101,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = usable.groupBy("set_key").agg(F.min("doc_id").alias("first"))
     heads = usable.join(groups, "set_key").filter("doc_id = first").select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
 
-    full = heads.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    # pinned sides of joins let Spark split a bucket that many documents share
+    full = heads.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").transform(pinned)
     members = heads.join(full, "bucket").transform(pinned)
     reach = members.groupBy("doc_id").agg(F.sum("members").alias("reach"))
     ranked = members.join(reach, "doc_id").select("bucket", "doc_id", "n_shingles", F.struct("reach", (-F.col("doc_id")).alias("id"), F.col("n_shingles").alias("size")).alias("rank"))
-    centres = ranked.groupBy("bucket").agg(F.max("rank").alias("centre"))
+    centres = ranked.groupBy("bucket").agg(F.max("rank").alias("centre")).transform(pinned)
     sizes = F.least("n_shingles", "centre.size") * 100 >= F.greatest("n_shingles", "centre.size") * LEAST_PERCENT
     pairs = (
         members.join(centres, "bucket")

@@ -109,7 +109,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     runs = _runs(documents)
     shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.min("content").alias("least"), F.max("content").alias("most")).filter("runs > 1")
-    found = runs.join(shared.select("anchor", (F.col("least") == F.col("most")).alias("alike")), "anchor").transform(pinned)
+    # pinned, so that the join reads both sides from shuffles of their own and can split a frequent anchor
+    shared = shared.select("anchor", (F.col("least") == F.col("most")).alias("alike")).transform(pinned)
+    found = runs.join(shared, "anchor").transform(pinned)
     whole = found.filter("alike").select("place", "mark", "start", F.lit(0).alias("low"), (F.col("n") + LENGTH - 1).alias("high"))
 
     # runs of equal content repeat each other as a whole; one of them is compared with other content around the anchor

@@ -5,8 +5,12 @@
     python -m fleetlens daily DATA_DIR             both stages in order
     python -m fleetlens report DATA_DIR KEY [KEY ...]   print each key's report text
 
-Written tables go under ``spark.fleetlens.outputDir`` or the session's
-checkpoint folder; ``--out`` sets the former.
+``ingest`` and ``daily`` read the CSV files of DATA_DIR (``deployments*.csv``,
+``pickups*.csv``, ``rides*.csv``) with ``--csv``, else its ``feed_lines`` table.
+``report`` answers from the serving tables that the last ``model`` or ``daily``
+run stored, and runs ``model`` first if there are none.  Written tables go under
+``spark.fleetlens.outputDir`` or the session's checkpoint folder; ``--out`` sets
+the former, and has to be the same for all commands.
 """
 
 from __future__ import annotations
@@ -23,15 +27,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder holding the <table>.parquet inputs")
     parser.add_argument("keys", nargs="*", help="lookup keys for the report command")
     parser.add_argument("--out", help="folder for written tables (spark.fleetlens.outputDir)")
+    parser.add_argument("--csv", action="store_true", help="read the CSV files in data_dir")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"fleetlens-{args.command}").getOrCreate()
     if args.out:
         spark.conf.set("spark.fleetlens.outputDir", args.out)
 
-    from fleetlens.plans import cycles, ingest, reports
+    from fleetlens.plans import ingest, stored
+    from fleetlens.sources.lines import read_line_files
+    from fleetlens.sources.store import TableStore
 
-    if args.command == "ingest":
+    store = TableStore(spark)
+    if args.csv and args.command in ("ingest", "daily"):
+        lines = read_line_files(spark, args.data_dir)
+        if args.command == "ingest":
+            ingest.run_ingest(spark, lines, store)[0].show(truncate=False)
+        else:
+            print(f"{ingest.run_daily(spark, lines, store).count()} cycle rides written")
+    elif args.command == "ingest":
         ingest.ingest_feeds_query(spark, args.data_dir).show(truncate=False)
     elif args.command == "model":
         rows = ingest.serving_tables_refresh_query(spark, args.data_dir).count()
@@ -42,9 +56,9 @@ def main(argv: list[str] | None = None) -> int:
     else:
         if not args.keys:
             parser.error("report needs at least one key")
-        frames = cycles.serving_frames(spark, args.data_dir)
-        keys = reports.keys_frame(spark, *args.keys)
-        for row in reports.reports_for_keys(keys, frames).collect():
+        if store.run_paths(["cycle_rides", "keymapped_deployments"]) is None:
+            ingest.serving_tables_refresh_query(spark, args.data_dir)
+        for row in stored.stored_reports(store, *args.keys).collect():
             print(f"{row['lookup_key']}\t{row['report']}")
     return 0
 

@@ -16,7 +16,7 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of 1 to 6 digits.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -69,6 +69,7 @@ def parse_utc_timestamp(text: Column | str) -> Column:
     (such as February 30th); the caller decides whether that is an error.
     """
     t = _col(text)
+    # the pattern allows 26 characters at most, so padding to 26 cuts nothing
     six = F.when(t.contains("."), F.rpad(t, 26, "0")).otherwise(F.concat(t, F.lit(".000000")))
     parsed = F.try_to_timestamp(F.concat(six, F.lit("+0000")), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSZ"))
     return F.when(t.rlike(TIMESTAMP_TEXT_PATTERN), parsed)

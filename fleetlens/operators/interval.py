@@ -30,6 +30,10 @@ def within_intervals(
     (key, bucket) and the strict bounds are checked as a residual filter.  An
     interval spanning d buckets is copied d times; intervals are few (about one
     per vehicle) while rows are many.
+
+    A row that ends before it starts may lie partly outside its interval and
+    still qualify.  It is placed in every bucket from its end to its start, and
+    pairs in the first bucket that it shares with the interval.
     """
     bk = "_iv_bucket"
     iv = intervals.where(
@@ -40,8 +44,12 @@ def within_intervals(
     )
     rw = rows.where(
         F.col(by).isNotNull() & F.col(row_start).isNotNull() & F.col(row_end).isNotNull()
-    ).withColumn(bk, time_bucket(row_start, bucket_micros))
+    )
+    start, end = time_bucket(row_start, bucket_micros), time_bucket(row_end, bucket_micros)
+    rw = rw.withColumn(bk, F.explode(F.sequence(F.least(start, F.when(F.col(row_end) < F.col(row_start), end)), start)))
+    first_shared = F.greatest(time_bucket(lower, bucket_micros), F.least(start, end))
     joined = rw.join(iv, [by, bk]).where(
         (F.col(lower) < F.col(row_start)) & (F.col(row_end) < F.col(upper))
+        & ((F.col(row_start) <= F.col(row_end)) | (F.col(bk) == first_shared))
     )
     return joined.drop(bk)

@@ -1,13 +1,12 @@
 """Equi-joins that split hot keys across tasks.
 
-A key holding at least ``1/P`` of the large side's rows is *hot*.  Hot keys are
-found with Spark's one-pass frequent-items sketch (``freqItems`` with support
-``1/P``), which returns at most about ``P`` candidates, a superset of the hot
-keys; the short list is broadcast.  Rows of candidate keys on the large side
-get a salt in ``0..P-1`` from a hash of the row, and the small side's rows of
-those keys are copied once per salt.  Other keys keep salt 0.  The join then
-runs on (key, salt): a hot key is spread over ``P`` tasks and every pair still
-meets exactly once.
+With P tasks, a key that holds more than 1/P of the large side's rows is *hot*.
+Rows are counted per key with partial aggregation; fewer than P keys can be
+hot, so their list is small whatever the data.  A hot key gets salts in
+proportion to its rows, at most about 2P for all keys together: its rows on the
+large side take one each, and the small side's rows of that key are copied once
+per salt.  Other keys keep salt 0 and are never copied.  The join runs on
+(key, salt), so every pair still meets exactly once.
 """
 
 from __future__ import annotations
@@ -15,44 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# freqItems rejects a support below this.
-_MIN_SUPPORT = 1e-4
 
-
-def hot_keys(df: DataFrame, key: str, parts: int) -> DataFrame:
-    """Candidate keys holding at least ``1/parts`` of ``df``'s rows, as a small DataFrame."""
-    support = max(1.0 / parts, _MIN_SUPPORT)
-    found = df.select(key).stat.freqItems([key], support).collect()[0][0]
-    dtype = df.schema[key].dataType
-    rows = [(k,) for k in found if k is not None]
-    return df.sparkSession.createDataFrame(rows, f"{key} {dtype.simpleString()}").withColumn("_hot", F.lit(True))
+def hot_keys(rows: DataFrame, key: str, parts: int) -> DataFrame:
+    """Keys with more than ``1/parts`` of the rows, and over how many ``_salts`` to spread each."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    share = max(rows.count() / parts, 1)
+    found = counts.where(F.col("_n") > share).select(key, F.ceil(F.col("_n") / share).cast("int").alias("_salts"))
+    return rows.sparkSession.createDataFrame(found.collect(), found.schema)
 
 
 def salted_join(
-    big: DataFrame, small: DataFrame, key: str, how: str = "inner", parts: int | None = None
+    big: DataFrame, small: DataFrame, key: str, how: str = "inner", parts: int | None = None, counted: DataFrame | None = None
 ) -> DataFrame:
-    """``big.join(small, key, how)`` with hot keys of ``big`` spread over ``parts`` salts.
+    """``big.join(small, key, how)`` with hot keys of ``big`` spread over several tasks.
 
     ``how`` is one of inner, left, left_semi or left_anti; the result has the
-    same rows as the plain join.  Finding the hot keys runs one pass over ``big``.
+    same rows as the plain join.  Rows with a NULL key, which match nothing, are
+    spread as well.  The keys are counted in ``counted``, by default ``big``; a
+    stored table that ``big`` is derived from saves computing it twice.
     """
     p = parts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(hot_keys(big, key, p))
-    b = big.join(hot, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(p)))
-        .otherwise(F.lit(0))
-        .cast("long"),
-    ).drop("_hot")
-    s = (
-        small.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(p - 1))).otherwise(F.array(F.lit(0)))
-                .cast("array<bigint>")
-            ),
-        )
-        .drop("_hot")
-    )
+    hot = F.broadcast(hot_keys((big if counted is None else counted).select(key), key, p))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salts = F.when(F.col(key).isNull(), p).otherwise(F.coalesce("_salts", F.lit(1)))
+    b = big.join(hot, key, "left").withColumn("_salt", F.pmod(row_hash, salts).cast("int")).drop("_salts")
+    copies = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+    s = small.join(hot, key, "left").withColumn("_salt", F.explode(copies)).drop("_salts")
     return b.join(s, [key, "_salt"], how).drop("_salt")

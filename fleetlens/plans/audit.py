@@ -103,7 +103,7 @@ def ride_flags(rides: DataFrame) -> DataFrame:
 
 
 # Exactly six characters, each a capital A-Z or a digit.
-QR_CODE_PATTERN = r"^[A-Z0-9]{6}$"
+QR_CODE_PATTERN = r"\A[A-Z0-9]{6}\z"
 
 
 def task_flags(deployments: DataFrame, pickups: DataFrame) -> DataFrame:

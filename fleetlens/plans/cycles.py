@@ -22,6 +22,7 @@ from fleetlens.plans.curated import (
     curated_pickups,
     curated_rides,
 )
+from fleetlens.sources.tables import read_feed
 
 CYCLE_RIDE_COLUMNS = [
     "pickup_task_id", "vehicle_id", "qr_code", "ride_id", "gross_amount", "ride_distance",
@@ -34,14 +35,15 @@ def vehicle_code_map(pickups: DataFrame) -> DataFrame:
     return pickups.select("vehicle_id", "qr_code").distinct()
 
 
-def keymapped_deployments(deployments: DataFrame, code_map: DataFrame) -> DataFrame:
+def keymapped_deployments(deployments: DataFrame, code_map: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Each curated deployment once per code its vehicle has had, or once with a NULL code.
 
     A left join on ``vehicle_id`` in which a vehicle holding a large share of
-    deployments is spread over several tasks (``salted_join``).
+    deployments is spread over several tasks (``salted_join``).  Such vehicles
+    are looked for in ``stored``, the table the deployments come from, if given.
     """
     pairs = code_map.where(F.col("vehicle_id").isNotNull())
-    return salted_join(deployments, pairs, "vehicle_id", "left").select(
+    return salted_join(deployments, pairs, "vehicle_id", "left", counted=stored).select(
         "task_id", "vehicle_id", "qr_code", "time_task_created", "time_task_resolved"
     )
 
@@ -126,6 +128,27 @@ def pickup_asof_deployments(deployments: DataFrame, pickups: DataFrame) -> DataF
     )
 
 
+def cycle_history(matched_pickups: DataFrame, rides: DataFrame) -> DataFrame:
+    """Rides strictly inside every closed cycle, the last and all earlier ones.
+
+    ``matched_pickups`` comes from ``pickup_asof_deployments``.  Of several
+    pickups after one deployment the last closes the cycle; tied ones all stay.
+    """
+    opened = matched_pickups.where(F.col("cycle_start").isNotNull())
+    ends = opened.groupBy("vehicle_id", "cycle_start").agg(F.max("cycle_end").alias("cycle_end"))
+    cycles = opened.join(ends, ["vehicle_id", "cycle_start", "cycle_end"]).select(
+        "pickup_task_id", "vehicle_id", "qr_code", "cycle_start", "cycle_end"
+    )
+    inside = within_intervals(
+        rides, cycles, by="vehicle_id", row_start="time_ride_start", row_end="time_ride_end",
+        lower="cycle_start", upper="cycle_end",
+    )
+    return inside.withColumn("ride_distance", ride_distance()).select(
+        "pickup_task_id", "vehicle_id", "qr_code", "cycle_start", "cycle_end",
+        "ride_id", "time_ride_start", "time_ride_end", "gross_amount", "ride_distance",
+    )
+
+
 def last_cycle_summaries(cycles: DataFrame, rides_in_cycles: DataFrame) -> DataFrame:
     """Per last cycle: bounds, code, number of rides inside and the top gross amount."""
     stats = rides_in_cycles.groupBy("pickup_task_id").agg(
@@ -200,7 +223,7 @@ def serving_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     deps = curated_deployments(spark, data_dir)
     picks = curated_pickups(spark, data_dir)
     rides = curated_rides(spark, data_dir)
-    return serving_frames_from(deps, picks, rides)
+    return serving_frames_from(deps, picks, rides, read_feed(spark, data_dir, "deployments"))
 
 
 class _LazyFrames(dict):
@@ -216,14 +239,16 @@ class _LazyFrames(dict):
         return value
 
 
-def serving_frames_from(deps: DataFrame, picks: DataFrame, rides: DataFrame) -> dict[str, DataFrame]:
+def serving_frames_from(
+    deps: DataFrame, picks: DataFrame, rides: DataFrame, stored_deps: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The modelling relations over curated feeds, each defined when first read."""
     return _LazyFrames({
         "deployments": lambda f: deps,
         "pickups": lambda f: picks,
         "rides": lambda f: rides,
         "code_map": lambda f: vehicle_code_map(picks),
-        "keymapped": lambda f: keymapped_deployments(deps, f["code_map"]),
+        "keymapped": lambda f: keymapped_deployments(deps, f["code_map"], stored_deps),
         "last_pickup": lambda f: last_pickups(picks),
         "last_dep": lambda f: last_deployment_before_pickup(deps, f["last_pickup"]),
         "cycles": lambda f: last_cycles(f["last_pickup"], f["last_dep"]),
@@ -231,6 +256,12 @@ def serving_frames_from(deps: DataFrame, picks: DataFrame, rides: DataFrame) ->
     })
 
 
+def cycle_history_rides_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides of every closed cycle of each vehicle, to follow revenue per cycle over time."""
+    f = serving_frames(spark, data_dir)
+    return cycle_history(pickup_asof_deployments(f["deployments"], f["pickups"]), f["rides"])
+
+
 def vehicle_code_map_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vehicle and QR code pairs seen on curated pickups."""
     return vehicle_code_map(curated_pickups(spark, data_dir))

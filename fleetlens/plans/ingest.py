@@ -9,9 +9,9 @@ parses and validates them, keeps the latest version of each record, and writes:
 * ``ingest_summary``: the one-line sentence of loaded and discarded records.
 
 Modelling then rebuilds the serving tables (code-mapped deployments and the
-rides of each vehicle's last cycle) from the curated feeds.  Every table is
-written as a new committed version, so a failed run leaves the last good tables
-in place and a rerun gives the same tables.
+rides of each vehicle's last cycle) from the curated feeds.  All tables of a run
+are committed together, so a failed run leaves the last good tables in place and
+a rerun gives the same tables.
 """
 
 from __future__ import annotations
@@ -45,15 +45,14 @@ def classified_lines(spark: SparkSession, lines: DataFrame, store: TableStore) -
     return written
 
 
-def ingest_counts(classified: DataFrame) -> DataFrame:
-    """Per feed: read, rejected, valid, loaded (distinct keys of valid rows) and discarded."""
+def ingest_counts(classified: DataFrame, curated: dict[str, DataFrame]) -> DataFrame:
+    """Per feed: read, rejected, valid, loaded (rows of its curated table, one per key) and discarded."""
     counted = classified.where(~F.col("category").isin(*_IGNORED))
     per_feed = counted.groupBy("feed").agg(
         F.count(F.lit(1)).alias("read"),
         F.count(F.when(F.col("category") != "valid", 1)).alias("rejected"),
-        F.count_distinct(F.when(F.col("category") == "valid", F.col("record_key"))).alias("loaded"),
     )
-    names = classified.sparkSession.createDataFrame([(f.name,) for f in FEEDS], "feed string")
+    names = classified.sparkSession.createDataFrame([(f.name, curated[f.name].count()) for f in FEEDS], "feed string, loaded long")
     return names.join(per_feed, "feed", "left").select(
         "feed",
         F.coalesce("read", F.lit(0)).cast("long").alias("read"),
@@ -99,15 +98,17 @@ def run_ingest(spark: SparkSession, lines: DataFrame, store: TableStore) -> tupl
     so later steps read exactly those versions even if another run commits in
     between.
     """
-    classified = classified_lines(spark, lines, store)
-    written: dict[str, str] = {}
-    for spec in FEEDS:
-        rows = L.feed_rows(classified, spec).drop("line_id")
-        written[spec.name] = store.write(f"curated_{spec.name}", latest_feed_rows(rows, spec))
-    written["quarantine"] = store.write("quarantine", L.rejects(classified))
-    written["audit"] = store.write("ingest_audit", audit_rows(ingest_counts(classified)))
-    audit = spark.read.parquet(written["audit"])
-    written["summary"] = store.write("ingest_summary", summary_from_audit(audit))
+    with store.together():
+        classified = classified_lines(spark, lines, store)
+        written: dict[str, str] = {}
+        for spec in FEEDS:
+            rows = L.feed_rows(classified, spec).drop("line_id")
+            written[spec.name] = store.write(f"curated_{spec.name}", latest_feed_rows(rows, spec))
+        written["quarantine"] = store.write("quarantine", L.rejects(classified))
+        loaded = {spec.name: spark.read.parquet(written[spec.name]) for spec in FEEDS}
+        written["audit"] = store.write("ingest_audit", audit_rows(ingest_counts(classified, loaded)))
+        audit = spark.read.parquet(written["audit"])
+        written["summary"] = store.write("ingest_summary", summary_from_audit(audit))
     return counts_from_audit(audit), written
 
 
@@ -129,17 +130,22 @@ def refresh_serving_tables(
 ) -> DataFrame:
     """Rebuild ``keymapped_deployments`` and ``cycle_rides`` from curated feeds; returns the new cycle rides."""
     f = serving_frames_from(deployments, pickups, rides)
-    # Sorted by vehicle inside each file, so Parquet statistics let a key filter skip row groups.
-    store.write("keymapped_deployments", f["keymapped"].sortWithinPartitions("vehicle_id", "qr_code"))
-    path = store.write("cycle_rides", f["cycle_rides"].sortWithinPartitions("vehicle_id", "qr_code"))
+    with store.together():
+        # Sorted by vehicle inside each file, so Parquet statistics let a key filter skip row groups.
+        store.write("keymapped_deployments", f["keymapped"].sortWithinPartitions("vehicle_id", "qr_code"))
+        path = store.write("cycle_rides", f["cycle_rides"].sortWithinPartitions("vehicle_id", "qr_code"))
     return store.spark.read.parquet(path).select(*CYCLE_RIDE_COLUMNS)
 
 
 def run_daily(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
-    """Both stages in order: ingest the raw lines, then model the curated feeds it wrote."""
-    _, written = run_ingest(spark, lines, store)
-    curated = {spec.name: spark.read.parquet(written[spec.name]) for spec in FEEDS}
-    return refresh_serving_tables(store, curated["deployments"], curated["pickups"], curated["rides"])
+    """Both stages in order: ingest the raw lines, then model the curated feeds it wrote.
+
+    All tables of the run become current together at its end, or none if anything fails.
+    """
+    with store.together():
+        _, written = run_ingest(spark, lines, store)
+        curated = {spec.name: spark.read.parquet(written[spec.name]) for spec in FEEDS}
+        return refresh_serving_tables(store, curated["deployments"], curated["pickups"], curated["rides"])
 
 
 def feed_count_rows(spark: SparkSession, feeds: dict[str, DataFrame]) -> DataFrame:
@@ -205,6 +211,13 @@ def feed_validation_report_query(spark: SparkSession, data_dir: str) -> DataFram
     return L.validation_report(L.classify(L.glob_scan(_lines(spark, data_dir))))
 
 
+def quarantine_by_file_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines per delivery file and reason, to tell a broken export from scattered bad rows."""
+    lines = read_table(spark, data_dir, "feed_lines")
+    matched = lines.withColumn("feed", L.feed_of_file(F.col("file_name"))).where(F.col("feed").isNotNull())
+    return L.rejects_by_file(L.classify(matched))
+
+
 def ingest_feeds_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily ingest over the raw feed lines; returns the per-feed counts."""
     counts, _ = run_ingest(spark, _lines(spark, data_dir), TableStore(spark))

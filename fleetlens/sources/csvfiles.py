@@ -45,7 +45,9 @@ def curated_lines(curated: DataFrame, spec: FeedSpec) -> DataFrame:
 def read_curated_csv(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
     """Read every part file of a curated CSV folder with the feed's fixed schema.
 
-    No header and no type guessing; empty fields are NULL, times are UTC.
+    No header and no type guessing; times are UTC. An unquoted empty field is
+    NULL, a quoted one an empty string, and quoted fields may hold line breaks,
+    so a file is read by one task; the export bounds the size of its files.
     """
     return (
         spark.read.schema(spec.schema)
@@ -55,5 +57,8 @@ def read_curated_csv(spark: SparkSession, path: str, spec: FeedSpec) -> DataFram
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
         .option("mode", "FAILFAST")
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
+        .option("nullValue", "\u0000")  # no field is written so; empty unquoted fields are NULL all the same
         .csv(path)
     )

@@ -17,9 +17,10 @@ generation; there is no Python per line.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,10 +32,10 @@ LINE_COLUMNS = ["line_id", "file_name", "line_no", "line"]
 # A whole CSV record, each field preceded by a comma: a quoted field (doubled
 # quotes inside) or an unquoted field without commas or quotes.  Possessive
 # quantifiers keep long junk lines from backtracking.
-_RECORD = r'^(?:,(?:"(?:[^"]++|"")*+"|[^,"]*+))++$'
+_RECORD = r'\A(?:,(?:"(?:[^"]++|"")*+"|[^,"]*+))++\z'
 _FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
 # Decimal number: optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 REASONS = ("field_count", "missing_key", "bad_timestamp", "bad_number")
 
@@ -73,7 +74,7 @@ def require_every_feed(scanned: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) ->
 
 def clean_line(line: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, r"^\x{FEFF}", ""), r"\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, r"\A\x{FEFF}", ""), r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:
@@ -232,6 +233,37 @@ def rejects(classified: DataFrame) -> DataFrame:
     )
 
 
+def rejects_by_file(classified: DataFrame) -> DataFrame:
+    """Rejected lines per delivery file and reason, and their share of the file's data lines.
+
+    A delivery file is a file name with its time of arrival, which ``classified``
+    must carry as ``arrived_at``.  Only the few counts per file are windowed.
+    """
+    file = ["file_name", "arrived_at", "feed"]
+    counts = classified.groupBy(*file, "category").agg(
+        F.count(F.lit(1)).alias("rejected"), F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no")
+    )
+    data = F.sum(F.when(~F.col("category").isin("blank", "header"), F.col("rejected"))).over(Window.partitionBy(*file))
+    return counts.withColumn("data_lines", data).where(F.col("category").isin(*REASONS)).select(
+        "file_name", "arrived_at", F.col("category").alias("reason"), "feed", "rejected", "first_line_no", "last_line_no",
+        "data_lines", (F.col("rejected") / F.col("data_lines")).alias("rejected_share"),
+    )
+
+
+def read_line_files(spark: SparkSession, folder: str, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
+    """The lines of a folder's CSV files, chosen by feed name pattern, in the form of a lines table.
+
+    A line ends at a line feed only.  Large files are read by several tasks, so
+    lines have an id but no number within their file.
+    """
+    pattern = "{" + ",".join(f"{spec.name}*.csv" for spec in feeds) + "}"
+    text = spark.read.option("lineSep", "\n").text(posixpath.join(folder, pattern))
+    return text.select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_name").alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"),
+    )
+
+
 def validation_report(classified: DataFrame) -> DataFrame:
     """Lines per feed and category; per feed they add up to its scanned line count."""
     return classified.groupBy("feed", "category").agg(F.count(F.lit(1)).alias("lines"))

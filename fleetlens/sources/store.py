@@ -3,19 +3,19 @@
 A job that replaces a table writes the new contents to a fresh folder and only
 then records the folder in the table's commit log.  Readers follow the newest
 committed version, so they see either the old or the new table, never a
-partial one, and a failed job leaves the last good version in place.  Nothing
-is deleted; old versions can be removed by a retention job.
+partial one, and a failed job leaves the last good version in place.  Tables
+written inside ``together()`` become current by one commit, all or none.
 
-Layout under ``<root>/<table>/``::
+Layout under ``<root>/``::
 
-    data-<token>/              the Parquet files of one version, or of one appended part
-    commit-log/<token>.<kind>  an empty marker per commit; kind is replace or append
+    <table>/data-<token>/              the Parquet files of one version, or of one appended part
+    <table>/commit-log/<token>.<kind>  an empty marker per commit; kind is replace or append
+    run-log/<token>.<run>              an empty marker per run; it commits every table's data-<run>
 
 Tokens sort in commit order (nanosecond wall clock, then a random suffix).  The
 markers are created and listed through the Hadoop file system of the path, so a
 commit costs no Spark job; a marker is first written under a temporary name and
-then renamed.  Sessions without JVM access (Spark Connect) keep the log as tiny
-Parquet rows instead.
+then renamed.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ import posixpath
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 OUTPUT_DIR_CONF = "spark.fleetlens.outputDir"
 
@@ -68,84 +68,127 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or output_root(spark)).rstrip("/")
+        self._run: str | None = None
+        self._finished: list[str] = []
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Commit all tables that are written inside at the end, in one step; after an error none of them.
+
+        Inside, read what was written by the folders that ``write`` returns. A run within a run is part of the outer one.
+        """
+        if self._run:
+            yield
+            return
+        self._run = _token()
+        try:
+            yield
+            self._mark(posixpath.join(self.root, "run-log"), f"{_token()}.{self._run}")
+            self._finished.append(self._run)
+        finally:
+            self._run = None
+
+    def runs(self) -> list[str]:
+        """Committed runs, the oldest first."""
+        return [name.partition(".")[2] for name in sorted(self._names(posixpath.join(self.root, "run-log")))]
+
+    def run_paths(self, names: Sequence[str]) -> dict[str, str] | None:
+        """Folders of the given tables as the newest run that wrote all of them left them, or None."""
+        for run in reversed(self.runs()):
+            if all(f"data-{run}" in self._names(self._table_dir(name)) for name in names):
+                return {name: posixpath.join(self._table_dir(name), f"data-{run}") for name in names}
+        return None
+
+    def keep_runs(self, n: int) -> None:
+        """Remove the data of all but the last ``n`` runs that this object committed; other runs are never touched."""
+        old, self._finished = self._finished[:-n], self._finished[-n:]
+        log = posixpath.join(self.root, "run-log")
+        for run in old:
+            for marker in self._names(log):
+                if marker.endswith(f".{run}"):
+                    self._delete(posixpath.join(log, marker))
+            for table in self._names(self.root):
+                if f"data-{run}" in self._names(self._table_dir(table)):
+                    self._delete(posixpath.join(self._table_dir(table), f"data-{run}"))
+
+    def _delete(self, path: str) -> None:
+        system, place = self._hadoop(path)
+        system.delete(place, True)
+
+    def _names(self, folder: str) -> list[str]:
+        """Names in a folder, without hidden ones; none if it doesn't exist."""
+        system, place = self._hadoop(folder)
+        if not system.exists(place):
+            return []
+        return [name for status in system.listStatus(place) if not (name := status.getPath().getName()).startswith(".")]
+
+    def _mark(self, log_dir: str, name: str) -> None:
+        """Create an empty marker file; it appears at once under its final name."""
+        system, folder = self._hadoop(log_dir)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        system.mkdirs(folder)
+        hidden = path(folder, f".tmp-{name}")
+        system.create(hidden, False).close()
+        if not system.rename(hidden, path(folder, name)):
+            raise OSError(f"could not commit {name} in {log_dir}")
 
     def _table_dir(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
     def _hadoop(self, path: str):
-        """(file system, Path) of ``path`` through the JVM, or None without JVM access."""
-        try:
-            sc = self.spark.sparkContext
-            jvm = sc._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
-        except Exception:
-            return None
+        """File system and Hadoop path of ``path``."""
+        context = self.spark.sparkContext
+        place = context._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(context._jsc.hadoopConfiguration()), place
 
     def _log_dir(self, name: str) -> str:
         return posixpath.join(self._table_dir(name), "commit-log")
 
-    def _commit(self, name: str, token: str, path: str, kind: str) -> None:
-        fs = self._hadoop(self._log_dir(name))
-        if fs is None:
-            commit = self.spark.createDataFrame([(token, path, kind)], "token string, path string, kind string")
-            commit.coalesce(1).write.mode("append").parquet(posixpath.join(self._table_dir(name), "commits"))
-            return
-        system, log_dir = fs
-        jvm = self.spark.sparkContext._jvm
-        system.mkdirs(log_dir)
-        tmp = jvm.org.apache.hadoop.fs.Path(log_dir, f".tmp-{token}.{kind}")
-        system.create(tmp, False).close()
-        if not system.rename(tmp, jvm.org.apache.hadoop.fs.Path(log_dir, f"{token}.{kind}")):
-            raise OSError(f"could not commit version {token} of {name}")
+    def _commit(self, name: str, token: str, kind: str) -> None:
+        self._mark(self._log_dir(name), f"{token}.{kind}")
 
     def _new_path(self, name: str) -> tuple[str, str]:
         token = _token()
         return token, posixpath.join(self._table_dir(name), f"data-{token}")
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version of table ``name`` and commit it; returns its folder."""
-        token, path = self._new_path(name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._commit(name, token, path, "replace")
+    def _replace(self, name: str, writer: DataFrameWriter, file_format: str) -> str:
+        token, path = (self._run, posixpath.join(self._table_dir(name), f"data-{self._run}")) if self._run else self._new_path(name)
+        writer.mode("errorifexists").format(file_format).save(path)
+        if not self._run:
+            self._commit(name, token, "replace")
         return path
 
-    def append(self, name: str, df: DataFrame) -> str:
-        """Add ``df`` to table ``name`` as a committed part; earlier parts are left untouched."""
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the next version of table ``name`` and commit it; returns its folder."""
+        return self._replace(name, df.write.partitionBy(*partition_by) if partition_by else df.write, "parquet")
+
+    def append(self, name: str, df: DataFrame, batch: int | None = None) -> str:
+        """Add ``df`` to table ``name`` as a committed part; earlier parts are left untouched.
+
+        A batch with a number is added once: if it has been committed before, nothing is written.
+        """
+        kind = "append" if batch is None else f"append-{batch}"
+        if batch is not None:
+            for marker in self._names(self._log_dir(name)):
+                if marker.endswith(f".{kind}"):
+                    return posixpath.join(self._table_dir(name), f"data-{marker.partition('.')[0]}")
         token, path = self._new_path(name)
         df.write.mode("errorifexists").parquet(path)
-        self._commit(name, token, path, "append")
+        self._commit(name, token, kind)
         return path
 
-    def write_text(self, name: str, df: DataFrame) -> str:
+    def write_text(self, name: str, df: DataFrame, rows_per_file: int = 1_000_000) -> str:
         """Write a one-column string DataFrame as text files, as the next committed version."""
-        token, path = self._new_path(name)
-        df.write.mode("errorifexists").text(path)
-        self._commit(name, token, path, "replace")
-        return path
+        return self._replace(name, df.write.option("maxRecordsPerFile", rows_per_file), "text")
 
     def _commits(self, name: str) -> list[tuple[str, str, str]]:
-        fs = self._hadoop(self._log_dir(name))
-        if fs is not None:
-            system, log_dir = fs
-            if not system.exists(log_dir):
-                return []
-            out = []
-            for status in system.listStatus(log_dir):
-                base = status.getPath().getName()
-                if base.startswith("."):
-                    continue
-                token, _, kind = base.rpartition(".")
-                out.append((token, posixpath.join(self._table_dir(name), f"data-{token}"), kind))
-            return out
-        try:
-            log = self.spark.read.parquet(posixpath.join(self._table_dir(name), "commits"))
-        except AnalysisException:
-            return []
-        return [(r["token"], r["path"], r["kind"]) for r in log.select("token", "path", "kind").collect()]
+        """Time, data folder and kind of every commit of a table, those of runs included."""
+        own = [marker.partition(".")[::2] for marker in self._names(self._log_dir(name))]
+        found = [(token, token, kind) for token, kind in own]
+        if runs := self._names(posixpath.join(self.root, "run-log")):
+            there = set(self._names(self._table_dir(name)))
+            found += [(at, run, "replace") for at, run in (marker.partition(".")[::2] for marker in runs) if f"data-{run}" in there]
+        return [(at, posixpath.join(self._table_dir(name), f"data-{token}"), kind) for at, token, kind in found]
 
     def _live_paths(self, name: str) -> list[str]:
         live: list[str] = []

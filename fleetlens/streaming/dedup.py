@@ -41,11 +41,14 @@ def winner_order(version: str, tie_break: Sequence[str], types: dict[str, T.Data
 
 
 def stream_source(spark: SparkSession, data_dir: str, table: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of one table in ``data_dir``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """A file stream over one table in ``data_dir``: ``<table>.parquet`` and later ``<table>-*.parquet``, each a file or a folder.
+
+    Files of any age are read; Spark's default would skip those over a week older than the newest.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(posixpath.join(data_dir, f"{{{table}.parquet,{table}-*.parquet}}"))
 
 
 def latest_stream(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Column) -> DataFrame:

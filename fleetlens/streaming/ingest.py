@@ -140,9 +140,9 @@ def ingest_batch(store: TableStore, ns: str):
         # Kept for the outputs of this batch only; a lost partition is parsed again from the source files.
         classified = classified.persist()
         bid = F.lit(batch_id).cast("long")
-        store.append(f"{ns}_quarantine", L.rejects(classified).withColumn("batch_id", bid))
+        store.append(f"{ns}_quarantine", L.rejects(classified).withColumn("batch_id", bid), batch_id)
         counts = classified.groupBy("feed", "category").agg(F.count(F.lit(1)).alias("lines"))
-        store.append(f"{ns}_line_counts", counts.withColumn("batch_id", bid))
+        store.append(f"{ns}_line_counts", counts.withColumn("batch_id", bid), batch_id)
         earlier = _committed_before(store, f"{ns}_curated", batch_id)
         for spec in FEEDS:
             new_rows = _generic_rows(L.typed_rows(classified, spec).drop("line_id"), spec)
@@ -161,6 +161,11 @@ def ingest_batch(store: TableStore, ns: str):
     return handle
 
 
+def line_totals(store: TableStore, ns: str) -> DataFrame:
+    """Lines ingested so far per feed and category; a retried batch counts once."""
+    return store.read(f"{ns}_line_counts").groupBy("feed", "category").agg(F.sum("lines").alias("lines"))
+
+
 def _pad_rows(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """Give every feed's change rows the same columns, with NULL row structs of the other feeds."""
     cols = [F.col("feed"), F.col("record_key"), F.col("vehicle_id"), F.col("version")]

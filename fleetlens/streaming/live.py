@@ -29,14 +29,16 @@ REQUEST_SCHEMA = T.StructType([
 
 def answer_batch(store: TableStore, ns: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = store.latest_path("cycle_rides")
-        rides = store.read("cycle_rides")
-        keymapped = store.read("keymapped_deployments")
+        paths = store.run_paths(["cycle_rides", "keymapped_deployments"])
+        if paths is None:
+            raise FileNotFoundError(f"no serving tables under {store.root}")
+        version = paths["cycle_rides"]
+        rides, keymapped = (store.spark.read.parquet(path) for path in paths.values())
         answers = answer_requests(batch, rides, keymapped).select(
             "request_id", "lookup_key", "requested_at", "report",
             F.lit(version).alias("serving_version"), F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        store.append(f"{ns}_answers", answers)
+        store.append(f"{ns}_answers", answers, batch_id)
 
     return handle
 

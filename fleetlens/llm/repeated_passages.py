@@ -23,6 +23,9 @@ ANCHOR = 48
 #: Bytes that one suffix array is built over, more if a single anchor has more.
 ARRAY_BYTES = 1 << 20
 
+#: Stands for a missing doc_id.
+NO_ID = -(2**63)
+
 _PLACE_BITS = 24
 _SLICE = 1 << 22
 
@@ -112,20 +115,18 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     # pinned, so that the join reads both sides from shuffles of their own and can split a frequent anchor
     shared = shared.select("anchor", (F.col("least") == F.col("most")).alias("alike")).transform(pinned)
     found = runs.join(shared, "anchor").transform(pinned)
-    whole = found.filter("alike").select("place", "mark", "start", F.lit(0).alias("low"), (F.col("n") + LENGTH - 1).alias("high"))
 
     # runs of equal content repeat each other as a whole; one of them is compared with other content around the anchor
-    mixed = found.filter("NOT alike")
-    contents = mixed.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("place", "mark", "start", "n")).alias("at")).transform(pinned)
-    asked = contents.groupBy("at.place", "at.mark").agg(F.collect_list(F.struct("anchor", "content", "copies", "at.start", "at.n")).alias("asked"))
+    contents = found.groupBy("anchor", "content", "alike").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("place", "mark", "start", "n")).alias("at")).transform(pinned)
+    asked = contents.filter("NOT alike").groupBy("at.place", "at.mark").agg(F.collect_list(F.struct("anchor", "content", "copies", "at.start", "at.n")).alias("asked"))
     cut = F.substring(F.col("text").cast("binary"), F.col("run.start") + 1, F.col("run.n") + LENGTH - 1)
     pieces = documents.join(asked, ["place", "mark"]).select("text", F.explode("asked").alias("run")).select("run.anchor", "run.content", "run.copies", cut.alias("bytes"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = pieces.repartition(parts, "anchor").sortWithinPartitions("anchor", "content").mapInArrow(_repeats_in_runs, "anchor bigint, content bigint, low int, high int")
     equal = contents.filter("copies > 1").select("anchor", "content", F.lit(0).alias("low"), (F.col("at.n") + LENGTH - 1).alias("high"))
-    partly = mixed.join(compared.union(equal), ["anchor", "content"]).select("place", "mark", "start", "low", "high")
+    repeats = found.join(compared.union(equal), ["anchor", "content"])
     spans = F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
-    return whole.union(partly).groupBy("place", "mark").agg(F.collect_list(spans).alias("spans"))
+    return repeats.groupBy("place", "mark").agg(F.collect_list(spans).alias("spans"))
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -139,14 +140,9 @@ def merged(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-def _identified(documents: DataFrame) -> list:
+def _identified() -> list:
     """What tells a row: its id, and a hash of its text for rows that lack or share an id."""
-    return [F.coalesce("doc_id", F.lit(-(2**63))).alias("place"), F.hash("text").alias("mark")]
-
-
-def _with_spans(documents: DataFrame) -> DataFrame:
-    found = repeated_passages(documents.select(*_identified(documents), "text"))
-    return documents.select(*_identified(documents), F.struct("*").alias("row")).join(found, ["place", "mark"], "left").select("row", "spans")
+    return [F.coalesce("doc_id", F.lit(NO_ID)).alias("place"), F.hash("text").alias("mark")]
 
 
 def removal_digests(documents: DataFrame) -> DataFrame:
@@ -169,8 +165,11 @@ def removal_digests(documents: DataFrame) -> DataFrame:
             types = [pa.int64()] * 4 + [pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    text = F.coalesce(F.col("row.text"), F.lit("")).cast("binary").alias("text")
-    rows = _with_spans(documents.select("doc_id", "text")).select("row.doc_id", text, "spans")
+    # the same columns as the search reads, so that both use one shuffle of the texts
+    texts = documents.select(*_identified(), "text")
+    rows = texts.join(repeated_passages(texts), ["place", "mark"], "left").select(
+        F.nullif("place", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"), "spans"
+    )
     return rows.mapInArrow(digest, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
@@ -196,7 +195,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             out.append(b"".join([*kept, data[end:]]).decode())
         return pd.Series(out)
 
-    rows = _with_spans(documents)
+    found = repeated_passages(documents.select(*_identified(), "text"))
+    rows = documents.select(*_identified(), F.struct("*").alias("row")).join(found, ["place", "mark"], "left")
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(rest(F.coalesce("row.text", F.lit("")), F.coalesce("spans", F.array().cast("array<struct<low:int,high:int>>"))))
     changed = rows.withColumn("row", F.col("row").withField("text", text))
     return changed.select(*(F.col("row").getField(name).alias(name) for name in documents.columns))

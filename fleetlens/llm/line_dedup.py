@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.sources.store import pinned
+from fleetlens.sources.store import shared_dir
 from fleetlens.sources.tables import read_table
 
 #: Lines of fewer words say too little to tell a copy from chance, and stay.
 MIN_WORDS = 8
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and read back from a compressed table in the shared folder."""
+    path = posixpath.join(shared_dir(rows.sparkSession), f"lines-{uuid.uuid4().hex}")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _first_words(n: Column) -> Column:
     """The first n words of a line, or with a negative n the last ones."""
     return F.call_function("substring_index", F.col("line"), F.lit(" "), n)
@@ -71,7 +81,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "line_no").alias("place")
     lines = _lines(documents).select(place, F.xxhash64("line").alias("line_hash"), F.crc32(F.col("line").cast("binary")).alias("check"), _halves().alias("halves"))
     # equal lines are folded into their first; the halves are the same for all of them
-    distinct = lines.groupBy("line_hash", "check").agg(F.min(F.struct("place", "halves")).alias("first"), F.count(F.lit(1)).alias("n")).transform(pinned)
+    distinct = lines.groupBy("line_hash", "check").agg(F.min(F.struct("place", "halves")).alias("first"), F.count(F.lit(1)).alias("n")).transform(_written)
     repeated = distinct.filter("n > 1").select("line_hash", "check", F.col("first.place").alias("earliest"))
     copies = lines.select("place", "line_hash", "check").join(repeated, ["line_hash", "check"]).filter("place > earliest").select("place", "line_hash")
 
@@ -87,7 +97,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .select(place, F.get("lines", F.col("line_no")).alias("line"), "head", "tail")
         .filter("line IS NOT NULL")
         .withColumn("n_words", F.size(F.split("line", " ")))
-        .transform(pinned)
+        .transform(_written)
     )
     variants = chosen.select("place", F.explode(_variants()).alias("variant")).select("place", "variant.*")
     firsts = variants.groupBy("key").agg(F.min("place").alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1")

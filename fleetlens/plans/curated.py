@@ -41,33 +41,34 @@ def dedup_rides_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated_rides(spark, data_dir)
 
 
-def _winner_sql(spec: FeedSpec) -> str:
+def winner_sql(spec: FeedSpec, rows: str = "") -> str:
+    """Reference SQL for the latest version of each record of a feed, or of ``rows``, a subquery with its columns."""
     order = ", ".join(
         [f"{spec.version} DESC NULLS LAST"] + [f"{c} ASC NULLS LAST" for c in spec.tie_break]
     )
     cols = ", ".join(spec.column_names)
     return (
         f"SELECT {cols} FROM (SELECT {cols}, row_number() OVER "
-        f"(PARTITION BY {spec.key} ORDER BY {order}) AS rn FROM {spec.name}) WHERE rn = 1"
+        f"(PARTITION BY {spec.key} ORDER BY {order}) AS rn FROM {rows or spec.name}) WHERE rn = 1"
     )
 
 
 # Reference SQL for the three curated feeds, usable as CTEs named
 # cur_deployments, cur_pickups and cur_rides over the stored feed tables.
 CURATED_FEEDS_SQL = (
-    "cur_deployments AS (" + _winner_sql(DEPLOYMENTS) + "), "
-    "cur_pickups AS (" + _winner_sql(PICKUPS) + "), "
-    "cur_rides AS (" + _winner_sql(RIDES) + ")"
+    "cur_deployments AS (" + winner_sql(DEPLOYMENTS) + "), "
+    "cur_pickups AS (" + winner_sql(PICKUPS) + "), "
+    "cur_rides AS (" + winner_sql(RIDES) + ")"
 )
 
-DEDUP_DEPLOYMENTS_SQL = _winner_sql(DEPLOYMENTS)
-DEDUP_PICKUPS_SQL = _winner_sql(PICKUPS)
-DEDUP_RIDES_SQL = _winner_sql(RIDES)
+DEDUP_DEPLOYMENTS_SQL = winner_sql(DEPLOYMENTS)
+DEDUP_PICKUPS_SQL = winner_sql(PICKUPS)
+DEDUP_RIDES_SQL = winner_sql(RIDES)
 
 # Reference SQL for the curated tasks of both feeds in one table.
 STREAMING_DEDUP_TASKS_SQL = (
     "SELECT 'deployments' AS feed, task_id, vehicle_id, CAST(NULL AS VARCHAR) AS qr_code, "
-    "time_task_created, time_task_resolved FROM (" + _winner_sql(DEPLOYMENTS) + ") "
+    "time_task_created, time_task_resolved FROM (" + winner_sql(DEPLOYMENTS) + ") "
     "UNION ALL SELECT 'pickups', task_id, vehicle_id, qr_code, time_task_created, time_task_resolved FROM ("
-    + _winner_sql(PICKUPS) + ")"
+    + winner_sql(PICKUPS) + ")"
 )

@@ -128,17 +128,20 @@ def pickup_asof_deployments(deployments: DataFrame, pickups: DataFrame) -> DataF
     )
 
 
-def cycle_history(matched_pickups: DataFrame, rides: DataFrame) -> DataFrame:
-    """Rides strictly inside every closed cycle, the last and all earlier ones.
+def closed_cycles(matched_pickups: DataFrame) -> DataFrame:
+    """Every closed cycle, from the result of ``pickup_asof_deployments``.
 
-    ``matched_pickups`` comes from ``pickup_asof_deployments``.  Of several
-    pickups after one deployment the last closes the cycle; tied ones all stay.
+    Of several pickups after one deployment the last closes the cycle; tied ones all stay.
     """
     opened = matched_pickups.where(F.col("cycle_start").isNotNull())
     ends = opened.groupBy("vehicle_id", "cycle_start").agg(F.max("cycle_end").alias("cycle_end"))
-    cycles = opened.join(ends, ["vehicle_id", "cycle_start", "cycle_end"]).select(
+    return opened.join(ends, ["vehicle_id", "cycle_start", "cycle_end"]).select(
         "pickup_task_id", "vehicle_id", "qr_code", "cycle_start", "cycle_end"
     )
+
+
+def cycle_history(cycles: DataFrame, rides: DataFrame) -> DataFrame:
+    """Rides strictly inside every closed cycle, the last and all earlier ones."""
     inside = within_intervals(
         rides, cycles, by="vehicle_id", row_start="time_ride_start", row_end="time_ride_end",
         lower="cycle_start", upper="cycle_end",
@@ -259,7 +262,7 @@ def serving_frames_from(
 def cycle_history_rides_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides of every closed cycle of each vehicle, to follow revenue per cycle over time."""
     f = serving_frames(spark, data_dir)
-    return cycle_history(pickup_asof_deployments(f["deployments"], f["pickups"]), f["rides"])
+    return cycle_history(closed_cycles(pickup_asof_deployments(f["deployments"], f["pickups"])), f["rides"])
 
 
 def vehicle_code_map_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,6 +407,9 @@ SELECT p.task_id AS pickup_task_id, p.vehicle_id, p.qr_code, p.time_task_created
   m.cycle_start
 FROM p JOIN m ON m.pickup_task_id = p.task_id"""
 
+# Each pickup's vehicle and creation time, with the latest deployment resolved before it.
+LIVE_PICKUP_CYCLES_SQL = "SELECT vehicle_id, cycle_start, cycle_end FROM (" + PICKUP_ASOF_DEPLOYMENT_SQL + ")"
+
 VEHICLE_CYCLE_STATUS_SQL = _LAST_CYCLE_CTES + """,
 v AS (SELECT vehicle_id FROM cur_deployments UNION SELECT vehicle_id FROM cur_pickups
       UNION SELECT vehicle_id FROM cur_rides),

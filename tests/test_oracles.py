@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fleetlens.plans import audit, curated, cycles, ingest, maintenance, replay, reports, stats
+from fleetlens.plans import audit, curated, cycles, fleet, ingest, maintenance, replay, reports, stats, withdrawal
 from fleetlens.streaming import dedup as stream_dedup
 from fleetlens.streaming import ingest as stream_ingest
 from tests.oracle import assert_same_rows, duck
@@ -58,6 +58,9 @@ CASES = {
     "request_log_answers": (reports.request_log_answers_query, reports.REQUEST_LOG_ANSWERS_SQL),
     "unmatched_key_hints": (reports.unmatched_key_hints_query, reports.UNMATCHED_KEY_HINTS_SQL),
     "feed_glob_scan": (ingest.feed_glob_scan_query, ingest.FEED_GLOB_SCAN_SQL),
+    "daily_fleet_utilisation": (fleet.daily_fleet_utilisation_query, fleet.DAILY_FLEET_UTILISATION_SQL),
+    "street_vehicle_idle_time": (fleet.street_vehicle_idle_time_query, fleet.STREET_VEHICLE_IDLE_TIME_SQL),
+    "withdraw_delivery": (withdrawal.withdraw_delivery_query, withdrawal.WITHDRAW_DELIVERY_SQL),
 }
 
 

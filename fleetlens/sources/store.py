@@ -72,17 +72,17 @@ class TableStore:
         self._finished: list[str] = []
 
     @contextmanager
-    def together(self) -> Iterator[None]:
-        """Commit all tables that are written inside at the end, in one step; after an error none of them.
+    def together(self) -> Iterator[str]:
+        """Commit all tables that are written inside at the end, in one step; after an error none of them. Gives the run's name.
 
         Inside, read what was written by the folders that ``write`` returns. A run within a run is part of the outer one.
         """
         if self._run:
-            yield
+            yield self._run
             return
         self._run = _token()
         try:
-            yield
+            yield self._run
             self._mark(posixpath.join(self.root, "run-log"), f"{_token()}.{self._run}")
             self._finished.append(self._run)
         finally:
@@ -96,14 +96,24 @@ class TableStore:
         """Folders of the given tables as the newest run that wrote all of them left them, or None."""
         for run in reversed(self.runs()):
             if all(f"data-{run}" in self._names(self._table_dir(name)) for name in names):
-                return {name: posixpath.join(self._table_dir(name), f"data-{run}") for name in names}
+                return {name: self.run_path(run, name) for name in names}
         return None
 
+    def run_path(self, run: str, name: str) -> str:
+        """Folder of a table as a run wrote it."""
+        return posixpath.join(self._table_dir(name), f"data-{run}")
+
     def keep_runs(self, n: int) -> None:
         """Remove the data of all but the last ``n`` runs that this object committed; other runs are never touched."""
-        old, self._finished = self._finished[:-n], self._finished[-n:]
+        self.remove_runs(self._finished[:-n])
+
+    def remove_runs(self, runs: Sequence[str]) -> None:
+        """Remove the data of the given runs, which this object must have committed."""
+        if unknown := set(runs) - set(self._finished):
+            raise ValueError(f"not committed here: {sorted(unknown)}")
+        self._finished = [run for run in self._finished if run not in runs]
         log = posixpath.join(self.root, "run-log")
-        for run in old:
+        for run in runs:
             for marker in self._names(log):
                 if marker.endswith(f".{run}"):
                     self._delete(posixpath.join(log, marker))

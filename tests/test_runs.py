@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.feeds import FEEDS, RIDES
 from fleetlens.operators.interval import within_intervals
 from fleetlens.operators.skew import hot_keys
-from fleetlens.plans import cycles, ingest, reports, stored
+from fleetlens.plans import cycles, ingest, reports, retention, stored
 from fleetlens.sources import lines as L
 from fleetlens.sources.csvfiles import curated_lines, read_curated_csv
 from fleetlens.sources.store import TableStore
@@ -161,3 +161,20 @@ def test_rejects_by_file_add_up(spark, sf001):
     report = {(r.feed, r.category): r.lines for r in ingest.feed_validation_report_query(spark, sf001).collect() if r.category in L.REASONS}
     assert {(r.feed, r.reason): r.n for r in files.groupBy("feed", "reason").agg(F.sum("rejected").alias("n")).collect()} == report
     assert files.groupBy("file_name", "arrived_at").agg(F.sum("rejected_share").alias("s")).where("s > 1.000001").count() == 0
+
+
+def test_only_the_latest_days_stay_stored(spark, out_dir, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    days = [dt.date(2024, 4, 3), dt.date(2024, 4, 10), dt.date(2024, 5, 31)]
+    store = TableStore(spark, out_dir)
+    known = lambda day: stored.curated_before(spark, folder, day + dt.timedelta(days=1))
+    runs = retention.build_runs(store, known, [*days, days[1]], keep=2)
+    assert sorted(runs) == days[1:]
+    assert set(store.runs()) == set(runs.values())
+    assert {len([name for name in os.listdir(os.path.join(out_dir, table)) if name.startswith("data-")]) for table in retention.TABLES} == {2}
+    rows = {(r.run_day, r.table_name): (r.rows, r.is_current) for r in retention.stored_row_counts(store, runs).collect()}
+    assert len(rows) == 10
+    frames = cycles.serving_frames(spark, folder)
+    for table, frame in (("rides", "rides"), ("keymapped_deployments", "keymapped"), ("cycle_rides", "cycle_rides")):
+        assert rows[days[2], table] == (frames[frame].count(), True)
+    assert rows[days[1], "rides"] == (known(days[1])["rides"].count(), False)

@@ -77,7 +77,10 @@ def _runs(texts: DataFrame) -> DataFrame:
 
 
 def _repeats_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Which passages of the given runs also occur in another one; rows come sorted by anchor."""
+    """Which passages of the given runs also occur in another one; rows come sorted by anchor.
+
+    Runs with copies are compared but not reported, as all of their passages repeat.
+    """
 
     def solve(rows: list[tuple]) -> pa.RecordBatch:
         lengths = np.array([len(row[3]) + 1 for row in rows])
@@ -86,7 +89,8 @@ def _repeats_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         first = np.cumsum(lengths) - lengths
         owner = np.repeat(np.arange(len(rows)), sizes)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        found = repeated_strings(text, first[owner] + offset, LENGTH)
+        single = np.array([row[2] == 1 for row in rows])
+        found = repeated_strings(text, first[owner] + offset, LENGTH) & single[owner]
         edges = np.flatnonzero(found & np.concatenate(([True], ~found[:-1] | (offset[1:] == 0)))) if len(found) else np.zeros(0, np.int64)
         ends = np.flatnonzero(found & np.concatenate((~found[1:] | (offset[1:] == 0), [True]))) if len(found) else edges
         own = owner[edges]

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.text_blocks import mix
@@ -82,6 +82,32 @@ def to_text(anchors: np.ndarray) -> str:
     return base64.b64encode(anchors.astype("<u8").tobytes()).decode()
 
 
+def from_text(anchors: str) -> np.ndarray:
+    """The fingerprint that :func:`to_text` wrote."""
+    return np.frombuffer(base64.b64decode(anchors), "<u8")
+
+
+def fingerprint_of(text: Column) -> Column:
+    """Fingerprint of each whole text as a string; equal texts have equal ones. NULL counts as an empty text."""
+
+    @F.pandas_udf("string")
+    def compute(texts: pd.Series) -> pd.Series:
+        with np.errstate(over="ignore"):
+            return pd.Series([to_text(fingerprint(text.encode())) for text in texts], dtype=object)
+
+    return compute(F.coalesce(text, F.lit("")))
+
+
+def likeness_of(one: Column, other: Column) -> Column:
+    """About how much of two texts is shared, from 0 to 1, by their fingerprints; an empty text is like an empty one only."""
+
+    @F.pandas_udf("double")
+    def compute(ones: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series([likeness(from_text(a), from_text(b)) for a, b in zip(ones, others, strict=True)], dtype=float)
+
+    return compute(one, other)
+
+
 def with_successors(documents: DataFrame, compute, schema: str) -> DataFrame:
     """Walk over the documents in order of doc_id, each with the one after it (after the last: the first).
 

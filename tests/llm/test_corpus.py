@@ -136,7 +136,7 @@ def _all(docs):
         "repetition": repetition.repetition_rules(docs),
         "pieces": pieces.encode_texts(docs, pieces.read_vocabulary("piece_bpe_32k.model")),
         "licences": licences.scan_licences(docs),
-        "fingerprints": syncmers.edited_fingerprints(docs),
+        "fingerprints": docs.select("doc_id", syncmers.fingerprint_of(F.col("text"))),
         "near": near_duplicates.near_duplicates(docs),
         "lines": line_dedup.remove_repeated_lines(docs),
         "passages": repeated_passages.remove_repeated_passages(docs),

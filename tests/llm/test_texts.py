@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm import licences, packing, pieces, repetition, syncmers
@@ -92,22 +93,20 @@ def test_licence_places(documents, rows):
     assert got[rows[-1][0]].labels == "cc-by,gpl,gpl-3.0"
 
 
-def test_fingerprints_of_edited_texts(documents, rows):
-    got = {r.doc_id: r for r in syncmers.edited_fingerprints(documents).collect()}
-    assert len(got) == len(rows)
-    alike = defaultdict(set)
-    for (doc_id, text, *_), (_, following, *_) in zip(rows, rows[1:] + rows[:1], strict=True):
-        text, following = text or "", following or ""
-        half, row = len(text) // 2, got[doc_id]
-        assert row.edited_sha256 == hashlib.sha256((text[: len(text) - half] + following[:half]).encode()).hexdigest()
-        assert row.n_chars == len(text)
-        assert 0 <= row.near_edited <= 1
-        alike[text].add(row.fingerprint)
-    assert all(len(prints) == 1 for prints in alike.values())
-    assert got[rows[0][0]].near_next == 1  # an exact copy follows
-    assert got[rows[2][0]].near_next > 0.7  # another edit of the same text
-    assert 0.3 < got[rows[20][0]].near_edited < 0.8
-    assert got[rows[20][0]].near_next < 0.1
+def test_fingerprints(documents, rows):
+    prints = documents.select("doc_id", syncmers.fingerprint_of(F.col("text")).alias("own"))
+    pairs = prints.crossJoin(prints.select(F.col("doc_id").alias("other_id"), F.col("own").alias("other")))
+    near = {(r.doc_id, r.other_id): r.near for r in pairs.select("doc_id", "other_id", syncmers.likeness_of(F.col("own"), F.col("other")).alias("near")).collect()}
+    own = dict(prints.collect())
+    ids = [row[0] for row in rows]
+    for i, (one, text, *_) in enumerate(rows):
+        for j, (other, second, *_) in enumerate(rows):
+            assert (own[one] == own[other]) == ((text or "") == (second or ""))
+            assert 0 <= near[one, other] <= 1
+            assert near[one, other] == near[other, one]
+            assert near[one, other] == 1 or i != j
+    assert min(near[ids[0], ids[i]] for i in (1, 2, 3, 4)) > 0.7  # a copy and texts with one changed word
+    assert max(near[ids[i], ids[j]] for i in range(18, 30) for j in range(18, 30) if i != j) < 0.1  # unrelated texts
 
 
 @pytest.mark.parametrize("k", [24, 25, 100])

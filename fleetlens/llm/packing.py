@@ -1,28 +1,34 @@
-"""Packing of documents into token windows next to lexically similar ones, found with a sharded BM25 index."""
+"""Packing of documents into token windows next to lexically similar ones, which are brought together from the whole corpus."""
 
 from __future__ import annotations
 
 import functools
 import os
+import posixpath
+import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm.chunk_table import ChunkTable, cut_texts
+from fleetlens.llm.components import connected_components
 from fleetlens.llm.pieces import read_vocabulary
 from fleetlens.llm.text_blocks import byte_class, text_blocks
+from fleetlens.sources.store import shared_dir
 from fleetlens.sources.tables import read_table
 
 WINDOW = 2048
 #: Closes every document.
 END_ID = 1
-#: Tokens that one index covers; a task builds one index after another.
+#: Tokens that one index covers on average; a task builds one index after another.
 SHARD_TOKENS = 1 << 22
+#: Documents with a common rare term that are compared at once; more are first sorted by their other rare terms.
+COMPARED = 256
 #: Rarest terms of a document that its neighbours are looked up by, and the usual BM25 parameters.
 QUERY_TERMS, K1, B = 12, 1.2, 0.75
 
@@ -53,18 +59,37 @@ def _token_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def rarity_of(df: np.ndarray, texts: int) -> np.ndarray:
+    """Inverse document frequency of terms that stand in ``df`` of so many texts; 0 for those of a single text."""
+    return np.where(df < 2, 0, np.log(1 + (texts - df + 0.5) / (df + 0.5)))
+
+
+def _squeezed(ids: np.ndarray) -> bytes:
+    """Token ids as compressed bytes, the lowest byte of every id first; Spark's shuffles hardly shrink plain ids."""
+    return pa.compress(np.ascontiguousarray(ids.view(np.uint8).reshape(len(ids), -1).T), codec="zstd", asbytes=True)
+
+
+def _unsqueezed(data: bytes, n: int, dtype: type) -> np.ndarray:
+    """The ``n`` token ids that :func:`_squeezed` packed."""
+    size = np.dtype(dtype).itemsize
+    plain = np.frombuffer(pa.decompress(data, decompressed_size=n * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(plain.reshape(size, n).T).view(dtype).ravel()
+
+
 class Neighbours:
-    """BM25 index over the token ids of some texts."""
+    """BM25 index over the token ids of some texts.
 
-    def __init__(self, texts: list[np.ndarray]) -> None:
+    ``rarity`` holds the inverse document frequency of every token id in the corpus; without it, the texts are the corpus.
+    """
+
+    def __init__(self, texts: list[np.ndarray], rarity: np.ndarray | None = None) -> None:
         found = [np.unique(ids, return_counts=True) for ids in texts]
         self.terms = [terms for terms, _ in found]
         lengths = np.array([len(ids) for ids in texts], np.float64)
         owner = np.repeat(np.arange(len(texts)), [len(terms) for terms in self.terms])
         term, count = (np.concatenate([row[k] for row in found]).astype(np.int64) for k in (0, 1))
         df = np.bincount(term)
-        self.rarity = np.log(1 + (len(texts) - df + 0.5) / (df + 0.5))
-        self.rarity[df < 2] = 0  # only the text itself has it
+        self.rarity = rarity_of(df, len(texts)) if rarity is None else rarity
         order = np.argsort(term, kind="stable")
         self.first = np.concatenate(([0], np.cumsum(df)))
         self.owner = owner[order]
@@ -84,7 +109,7 @@ class Neighbours:
         return found[np.argsort(-scores[found], kind="stable")]
 
 
-def pack(texts: list[np.ndarray], window: int = WINDOW) -> Iterator[list[tuple[int, int, int]]]:
+def pack(texts: list[np.ndarray], window: int = WINDOW, rarity: np.ndarray | None = None) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences as lists of pieces (text, start, length) that together hold every token once.
 
     Long texts first fill windows of their own. Each remaining text in turn, the longest first, opens a window, which
@@ -99,7 +124,7 @@ def pack(texts: list[np.ndarray], window: int = WINDOW) -> Iterator[list[tuple[i
     some = np.flatnonzero(left)
     if not len(some):
         return
-    index = Neighbours([texts[i][start[i] :] for i in some.tolist()])
+    index = Neighbours([texts[i][start[i] :] for i in some.tolist()], rarity)
     left = left[some]
     seeds = np.argsort(-left, kind="stable").tolist()
     place = 0
@@ -144,6 +169,123 @@ def pack(texts: list[np.ndarray], window: int = WINDOW) -> Iterator[list[tuple[i
         size -= whole
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and read back from a compressed table in the shared folder."""
+    path = posixpath.join(shared_dir(rows.sparkSession), f"packing-{uuid.uuid4().hex}")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _encoded(documents: DataFrame, vocabulary: bytes, dtype: type, window: int) -> DataFrame:
+    """Compressed token ids of every document, and the distinct ones behind its last whole window as plain bytes.
+
+    ``node`` is a hash of the id and the text, so it doesn't depend on how the rows are stored.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _table(vocabulary)
+        with np.errstate(over="ignore"):
+            for block in text_blocks(batches):
+                starts, ends, opens, first = cut_texts(_token_cuts(block.data), block.offsets)
+                ids, places = table.columns[0].take(table.rows_of(block.data, starts, ends, np.zeros(len(opens), bool)))
+                at = places[first]
+                texts = [np.append(ids[a:b], END_ID).astype(dtype) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+                terms = [np.unique(text[len(text) // window * window :]).tobytes() for text in texts]
+                columns = [pa.array([len(text) for text in texts], pa.int64()), pa.array([_squeezed(text) for text in texts], pa.binary()), pa.array(terms, pa.binary())]
+                yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), block.rows.column("node"), *columns], ["doc_id", "node", "n_tokens", "ids", "terms"])
+
+    rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("node"))
+    return rows.mapInArrow(task, "doc_id bigint, node bigint, n_tokens bigint, ids binary, terms binary").transform(_written)
+
+
+def _corpus_rarity(encoded: DataFrame, dtype: type, size: int) -> np.ndarray:
+    """Inverse document frequency of each of ``size`` token ids over all documents."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        df = np.zeros(size, np.int64)
+        for batch in batches:
+            df += np.bincount(np.frombuffer(b"".join(batch.column("terms").to_pylist()), dtype), minlength=size)
+        found = np.flatnonzero(df)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(df[found])], ["term", "df"])
+
+    # at most one row for each token of the vocabulary
+    counts = encoded.select("terms").mapInArrow(task, "term bigint, df bigint").groupBy("term").agg(F.sum("df").alias("df")).collect()
+    df = np.zeros(size, np.int64)
+    df[[row.term for row in counts]] = [row.df for row in counts]
+    return rarity_of(df, encoded.filter("length(terms) > 0").count())
+
+
+def _likest(rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of rare terms the other row that shares most of their weight, and that weight in thousandths."""
+    terms, column = np.unique(rows, return_inverse=True)
+    has = np.zeros((len(rows), len(terms)), np.float32)
+    has[np.arange(len(rows))[:, None], column.reshape(rows.shape)] = 1
+    has = has[:, has.sum(axis=0) > 1] * np.sqrt(weights[terms[has.sum(axis=0) > 1]]).astype(np.float32)
+    shared = has @ has.T
+    np.fill_diagonal(shared, -1)
+    best = shared.argmax(axis=1)
+    return best, np.rint(1000 * shared[np.arange(len(rows)), best]).astype(np.int64)
+
+
+def _links(encoded: DataFrame, rarity: np.ndarray, dtype: type) -> DataFrame:
+    """Link every document to the one in the whole corpus that is most like it by its rarest shared terms.
+
+    A document is compared under each of its QUERY_TERMS rarest terms with others that have the term among theirs. Where
+    those are many, they are sorted by all their rare terms and compared in runs, so that no term makes a large task.
+    """
+    order = np.argsort(-rarity, kind="stable")
+    n = int((rarity > 0).sum())
+    rank = np.full(len(rarity), n, np.int64)  # terms by falling rarity; n stands for none
+    rank[order[:n]] = np.arange(n)
+    weights = np.append(rarity[order[:n]], 0)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, out = [], []
+            for node, terms in zip(batch.column("node").to_pylist(), batch.column("terms").to_pylist(), strict=True):
+                own = rank[np.frombuffer(terms, dtype)]
+                own = np.sort(np.partition(own, QUERY_TERMS)[:QUERY_TERMS] if len(own) > QUERY_TERMS else own)
+                row = np.full(QUERY_TERMS, n, ">u4")
+                row[: len(own)] = own
+                data = row.tobytes()
+                used = int((own < n).sum())
+                nodes += [node] * used
+                out += [data[4 * i : 4 * i + 4] + data for i in range(used)]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(out, pa.binary())], ["node", "terms"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column("node").to_numpy()
+            rows = np.frombuffer(b"".join(batch.column("terms").to_pylist()), ">u4").reshape(len(nodes), QUERY_TERMS + 1).astype(np.int64)
+            edges = [0, *(np.flatnonzero(rows[1:, 0] != rows[:-1, 0]) + 1).tolist(), len(rows)]
+            found = []
+            for low, high in zip(edges[:-1], edges[1:], strict=True):
+                for start in range(low, high, COMPARED):
+                    own = slice(start, min(start + COMPARED, high))
+                    if own.stop - start > 1:
+                        best, shared = _likest(rows[own, 1:], weights)
+                        found.append((nodes[own], nodes[own][best], shared))
+            columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["a", "b", "shared"])
+
+    parts = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = encoded.select("node", "terms").mapInArrow(keys, "node bigint, terms binary").transform(_written)
+    near = rows.repartitionByRange(parts, "terms", "node").sortWithinPartitions("terms", "node").mapInArrow(compare, "a bigint, b bigint, shared bigint")
+    return near.filter("a != b").groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b")
+
+
+def _shards(encoded: DataFrame, links: DataFrame) -> DataFrame:
+    """The shard of every node: linked documents go to the same one, unless they would fill much of it."""
+    groups = connected_components(links)
+    sizes = encoded.groupBy("node").agg(F.sum("n_tokens").alias("n_tokens")).join(groups, "node", "left")
+    placed = sizes.select("node", "n_tokens", F.coalesce("component", "node").alias("component")).transform(_written)
+    shards = -(-(placed.agg(F.sum("n_tokens")).first()[0] or 1) // SHARD_TOKENS)
+    most = SHARD_TOKENS // 8
+    large = placed.groupBy("component").agg(F.ceil(F.sum("n_tokens") / most).alias("parts")).filter("parts > 1").transform(_written)
+    part = F.coalesce(F.pmod("node", "parts"), F.lit(0))
+    return placed.join(large, "component", "left").select("node", F.pmod(F.xxhash64("component", part), F.lit(shards)).alias("shard")).transform(_written)
+
+
 def pack_documents(documents: DataFrame, vocabulary: bytes, digests: bool = False, window: int = WINDOW) -> DataFrame:
     """Pack all documents, each closed by END_ID, into sequences of at most ``window`` tokens beside similar ones.
 
@@ -152,26 +294,28 @@ def pack_documents(documents: DataFrame, vocabulary: bytes, digests: bool = Fals
     sequence. Every token is in exactly one piece. Only the last few sequences of an index are shorter than ``window``;
     their lengths are powers of two. A NULL or empty text is its closing token. Repeated rows are packed one by one.
 
-    An index covers the documents that a task reads one after another, up to SHARD_TOKENS tokens, so nothing is shuffled.
+    Each document is linked to the most similar one of the whole corpus. Linked documents are brought into one shard of
+    about SHARD_TOKENS tokens, where a BM25 index with the document frequencies of the corpus fills the windows.
 
     :param vocabulary: content of a tokenizer's JSON file, whose size doesn't depend on the data.
     """
+    size = max(Tokenizer.from_str(vocabulary.decode()).get_vocab_size(), END_ID + 1)
+    dtype = np.uint16 if size <= 1 << 16 else np.uint32
+    encoded = _encoded(documents, vocabulary, dtype, window)
+    rarity = _corpus_rarity(encoded, dtype, size)
+    shards = _shards(encoded, _links(encoded, rarity, dtype))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(vocabulary)
-        sequence = TaskContext.get().partitionId() << 36
         names = ["doc_id", "start", "length", "ids_crc32" if digests else "ids", "doc_tokens", "sequence_id", "offset"]
 
-        def packed(doc_ids: list, texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            nonlocal sequence
+        def packed(shard: int, doc_ids: list, texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             rows = []
-            for pieces in pack(texts, window):
+            for sequence, pieces in enumerate(pack(texts, window, rarity), shard << 36):
                 offset = 0
                 for text, start, length in pieces:
                     ids = texts[text][start : start + length]
-                    rows.append((doc_ids[text], start, length, zlib.crc32(ids) if digests else ids.astype(np.int32), len(texts[text]), sequence, offset))
+                    rows.append((doc_ids[text], start, length, zlib.crc32(ids.astype("<u4")) if digests else ids.astype(np.int32), len(texts[text]), sequence, offset))
                     offset += length
-                sequence += 1
                 if len(rows) >= 4096:
                     yield batch_of(rows)
                     rows = []
@@ -182,24 +326,22 @@ def pack_documents(documents: DataFrame, vocabulary: bytes, digests: bool = Fals
             types = [pa.int64()] * 3 + [pa.int64() if digests else pa.list_(pa.int32())] + [pa.int64()] * 3
             return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-        with np.errstate(over="ignore"):
-            doc_ids, texts, size = [], [], 0
-            for block in text_blocks(batches):
-                starts, ends, opens, first = cut_texts(_token_cuts(block.data), block.offsets)
-                ids, places = table.columns[0].take(table.rows_of(block.data, starts, ends, np.zeros(len(opens), bool)))
-                at = places[first]
-                doc_ids += block.rows.column("doc_id").to_pylist()
-                texts += [np.append(ids[a:b], np.uint32(END_ID)) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
-                size += len(ids) + len(block)
-                if size >= SHARD_TOKENS:
-                    yield from packed(doc_ids, texts)
-                    doc_ids, texts, size = [], [], 0
-            if texts:
-                yield from packed(doc_ids, texts)
+        shard, doc_ids, texts = -1, [], []
+        for batch in batches:
+            for own, doc_id, n, ids in zip(*(batch.column(name).to_pylist() for name in ("shard", "doc_id", "n_tokens", "ids")), strict=True):
+                if own != shard and texts:
+                    yield from packed(shard, doc_ids, texts)
+                    doc_ids, texts = [], []
+                shard = own
+                doc_ids.append(doc_id)
+                texts.append(_unsqueezed(ids, n, dtype))
+        if texts:
+            yield from packed(shard, doc_ids, texts)
 
     ids = "ids_crc32 bigint" if digests else "ids array<int>"
     schema = f"doc_id bigint, start bigint, length bigint, {ids}, doc_tokens bigint, sequence_id bigint, offset bigint"
-    return documents.select("doc_id", "text").mapInArrow(task, schema)
+    dealt = encoded.select("doc_id", "node", "n_tokens", "ids").join(shards, "node").repartition("shard").sortWithinPartitions("shard", "doc_id", "node")
+    return dealt.select("shard", "doc_id", "n_tokens", "ids").mapInArrow(task, schema)
 
 
 def packed_digests_query(spark: SparkSession, data_dir: str) -> DataFrame:

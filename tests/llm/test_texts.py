@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm import licences, packing, pieces, repetition, syncmers
+from tests.llm.conftest import invented
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -77,6 +78,21 @@ def test_windows_are_filled_with_similar_texts():
     assert all(len({text % 5 for text, _, _ in pieces_}) == 1 for pieces_ in full[:5])
 
 
+def test_similar_texts_meet_wherever_they_are_stored(spark, monkeypatch):
+    """Made-up pairs with rare words of their own, whose halves lie in different partitions, share windows."""
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 4000)
+    rows = [(i + 100 * half, f"{invented(i, 60)} {invented(500 + i + 100 * half, 20)}") for half in (0, 1) for i in range(40)]
+    vocabulary = packing.read_vocabulary("byte_bpe_50k.json")
+    found = []
+    for parts in (2, 5):
+        documents = spark.createDataFrame(spark.sparkContext.parallelize(rows, parts), "doc_id bigint, text string")
+        found.append({(r.doc_id, r.start): (r.sequence_id, r.offset) for r in packing.pack_documents(documents, vocabulary, window=1024).collect()})
+    assert found[0] == found[1]
+    shard = {doc_id: sequence >> 36 for (doc_id, _), (sequence, _) in found[0].items()}
+    assert len({*shard.values()}) > 2
+    assert sum(shard[i] == shard[i + 100] for i in range(40)) >= 36
+
+
 def test_licence_places(documents, rows):
     lower = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
     got = {r.doc_id: r for r in licences.scan_licences(documents).collect()}

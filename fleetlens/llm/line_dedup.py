@@ -1,4 +1,4 @@
-"""Removal of repeated lines across documents, also where one word was changed, added or dropped."""
+"""Removal of repeated lines across documents, in longer ones also where one word was changed, added or dropped."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from fleetlens.sources.store import shared_dir
 from fleetlens.sources.tables import read_table
 
-#: Lines of fewer words say too little to tell a copy from chance, and stay.
+#: In lines of fewer words one edit changes too much, so only their exact copies count.
 MIN_WORDS = 8
+#: Characters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])(?! |$)"
 
 
 def _written(rows: DataFrame) -> DataFrame:
@@ -22,6 +24,13 @@ def _written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def _spaced(line: Column) -> Column:
+    """A line with a single space between its words: for tabs, and after characters of scripts that have none."""
+    spaced = F.translate(line, "\t", " ")
+    # those characters take three bytes or more
+    return F.when(F.octet_length(line) >= F.length(line) + 2, F.regexp_replace(spaced, UNSPACED, "$1 ")).otherwise(spaced)
+
+
 def _first_words(n: Column) -> Column:
     """The first n words of a line, or with a negative n the last ones."""
     return F.call_function("substring_index", F.col("line"), F.lit(" "), n)
@@ -67,19 +76,22 @@ def _one_edit(one: Column, other: Column, at: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Lines long enough to compare, with their place (doc_id, line_no)."""
-    lines = documents.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("n_words", F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1).filter(f"n_words >= {MIN_WORDS}")
+    """Lines that aren't blank, as they are (``own``) and with spaced words, and their place (doc_id, line_no)."""
+    lines = documents.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "own"))
+    lines = lines.filter(F.col("own").rlike(r"[^\s\p{Z}]")).withColumn("line", _spaced(F.col("own")))
+    return lines.withColumn("n_words", F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1)
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """All lines that repeat an earlier one, equal or one word edit away: doc_id, line_no (from 0) and line_hash.
 
     Earlier means a lesser doc_id, then a lesser line number. An edit replaces, adds or drops one word; words are what
-    stands between single spaces. Lines of fewer than MIN_WORDS words are never reported.
+    stands between single spaces or tabs, and single characters in scripts without spaces. Lines of fewer than MIN_WORDS
+    words are reported only as exact copies, blank lines never.
     """
     place = F.struct("doc_id", "line_no").alias("place")
-    lines = _lines(documents).select(place, F.xxhash64("line").alias("line_hash"), F.crc32(F.col("line").cast("binary")).alias("check"), _halves().alias("halves"))
+    halves = F.when(F.col("n_words") >= MIN_WORDS, _halves())
+    lines = _lines(documents).select(place, F.xxhash64("own").alias("line_hash"), F.crc32(F.col("own").cast("binary")).alias("check"), halves.alias("halves"))
     # equal lines are folded into their first; the halves are the same for all of them
     distinct = lines.groupBy("line_hash", "check").agg(F.min(F.struct("place", "halves")).alias("first"), F.count(F.lit(1)).alias("n")).transform(_written)
     repeated = distinct.filter("n > 1").select("line_hash", "check", F.col("first.place").alias("earliest"))
@@ -94,8 +106,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         documents.select("doc_id", "text")
         .join(asked, "doc_id")
         .select("doc_id", F.split("text", "\n").alias("lines"), F.inline("asked"))
-        .select(place, F.get("lines", F.col("line_no")).alias("line"), "head", "tail")
-        .filter("line IS NOT NULL")
+        .select(place, F.get("lines", F.col("line_no")).alias("own"), "head", "tail")
+        .filter("own IS NOT NULL")
+        .select("place", _spaced(F.col("own")).alias("line"), F.xxhash64("own").alias("line_hash"), "head", "tail")
         .withColumn("n_words", F.size(F.split("line", " ")))
         .transform(_written)
     )
@@ -103,10 +116,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     firsts = variants.groupBy("key").agg(F.min("place").alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     near = variants.join(firsts, "key").filter("place > earliest").select("place", "earliest", "at").distinct()
     edited = (
-        near.join(chosen.select("place", "line"), "place")
+        near.join(chosen.select("place", "line", "line_hash"), "place")
         .join(chosen.select(F.col("place").alias("earliest"), F.col("line").alias("earlier")), "earliest")
         .filter(_one_edit(F.split("line", " "), F.split("earlier", " "), F.col("at")))
-        .select("place", F.xxhash64("line").alias("line_hash"))
+        .select("place", "line_hash")
     )
     return copies.union(edited).distinct().select("place.*", "line_hash")
 
@@ -124,7 +137,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """Take every line that repeats an earlier one, equal or one word edit away, out of the texts.
 
     Returns the rows and columns of ``documents``, with the remaining lines as ``text``. The first of the lines that
-    repeat each other stays, and so do short lines, NULL and empty texts, and rows without a doc_id. Rows that repeat
+    repeat each other stays, and so do blank lines, NULL and empty texts, and rows without a doc_id. Rows that repeat
     an earlier row's id and text lose the same lines as that row.
     """
     kept = _without_repeats(documents).withColumn("row", F.col("row").withField("text", F.array_join("left", "\n")))

@@ -45,11 +45,15 @@ def test_repeated_passages(documents, rows):
 
 def test_repeated_lines(documents, rows):
     seen: set = set()
+    lines: set = set()
     want = {}
     for doc_id, text, *_ in rows:
         left = []
         for line in (text or "").split("\n"):
-            words = tuple(line.split(" "))
+            if line.strip() and line in lines:
+                continue
+            lines.add(line)
+            words = tuple(line.replace("\t", " ").split(" "))
             if line_dedup.MIN_WORDS <= len(words) < 1000:  # the one longer line has no like
                 around = {(i, words[:i], words[i + k :]) for k in (0, 1) for i in range(len(words) + 1 - k)}
                 if around & seen:
@@ -62,6 +66,16 @@ def test_repeated_lines(documents, rows):
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
+def test_repeated_short_and_unspaced_lines(spark):
+    """Made-up texts: exact copies of any length go, and long lines without spaces also with one edit."""
+    chinese, table = "今天天气很好我们去公园散步", "\t".join("abcdefghij")
+    first = f"Licensed under the Licence\n\n}}\n{chinese}\n{table}\n短句"
+    second = f"Licensed under a Licence\n\n}}\n{chinese.replace('公', '花')}\n{table.replace('e', 'new')}\n短文\n短句"
+    rows = [(1, first), (2, first), (3, second)]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: first, 2: "", 3: "Licensed under a Licence\n\n短文"}
+
+
 def test_near_duplicates_through_a_hub(spark):
     """Copies that are alike only to the text they were made from are one group; an unlike text stays alone."""
     base = invented(5, 400).split()

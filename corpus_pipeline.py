@@ -22,6 +22,10 @@ from fleetlens.sources.store import shared_dir
 from fleetlens.sources.tables import read_table
 
 
+#: Documents that share so many hundredths of their shingles are too alike to train on both.
+NEAR_PERCENT = 80
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Documents with n_chars, if they have it, brought in line with their changed texts."""
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
@@ -40,7 +44,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    dropped = near_duplicates(docs).filter("NOT kept").select("doc_id")
+    dropped = near_duplicates(docs, NEAR_PERCENT).filter("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -16,7 +16,7 @@ from fleetlens.sources.store import pinned
 from fleetlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Two documents are linked if their shingle sets share at least so many hundredths of their union.
+#: Unless told otherwise, two documents are linked if their shingle sets share at least so many hundredths of their union.
 LEAST_PERCENT = 85
 #: The hash range is cut into BINS bins; BANDS bands of ROWS bins each make the bucket keys.
 BIN_BITS, BANDS, ROWS = 7, 25, 5
@@ -58,7 +58,7 @@ def bucket_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _shared_percent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _alike(batches: Iterator[pa.RecordBatch], least_percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ends = []
         for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
@@ -66,11 +66,11 @@ def _shared_percent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             both = np.concatenate((a, b))
             both.sort()
             shared = int((both[1:] == both[:-1]).sum())
-            ends.append(100 * shared >= LEAST_PERCENT * (len(both) - shared))
+            ends.append(100 * shared >= least_percent * (len(both) - shared))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(ends, pa.bool_()))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar sets of five-word shingles.
 
     Returns per row: doc_id, n_shingles, component_id (the least doc_id reachable, its own without links) and kept
@@ -80,6 +80,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Documents with equal sets are first folded into one. Each bucket then links its members only to its most connected
     one, which shares the most buckets with others, so that pairs grow with the members, not with their square.
+
+    :param least_percent: hundredths of their union that two linked sets share at least.
     """
     hashes = SpanHash(seed=8)
 
@@ -107,7 +109,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     reach = members.groupBy("doc_id").agg(F.sum("members").alias("reach"))
     ranked = members.join(reach, "doc_id").select("bucket", "doc_id", "n_shingles", F.struct("reach", (-F.col("doc_id")).alias("id"), F.col("n_shingles").alias("size")).alias("rank"))
     centres = ranked.groupBy("bucket").agg(F.max("rank").alias("centre")).transform(pinned)
-    sizes = F.least("n_shingles", "centre.size") * 100 >= F.greatest("n_shingles", "centre.size") * LEAST_PERCENT
+    sizes = F.least("n_shingles", "centre.size") * 100 >= F.greatest("n_shingles", "centre.size") * least_percent
     pairs = (
         members.join(centres, "bucket")
         .filter(sizes)  # sets of such different sizes can't be similar enough
@@ -119,7 +121,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = map_blocks(texts.join(asked, "doc_id", "left_semi"), sets_of, "doc_id bigint, shingles binary").dropDuplicates(["doc_id"])
     one, other = (sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(name)) for end, name in (("a", "one"), ("b", "other")))
-    links = pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_shared_percent, "a bigint, b bigint")
+    links = pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(lambda batches: _alike(batches, least_percent), "a bigint, b bigint")
 
     reached = connected_components(links).withColumnRenamed("node", "first")
     found = groups.join(reached, "first", "left").select("set_key", F.coalesce("component", "first").alias("component"))

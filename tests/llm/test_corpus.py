@@ -99,6 +99,15 @@ def test_near_duplicates_through_a_hub(spark):
     assert [r.doc_id for r in rows if r.kept] == sorted({*group.values()}, key=[r.doc_id for r in rows].index)
 
 
+def test_corpus_keeps_one_of_texts_four_fifths_alike(spark):
+    """Of two made-up texts that share 82 % of their shingles, the corpus keeps one; the default links them not."""
+    words = [f"word{i}" for i in range(504)]
+    other = [f"new{i}" if i % 50 == 25 else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id bigint, text string")
+    assert near_duplicates.near_duplicates(docs).filter("kept").count() == 2
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_components(spark):
     pick = random.Random(1)
     links = [(i, i + 1) for i in range(100, 140)] + [(pick.randint(200, 400), pick.randint(200, 400)) for _ in range(150)] + [(5, 5), (None, 1)]

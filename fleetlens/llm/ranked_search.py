@@ -48,13 +48,15 @@ def term_shares(counts: np.ndarray, lengths: np.ndarray, texts: int, terms: int)
 class BallTree:
     """Rows of whole numbers, halved between two distant ones again and again until about LEAF are left in each part.
 
-    Each part has a centre, the radius of the ball around it that holds all rows, and its reach along each column.
+    Each part has a centre, the radius of the ball around it that holds all rows, and its reach along each column. Columns
+    are stretched by the square roots of their weights: bounds are sharpest where rows and weights have a like share in that.
     """
 
-    def __init__(self, rows: np.ndarray) -> None:
+    def __init__(self, rows: np.ndarray, weights: np.ndarray) -> None:
+        self.stretch = np.sqrt(weights)
         n, columns = rows.shape
         row, column = np.nonzero(rows)
-        value = rows[row, column].astype(np.float64)
+        value = rows[row, column] * self.stretch[column]
         squares = np.bincount(row, value * value, minlength=n)
         along = lambda directions, part: np.bincount(row, value * directions[part[row], column], minlength=n)
         self.order = np.arange(n)
@@ -71,24 +73,28 @@ class BallTree:
                 break
             parts = list(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True))
             one = np.array([self.order[low + away[self.order[low:high]].argmax()] for low, high in parts])
-            away = squares - 2 * along(rows[one], part)
+            away = squares - 2 * along(rows[one] * self.stretch, part)
             other = np.array([self.order[low + away[self.order[low:high]].argmax()] for low, high in parts])
-            self.order = np.lexsort((along(rows[one].astype(np.float64) - rows[other], part), part))
+            self.order = np.lexsort((along((rows[one] - rows[other]) * self.stretch, part), part))
             edges = np.unique(np.concatenate((edges, (edges[:-1] + edges[1:] + 1) // 2)))
         self.edges, self.rows = edges, rows[self.order]
-        most = np.maximum.reduceat(self.rows, edges[:-1]).astype(np.float64)
+        most = np.maximum.reduceat(self.rows, edges[:-1]) * self.stretch
         self.reaches = []
         for centres, _ in reversed(self.levels):
             self.reaches.insert(0, np.maximum(most - centres, centres) ** 2)
             most = np.maximum(most[::2], most[1::2]) if len(most) > 1 else most
 
-    def bounds(self, weights: np.ndarray) -> list[np.ndarray]:
-        """For each level: the most that a row of each part can score for each column of ``weights``, never too little.
+    def bounds(self, items: list[np.ndarray]) -> list[np.ndarray]:
+        """For each level: the most that a row of each part can score for each item, never too little.
 
-        A row's score is at most that of the centre plus the length of the weights times the radius. Only columns with a
-        weight count, so the radius is no longer than the reach along those.
+        A row's score is at most that of the centre plus the length of the item's weights times the radius. Only the item's
+        own columns count, so the radius is no longer than the reach along those.
         """
-        length, has = np.sqrt((weights * weights).sum(axis=0)), (weights > 0).astype(np.float64)
+        has = np.zeros((len(self.stretch), len(items)))
+        for i, columns in enumerate(items):
+            has[columns, i] = 1
+        weights = has * self.stretch[:, None]
+        length = np.sqrt((weights * weights).sum(axis=0))
         out = []
         for (centres, radii), reaches in zip(self.levels, self.reaches, strict=True):
             radius = np.minimum(radii[:, None], np.sqrt(reaches @ has))
@@ -119,12 +125,9 @@ def search(rows: np.ndarray, doc_ids: np.ndarray, items: list[np.ndarray], weigh
     :param rows: share of each term (column) in each document.
     :param items: columns of each item's terms.
     """
-    tree = BallTree(rows)
+    tree = BallTree(rows, weights)
     doc_ids = doc_ids[tree.order]
-    wanted = np.zeros((rows.shape[1], len(items)))
-    for i, columns in enumerate(items):
-        wanted[columns, i] = weights[columns]
-    bounds = [np.ascontiguousarray(level.T).tolist() for level in tree.bounds(wanted)]
+    bounds = [np.ascontiguousarray(level.T).tolist() for level in tree.bounds(items)]
     edges, last, scored = tree.edges.tolist(), len(bounds) - 1, 0
     for i, (columns, ranking) in enumerate(zip(items, rankings, strict=True)):
         own = weights[columns]

@@ -145,7 +145,7 @@ def _matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The vectors of a batch as rows of doubles."""
     column = batch.column("embedding")
     flat = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).flatten()
-    return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(batch), -1)
+    return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(batch), len(flat) // max(1, len(batch)))
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import posixpath
 import uuid
 
@@ -26,7 +27,7 @@ def _written(rows: DataFrame) -> DataFrame:
 
 def _spaced(line: Column) -> Column:
     """A line with a single space between its words: for tabs, and after characters of scripts that have none."""
-    spaced = F.translate(line, "\t", " ")
+    spaced = F.replace(line, F.lit("\t"), F.lit(" "))
     # those characters take three bytes or more
     return F.when(F.octet_length(line) >= F.length(line) + 2, F.regexp_replace(spaced, UNSPACED, "$1 ")).otherwise(spaced)
 
@@ -82,15 +83,35 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.withColumn("n_words", F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1)
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
+def _standing(linked: DataFrame) -> DataFrame:
+    """For each line that goes, an earlier one that stays and shares a key with it: place, earliest and at.
+
+    Takes the keys of lines (place, key, at) and goes through the lines in rounds. The first of all open lines with a key is
+    free under that key; a line that is free under all of its keys stays, and the others with these keys go. Lines that only
+    resembled such a line are free in the next round, so a line never goes for one that went itself.
+    """
+    gone = []
+    while True:
+        firsts = linked.groupBy("key").agg(F.min("place").alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+        judged = linked.join(firsts, "key")
+        stays = judged.groupBy("place").agg(F.bool_and(F.col("place") == F.col("earliest")).alias("stays")).filter("stays").select(F.col("place").alias("earliest"))
+        found = judged.filter("place > earliest").join(stays, "earliest", "left_semi").groupBy("place").agg(F.min(F.struct("earliest", "at")).alias("by")).select("place", "by.*").transform(_written)
+        if found.isEmpty():
+            return functools.reduce(DataFrame.union, gone, found)
+        gone.append(found)
+        settled = found.select("place").union(found.select("earliest"))
+        linked = judged.select(linked.columns).join(settled, "place", "left_anti").transform(_written)
+
+
+def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All lines that repeat an earlier one, equal or one word edit away: doc_id, line_no (from 0) and line_hash.
 
-    Earlier means a lesser doc_id, then a lesser line number. An edit replaces, adds or drops one word; words are what
-    stands between single spaces or tabs, and single characters in scripts without spaces. Lines of fewer than MIN_WORDS
-    words are reported only as exact copies, blank lines never.
+    Earlier means a lesser doc_id, then a lesser line number, and the earlier line itself stays. An edit replaces, adds or
+    drops one word; words are what stands between single spaces or tabs, and single characters in scripts without spaces.
+    Lines of fewer than ``min_words`` words are reported only as exact copies, blank lines never.
     """
     place = F.struct("doc_id", "line_no").alias("place")
-    halves = F.when(F.col("n_words") >= MIN_WORDS, _halves())
+    halves = F.when(F.col("n_words") >= min_words, _halves())
     lines = _lines(documents).select(place, F.xxhash64("own").alias("line_hash"), F.crc32(F.col("own").cast("binary")).alias("check"), halves.alias("halves"))
     # equal lines are folded into their first; the halves are the same for all of them
     distinct = lines.groupBy("line_hash", "check").agg(F.min(F.struct("place", "halves")).alias("first"), F.count(F.lit(1)).alias("n")).transform(_written)
@@ -113,8 +134,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .transform(_written)
     )
     variants = chosen.select("place", F.explode(_variants()).alias("variant")).select("place", "variant.*")
-    firsts = variants.groupBy("key").agg(F.min("place").alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    near = variants.join(firsts, "key").filter("place > earliest").select("place", "earliest", "at").distinct()
+    frequent = variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
+    near = _standing(variants.join(frequent, "key").select("place", "key", "at").transform(_written))
     edited = (
         near.join(chosen.select("place", "line", "line_hash"), "place")
         .join(chosen.select(F.col("place").alias("earliest"), F.col("line").alias("earlier")), "earliest")
@@ -124,23 +145,23 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     return copies.union(edited).distinct().select("place.*", "line_hash")
 
 
-def _without_repeats(documents: DataFrame) -> DataFrame:
+def _without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Each input row as ``row``, with all its lines and those that stay."""
-    found = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "line_hash")).alias("repeats"))
+    found = repeated_lines(documents, min_words).groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "line_hash")).alias("repeats"))
     joined = documents.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left").withColumn("lines", F.split("row.text", "\n"))
     # the hash keeps a row apart from another one with the same id
     stays = lambda line, i: ~F.array_contains("repeats", F.struct(i.alias("line_no"), F.xxhash64(line).alias("line_hash")))
     return joined.select("row", "lines", F.when(F.col("repeats").isNull(), F.col("lines")).otherwise(F.filter("lines", stays)).alias("left"))
 
 
-def remove_repeated_lines(documents: DataFrame) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Take every line that repeats an earlier one, equal or one word edit away, out of the texts.
 
     Returns the rows and columns of ``documents``, with the remaining lines as ``text``. The first of the lines that
     repeat each other stays, and so do blank lines, NULL and empty texts, and rows without a doc_id. Rows that repeat
-    an earlier row's id and text lose the same lines as that row.
+    an earlier row's id and text lose the same lines as that row. See :func:`repeated_lines` for ``min_words``.
     """
-    kept = _without_repeats(documents).withColumn("row", F.col("row").withField("text", F.array_join("left", "\n")))
+    kept = _without_repeats(documents, min_words).withColumn("row", F.col("row").withField("text", F.array_join("left", "\n")))
     return kept.select(*(F.col("row").getField(name).alias(name) for name in documents.columns))
 
 

@@ -76,6 +76,43 @@ def test_repeated_short_and_unspaced_lines(spark):
     assert {r.doc_id: r.text for r in got} == {1: first, 2: "", 3: "Licensed under a Licence\n\n短文"}
 
 
+def plain_lines(texts: dict, min_words: int) -> dict:
+    """Texts without lines that equal an earlier one, or are one word edit away from an earlier one that stays."""
+    lines, seen, out = set(), set(), {}
+    for doc_id, text in texts.items():
+        left = []
+        for line in text.split("\n"):
+            words = tuple(line.split(" "))
+            around = {(i, words[:i], words[i + k :]) for k in (0, 1) for i in range(len(words) + 1 - k)} if len(words) >= min_words else set()
+            if line not in lines and not around & seen:
+                seen |= around
+                left.append(line)
+            lines.add(line)
+        out[doc_id] = "\n".join(left)
+    return out
+
+
+@pytest.mark.parametrize("min_words", [3, 8])
+def test_lines_that_resemble_removed_ones_stay(spark, min_words):
+    """Made-up lines in chains of edits: the last one shares no word with the first, so it can't go for that one."""
+    pick = random.Random(min_words)
+    texts = {}
+    for chain in range(30):
+        words = [f"w{chain}x{i}" for i in range(pick.randint(3, 11))]
+        lines = []
+        for step in range(14):
+            lines.append(" ".join(words))
+            words[step % len(words)] = f"n{chain}x{step}"
+            if step % 5 == 4:
+                words.insert(pick.randrange(len(words)), f"m{chain}x{step}")
+        pick.shuffle(lines) if chain % 2 else None
+        for i, line in enumerate(lines):
+            texts.setdefault(i % 4, []).append(line)
+    texts = {doc_id: "\n".join(lines) for doc_id, lines in sorted(texts.items())}
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), min_words)
+    assert {r.doc_id: r.text for r in got.collect()} == plain_lines(texts, min_words)
+
+
 def test_near_duplicates_through_a_hub(spark):
     """Copies that are alike only to the text they were made from are one group; an unlike text stays alone."""
     base = invented(5, 400).split()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -70,6 +71,63 @@ def _alike(batches: Iterator[pa.RecordBatch], least_percent: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(ends, pa.bool_()))
 
 
+def _starred(members: DataFrame, centres: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs of each bucket's members with its centre, whose fields are doc_id and n_shingles."""
+    sizes = F.least("n_shingles", "centre.n_shingles") * 100 >= F.greatest("n_shingles", "centre.n_shingles") * least_percent
+    pairs = members.join(centres, "bucket").filter(sizes)  # sets of such different sizes can't be similar enough
+    return pairs.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).filter("a != b").distinct().transform(pinned)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough."""
+    one, other = (sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(name)) for end, name in (("a", "one"), ("b", "other")))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(lambda batches: _alike(batches, least_percent), "a bigint, b bigint")
+
+
+def _fresh_keys(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Bucket keys of whole shingle sets under another hash: one for each band, and one for each two neighbouring bands."""
+    with np.errstate(over="ignore"):
+        for batch in batches:
+            out = []
+            for shingles in batch.column("shingles"):
+                keys = bucket_keys(np.sort(mix(np.frombuffer(shingles.as_buffer(), np.uint64) ^ mix(np.full(1, seed, np.uint64)))))
+                out.append(np.concatenate((keys, mix(keys.view(np.uint64) + mix(np.roll(keys, 1).view(np.uint64))).view(np.int64))))
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("doc_id", "n_shingles", "group")), pa.array(out, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "group", "buckets"])
+
+
+def _joined_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """Which groups of documents belong together after all, as ``node`` and ``component``.
+
+    A centre may be unlike two members that are like each other. So wherever a bucket holds several groups, their documents
+    are searched again with other centres, under fresh keys of one band and longer ones of two. The keys of each round come
+    from another hash of the sets, so what one round misses the next one finds as if it were new. The search ends once two
+    rounds in a row link nothing more.
+    """
+    own = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
+    mixed = own.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least != most").select("bucket")
+    found = own.join(mixed, "bucket", "left_semi").groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"), F.min("group").alias("group"))
+    open_ = found.join(sets.select("doc_id", "shingles"), "doc_id").transform(pinned)
+    joined = open_.sparkSession.createDataFrame([], "node bigint, component bigint")
+    links, round_, empty = None, 0, 0
+    while empty < 2:
+        round_ += 1
+        fresh = open_.mapInArrow(functools.partial(_fresh_keys, seed=round_), "doc_id bigint, n_shingles bigint, group bigint, buckets array<bigint>")
+        now = fresh.join(joined, F.col("group") == F.col("node"), "left").withColumn("now", F.coalesce("component", "group"))
+        keys = now.select("doc_id", "n_shingles", "group", "now", F.explode("buckets").alias("bucket")).transform(pinned)
+        centre = F.max(F.struct(F.xxhash64("doc_id", "bucket").alias("by"), "doc_id", "n_shingles", "now")).alias("centre")
+        centres = keys.groupBy("bucket").agg(centre, F.min("now").alias("least"), F.max("now").alias("most")).filter("least != most").drop("least", "most").transform(pinned)
+        apart = keys.join(centres.select("bucket", F.col("centre.now").alias("there")), "bucket").filter("now != there")
+        new = _confirmed(_starred(apart, centres, least_percent), sets, least_percent)
+        group = lambda end: open_.select(F.col("doc_id").alias(end), F.col("group").alias(f"group_{end}"))
+        new = new.join(group("a"), "a").join(group("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct().transform(pinned)
+        if new.isEmpty():
+            empty += 1
+        else:
+            empty, links = 0, new if links is None else links.union(new)
+            joined = connected_components(links)
+    return joined
+
+
 def near_duplicates(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar sets of five-word shingles.
 
@@ -79,7 +137,8 @@ def near_duplicates(documents: DataFrame, least_percent: int = LEAST_PERCENT) ->
     are in one group if their texts are linked to anything.
 
     Documents with equal sets are first folded into one. Each bucket then links its members only to its most connected
-    one, which shares the most buckets with others, so that pairs grow with the members, not with their square.
+    one, which shares the most buckets with others, so that pairs grow with the members, not with their square. Where that
+    leaves several groups in a bucket, :func:`_joined_groups` looks for links between them.
 
     :param least_percent: hundredths of their union that two linked sets share at least.
     """
@@ -95,7 +154,9 @@ def near_duplicates(documents: DataFrame, least_percent: int = LEAST_PERCENT) ->
         }
 
     def sets_of(block: TextBlock) -> dict:
-        return {"doc_id": block.rows.column("doc_id"), "shingles": [x.tobytes() for x in shingle_sets(block, hashes)]}
+        sets = shingle_sets(block, hashes)
+        keys = [hashlib.blake2b(x, digest_size=12).digest() for x in sets]
+        return {"doc_id": block.rows.column("doc_id"), "set_key": keys, "shingles": [x.tobytes() for x in sets]}
 
     texts = documents.select("doc_id", "text")
     sketches = map_blocks(texts, sketch, "doc_id bigint, n_shingles bigint, set_key binary, buckets array<bigint>").transform(pinned)
@@ -107,23 +168,15 @@ def near_duplicates(documents: DataFrame, least_percent: int = LEAST_PERCENT) ->
     full = heads.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").transform(pinned)
     members = heads.join(full, "bucket").transform(pinned)
     reach = members.groupBy("doc_id").agg(F.sum("members").alias("reach"))
-    ranked = members.join(reach, "doc_id").select("bucket", "doc_id", "n_shingles", F.struct("reach", (-F.col("doc_id")).alias("id"), F.col("n_shingles").alias("size")).alias("rank"))
-    centres = ranked.groupBy("bucket").agg(F.max("rank").alias("centre")).transform(pinned)
-    sizes = F.least("n_shingles", "centre.size") * 100 >= F.greatest("n_shingles", "centre.size") * least_percent
-    pairs = (
-        members.join(centres, "bucket")
-        .filter(sizes)  # sets of such different sizes can't be similar enough
-        .select(F.col("doc_id").alias("a"), (-F.col("centre.id")).alias("b"))
-        .filter("a != b")
-        .distinct()
-        .transform(pinned)
-    )
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = map_blocks(texts.join(asked, "doc_id", "left_semi"), sets_of, "doc_id bigint, shingles binary").dropDuplicates(["doc_id"])
-    one, other = (sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(name)) for end, name in (("a", "one"), ("b", "other")))
-    links = pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(lambda batches: _alike(batches, least_percent), "a bigint, b bigint")
-
-    reached = connected_components(links).withColumnRenamed("node", "first")
+    ranked = members.select("bucket", "doc_id", "n_shingles").join(reach, "doc_id").select("bucket", F.struct("reach", (-F.col("doc_id")).alias("last"), "doc_id", "n_shingles").alias("centre"))
+    centres = ranked.groupBy("bucket").agg(F.max("centre").alias("centre")).transform(pinned)
+    asked = members.select("doc_id").distinct()
+    # an id with several texts has several sets, and is linked by any of them
+    sets = map_blocks(texts.join(asked, "doc_id", "left_semi"), sets_of, "doc_id bigint, set_key binary, shingles binary").dropDuplicates(["doc_id", "set_key"]).transform(pinned)
+    linked = connected_components(_confirmed(_starred(members, centres, least_percent), sets, least_percent))
+    joined = _joined_groups(members, linked, sets, least_percent)
+    alone = members.select(F.col("doc_id").alias("node")).distinct().join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("group"))
+    reached = alone.join(joined.withColumnRenamed("node", "group"), "group", "left").select(F.col("node").alias("first"), F.coalesce("component", "group").alias("component"))
     found = groups.join(reached, "first", "left").select("set_key", F.coalesce("component", "first").alias("component"))
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
     return (

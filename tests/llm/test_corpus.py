@@ -113,6 +113,28 @@ def test_lines_that_resemble_removed_ones_stay(spark, min_words):
     assert {r.doc_id: r.text for r in got.collect()} == plain_lines(texts, min_words)
 
 
+def shingles_of(text: str) -> set:
+    words = text.lower().split()
+    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+
+def test_chains_of_versions_lose_no_link(spark):
+    """Made-up texts that were edited 39 times: each version is like the next ones only, and no two are in different groups."""
+    pick, texts = random.Random(7), {}
+    for chain in range(80):
+        words = [f"w{pick.randrange(10**9)}" for _ in range(300)]
+        for version in range(40):
+            texts[version * 80 + chain] = " ".join(words)
+            for _ in range(pick.choice([3, 4])):
+                words[pick.randrange(300)] = f"w{pick.randrange(10**9)}"
+    sets = {k: shingles_of(text) for k, text in texts.items()}
+    pairs = [(a, b) for a in texts for b in range(a + 80, min(a + 400, 3200), 80) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    group = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()}
+    assert len(pairs) > 2000
+    assert [(a, b) for a, b in pairs if group[a] != group[b]] == []
+    assert all(group[k] % 80 == k % 80 for k in texts)
+
+
 def test_near_duplicates_through_a_hub(spark):
     """Copies that are alike only to the text they were made from are one group; an unlike text stays alone."""
     base = invented(5, 400).split()
@@ -123,7 +145,7 @@ def test_near_duplicates_through_a_hub(spark):
         for at in pick.sample(range(5, 395), 6):
             words[at] = f"new{i}x{at}"
         texts[i] = " ".join(words)
-    shingles = {k: {tuple(t.lower().split()[i : i + 5]) for i in range(len(t.split()) - 4)} for k, t in texts.items()}
+    shingles = {k: shingles_of(text) for k, text in texts.items()}
     group = {k: k for k in texts}
     for a in texts:
         for b in texts:

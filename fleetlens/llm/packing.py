@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import posixpath
 import uuid
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,13 +20,15 @@ from tokenizers import Tokenizer
 from fleetlens.llm.chunk_table import ChunkTable, cut_texts
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.pieces import read_vocabulary
-from fleetlens.llm.text_blocks import byte_class, text_blocks
+from fleetlens.llm.text_blocks import TextBlock, byte_class, text_blocks
 from fleetlens.sources.store import shared_dir
 from fleetlens.sources.tables import read_table
 
 WINDOW = 2048
 #: Closes every document.
 END_ID = 1
+#: Bytes of text that are encoded at once.
+BLOCK_BYTES = 1 << 21
 #: Tokens that one index covers on average; a task builds one index after another.
 SHARD_TOKENS = 1 << 22
 #: Documents with a common rare term that are compared at once; more are first sorted by their other rare terms.
@@ -37,16 +41,6 @@ _ALNUM = byte_class(bytes(c for c in range(128) if chr(c).isalnum()))
 _PUNCTUATION = byte_class(bytes(c for c in range(33, 127) if not chr(c).isalnum()))
 
 
-@functools.lru_cache(maxsize=2)
-def _table(vocabulary: bytes) -> ChunkTable:
-    """The worker's chunk table for a tokenizer."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-    tokenizer = Tokenizer.from_str(vocabulary.decode())
-    tokenizer.encode_special_tokens = True
-    encode = lambda chunks: ([row.ids for row in tokenizer.encode_batch([chunk.decode() for chunk, _ in chunks], add_special_tokens=False)],)
-    return ChunkTable(encode, (np.uint32,))
-
-
 def _token_cuts(data: np.ndarray) -> np.ndarray:
     """Places that no token reaches across: a space after a visible character, and ASCII punctuation after a letter or digit."""
     cuts = np.zeros(len(data), bool)
@@ -59,11 +53,63 @@ def _token_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+class TextEncoder:
+    """Token ids of texts, each distinct chunk between cuts encoded once per worker.
+
+    Special tokens that a text spells out are read as such only with ``special_tokens``.
+    """
+
+    def __init__(self, vocabulary: bytes, special_tokens: bool) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        self._whole, self._plain = (Tokenizer.from_str(vocabulary.decode()) for _ in range(2))
+        self._plain.encode_special_tokens = True
+        self._special = [token.content.encode() for token in self._plain.get_added_tokens_decoder().values()] if special_tokens else []
+        known = self._plain.get_vocab()
+        self._bytes = np.zeros(max(known.values()) + 1, np.int64)
+        self._bytes[list(known.values())] = [len(token) for token in known]  # a character stands for each byte
+        self._table = ChunkTable(self._encode, (np.uint32,))
+
+    def _encode(self, chunks: list[tuple[bytes, bool]]) -> tuple[list[np.ndarray]]:
+        """Ids of each chunk. Chunks that may follow each other are encoded as one string and taken apart by their bytes."""
+        data = b"".join(chunk for chunk, _ in chunks)
+        ends = np.cumsum([len(chunk) for chunk, _ in chunks])
+        starts = np.append(0, ends[:-1])
+        heads = np.append(starts[~_token_cuts(np.frombuffer(data, np.uint8))[starts]], len(data)).tolist()
+        strings = [data[a:b].decode() for a, b in zip(heads[:-1], heads[1:], strict=True)]
+        ids = np.concatenate([np.array(row.ids, np.uint32) for row in self._plain.encode_batch_fast(strings, add_special_tokens=False)])
+        to = np.searchsorted(np.cumsum(self._bytes[ids]), ends) + 1
+        return ([ids[a:b] for a, b in zip([0, *to[:-1].tolist()], to.tolist(), strict=True)],)
+
+    def texts(self, block: TextBlock) -> list[np.ndarray]:
+        """The ids of each text of a block."""
+        starts, ends, opens, first = cut_texts(_token_cuts(block.data), block.offsets)
+        ids, places = self._table.columns[0].take(self._table.rows_of(block.data, starts, ends, np.zeros(len(opens), bool)))
+        at = places[first].tolist()
+        out = [ids[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+        data = block.data.tobytes() if self._special else b""
+        if any(token in data for token in self._special):
+            for i, (a, b) in enumerate(zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist(), strict=True)):
+                if any(token in data[a:b] for token in self._special):
+                    out[i] = np.array(self._whole.encode(data[a:b].decode(), add_special_tokens=False).ids, np.uint32)
+        return out
+
+
+@functools.lru_cache(maxsize=2)
+def _encoder(vocabulary: bytes, special_tokens: bool) -> TextEncoder:
+    """The worker's encoder for a tokenizer."""
+    return TextEncoder(vocabulary, special_tokens)
+
+
 def rarity_of(df: np.ndarray, texts: int) -> np.ndarray:
     """Inverse document frequency of terms that stand in ``df`` of so many texts; 0 for those of a single text."""
     return np.where(df < 2, 0, np.log(1 + (texts - df + 0.5) / (df + 0.5)))
 
 
+def _sum_of(ids: np.ndarray) -> int:
+    """CRC-32 of token ids as little-endian unsigned 32-bit numbers."""
+    return zlib.crc32(ids.astype("<u4"))
+
+
 def _squeezed(ids: np.ndarray) -> bytes:
     """Token ids as compressed bytes, the lowest byte of every id first; Spark's shuffles hardly shrink plain ids."""
     return pa.compress(np.ascontiguousarray(ids.view(np.uint8).reshape(len(ids), -1).T), codec="zstd", asbytes=True)
@@ -176,26 +222,29 @@ def _written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _encoded(documents: DataFrame, vocabulary: bytes, dtype: type, window: int) -> DataFrame:
-    """Compressed token ids of every document, and the distinct ones behind its last whole window as plain bytes.
+def _encoded(documents: DataFrame, vocabulary: bytes, dtype: type, window: int, digests: bool, special_tokens: bool) -> DataFrame:
+    """Token ids of every document: its whole windows, the rest behind them, and the distinct ids of the rest.
 
-    ``node`` is a hash of the id and the text, so it doesn't depend on how the rows are stored.
+    With ``digests`` only a check sum is kept of each whole window, else its ids. Ids are compressed but for the distinct
+    ones. ``node`` is a hash of the id and the text, so it doesn't depend on how the rows are stored.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(vocabulary)
+        encoder = _encoder(vocabulary, special_tokens)
         with np.errstate(over="ignore"):
-            for block in text_blocks(batches):
-                starts, ends, opens, first = cut_texts(_token_cuts(block.data), block.offsets)
-                ids, places = table.columns[0].take(table.rows_of(block.data, starts, ends, np.zeros(len(opens), bool)))
-                at = places[first]
-                texts = [np.append(ids[a:b], END_ID).astype(dtype) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
-                terms = [np.unique(text[len(text) // window * window :]).tobytes() for text in texts]
-                columns = [pa.array([len(text) for text in texts], pa.int64()), pa.array([_squeezed(text) for text in texts], pa.binary()), pa.array(terms, pa.binary())]
-                yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), block.rows.column("node"), *columns], ["doc_id", "node", "n_tokens", "ids", "terms"])
+            for block in text_blocks(batches, limit=BLOCK_BYTES):
+                texts = [np.append(ids, END_ID).astype(dtype) for ids in encoder.texts(block)]
+                cuts = [len(text) // window * window for text in texts]
+                whole = [[_sum_of(text[low : low + window]) if digests else _squeezed(text[low : low + window]) for low in range(0, cut, window)] for text, cut in zip(texts, cuts, strict=True)]
+                rest = [text[cut:] for text, cut in zip(texts, cuts, strict=True)]
+                columns = [
+                    pa.array([len(text) for text in texts], pa.int64()), pa.array(whole, pa.list_(pa.int64() if digests else pa.binary())),
+                    pa.array([_squeezed(text) for text in rest], pa.binary()), pa.array([np.unique(text).tobytes() for text in rest], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), block.rows.column("node"), *columns], ["doc_id", "node", "n_tokens", "whole", "ids", "terms"])
 
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("node"))
-    return rows.mapInArrow(task, "doc_id bigint, node bigint, n_tokens bigint, ids binary, terms binary").transform(_written)
+    return rows.mapInArrow(task, f"doc_id bigint, node bigint, n_tokens bigint, whole array<{'bigint' if digests else 'binary'}>, ids binary, terms binary").transform(_written)
 
 
 def _corpus_rarity(encoded: DataFrame, dtype: type, size: int) -> np.ndarray:
@@ -274,10 +323,10 @@ def _links(encoded: DataFrame, rarity: np.ndarray, dtype: type) -> DataFrame:
     return near.filter("a != b").groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b")
 
 
-def _shards(encoded: DataFrame, links: DataFrame) -> DataFrame:
+def _shards(encoded: DataFrame, links: DataFrame, window: int) -> DataFrame:
     """The shard of every node: linked documents go to the same one, unless they would fill much of it."""
     groups = connected_components(links)
-    sizes = encoded.groupBy("node").agg(F.sum("n_tokens").alias("n_tokens")).join(groups, "node", "left")
+    sizes = encoded.filter(F.col("n_tokens") % window > 0).groupBy("node").agg(F.sum(F.col("n_tokens") % window).alias("n_tokens")).join(groups, "node", "left")
     placed = sizes.select("node", "n_tokens", F.coalesce("component", "node").alias("component")).transform(_written)
     shards = -(-(placed.agg(F.sum("n_tokens")).first()[0] or 1) // SHARD_TOKENS)
     most = SHARD_TOKENS // 8
@@ -286,7 +335,7 @@ def _shards(encoded: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(large, "component", "left").select("node", F.pmod(F.xxhash64("component", part), F.lit(shards)).alias("shard")).transform(_written)
 
 
-def pack_documents(documents: DataFrame, vocabulary: bytes, digests: bool = False, window: int = WINDOW) -> DataFrame:
+def pack_documents(documents: DataFrame, vocabulary: bytes, digests: bool = False, window: int = WINDOW, special_tokens: bool = False) -> DataFrame:
     """Pack all documents, each closed by END_ID, into sequences of at most ``window`` tokens beside similar ones.
 
     One row per piece: doc_id, start (its document's tokens before it), length, ids (array of int; with ``digests``
@@ -294,56 +343,67 @@ def pack_documents(documents: DataFrame, vocabulary: bytes, digests: bool = Fals
     sequence. Every token is in exactly one piece. Only the last few sequences of an index are shorter than ``window``;
     their lengths are powers of two. A NULL or empty text is its closing token. Repeated rows are packed one by one.
 
-    Each document is linked to the most similar one of the whole corpus. Linked documents are brought into one shard of
-    about SHARD_TOKENS tokens, where a BM25 index with the document frequencies of the corpus fills the windows.
+    Whole windows of a long document are sequences of their own. What is left of each document is linked to the most similar
+    one of the whole corpus. Linked documents are brought into one shard of about SHARD_TOKENS tokens, where a BM25 index
+    with the document frequencies of the corpus fills the windows.
 
-    :param vocabulary: content of a tokenizer's JSON file, whose size doesn't depend on the data.
+    :param vocabulary: content of a byte-level tokenizer's JSON file, whose size doesn't depend on the data.
+    :param special_tokens: whether a text that spells out a special token gets its id; else it is text like any other.
     """
     size = max(Tokenizer.from_str(vocabulary.decode()).get_vocab_size(), END_ID + 1)
     dtype = np.uint16 if size <= 1 << 16 else np.uint32
-    encoded = _encoded(documents, vocabulary, dtype, window)
+    encoded = _encoded(documents, vocabulary, dtype, window, digests, special_tokens)
     rarity = _corpus_rarity(encoded, dtype, size)
-    shards = _shards(encoded, _links(encoded, rarity, dtype))
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "start", "length", "ids_crc32" if digests else "ids", "doc_tokens", "sequence_id", "offset"]
-
-        def packed(shard: int, doc_ids: list, texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            rows = []
+    shards = _shards(encoded, _links(encoded, rarity, dtype), window)
+    names = ["doc_id", "start", "length", "ids_crc32" if digests else "ids", "doc_tokens", "sequence_id", "offset"]
+    kind = pa.int64() if digests else pa.list_(pa.int32())
+
+    def batches_of(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64()] * 3 + [kind] + [pa.int64()] * 3
+        while part := list(itertools.islice(rows, 4096)):
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*part, strict=True), types, strict=True)], names)
+
+    def whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            sequences = itertools.count(-1 - (TaskContext.get().partitionId() << 36), -1)  # shards count upwards
+            for batch in batches:
+                for doc_id, n, whole in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "n_tokens", "whole")), strict=True):
+                    for i, ids in enumerate(whole):
+                        yield doc_id, i * window, window, ids if digests else _unsqueezed(ids, window, dtype).astype(np.int32), n, next(sequences), 0
+
+        yield from batches_of(rows())
+
+    def shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(shard: int, held: list[tuple]) -> Iterator[tuple]:
+            texts = [ids for *_, ids in held]
             for sequence, pieces in enumerate(pack(texts, window, rarity), shard << 36):
                 offset = 0
                 for text, start, length in pieces:
+                    doc_id, n, _ = held[text]
                     ids = texts[text][start : start + length]
-                    rows.append((doc_ids[text], start, length, zlib.crc32(ids.astype("<u4")) if digests else ids.astype(np.int32), len(texts[text]), sequence, offset))
+                    yield doc_id, n // window * window + start, length, _sum_of(ids) if digests else ids.astype(np.int32), n, sequence, offset
                     offset += length
-                if len(rows) >= 4096:
-                    yield batch_of(rows)
-                    rows = []
-            if rows:
-                yield batch_of(rows)
 
-        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            types = [pa.int64()] * 3 + [pa.int64() if digests else pa.list_(pa.int32())] + [pa.int64()] * 3
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
-
-        shard, doc_ids, texts = -1, [], []
-        for batch in batches:
-            for own, doc_id, n, ids in zip(*(batch.column(name).to_pylist() for name in ("shard", "doc_id", "n_tokens", "ids")), strict=True):
-                if own != shard and texts:
-                    yield from packed(shard, doc_ids, texts)
-                    doc_ids, texts = [], []
-                shard = own
-                doc_ids.append(doc_id)
-                texts.append(_unsqueezed(ids, n, dtype))
-        if texts:
-            yield from packed(shard, doc_ids, texts)
-
-    ids = "ids_crc32 bigint" if digests else "ids array<int>"
-    schema = f"doc_id bigint, start bigint, length bigint, {ids}, doc_tokens bigint, sequence_id bigint, offset bigint"
+        def rows() -> Iterator[tuple]:
+            shard, held = -1, []
+            for batch in batches:
+                for own, doc_id, n, ids in zip(*(batch.column(name).to_pylist() for name in ("shard", "doc_id", "n_tokens", "ids")), strict=True):
+                    if own != shard and held:
+                        yield from packed(shard, held)
+                        held = []
+                    shard = own
+                    held.append((doc_id, n, _unsqueezed(ids, n % window, dtype)))
+            if held:
+                yield from packed(shard, held)
+
+        yield from batches_of(rows())
+
+    schema = f"doc_id bigint, start bigint, length bigint, {'ids_crc32 bigint' if digests else 'ids array<int>'}, doc_tokens bigint, sequence_id bigint, offset bigint"
+    long = encoded.filter(F.col("n_tokens") >= window).select("doc_id", "n_tokens", "whole")
     dealt = encoded.select("doc_id", "node", "n_tokens", "ids").join(shards, "node").repartition("shard").sortWithinPartitions("shard", "doc_id", "node")
-    return dealt.select("shard", "doc_id", "n_tokens", "ids").mapInArrow(task, schema)
+    return long.mapInArrow(whole_windows, schema).union(dealt.select("shard", "doc_id", "n_tokens", "ids").mapInArrow(shared_windows, schema))
 
 
 def packed_digests_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of every document in packed training sequences, with check sums of their tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), read_vocabulary("byte_bpe_50k.json"), digests=True)
+    return pack_documents(read_table(spark, data_dir, "documents"), read_vocabulary("byte_bpe_50k.json"), digests=True, special_tokens=True)

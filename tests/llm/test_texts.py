@@ -69,6 +69,19 @@ def test_packing_holds_every_token_once(documents, rows):
         assert size == packing.WINDOW or size & (size - 1) == 0 and size < packing.WINDOW
 
 
+def test_special_tokens_are_read_as_the_library_does(spark):
+    """Made-up texts that spell out a special token, whole or broken."""
+    texts = ["<|endoftext|>", "one <|endoftext|>two, three", "<|endoftext |> <|endof text|>", "plain, text", "a" * 3000 + "<|endoftext|>"]
+    vocabulary = packing.read_vocabulary("byte_bpe_50k.json")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for special in (True, False):
+        tokenizer = Tokenizer.from_str(vocabulary.decode())
+        tokenizer.encode_special_tokens = not special
+        packed = packing.pack_documents(documents, vocabulary, window=64, special_tokens=special).orderBy("doc_id", "start").collect()
+        for i, text in enumerate(texts):
+            assert sum((r.ids for r in packed if r.doc_id == i), []) == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_windows_are_filled_with_similar_texts():
     random = np.random.default_rng(3)
     topics = [random.integers(1000 * k, 1000 * k + 300, (6, 100)).astype(np.uint32) for k in range(5)]

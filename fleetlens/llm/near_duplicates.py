@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,20 +101,19 @@ def _joined_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, least
 
     A centre may be unlike two members that are like each other. So wherever a bucket holds several groups, their documents
     are searched again with other centres, under fresh keys of one band and longer ones of two. The keys of each round come
-    from another hash of the sets, so what one round misses the next one finds as if it were new. The search ends once two
-    rounds in a row link nothing more.
+    from another hash of the sets, so what one round misses the next one finds as if it were new. The search ends once a
+    round links nothing more.
     """
     own = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
     mixed = own.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least != most").select("bucket")
     found = own.join(mixed, "bucket", "left_semi").groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"), F.min("group").alias("group"))
     open_ = found.join(sets.select("doc_id", "shingles"), "doc_id").transform(pinned)
     joined = open_.sparkSession.createDataFrame([], "node bigint, component bigint")
-    links, round_, empty = None, 0, 0
-    while empty < 2:
-        round_ += 1
+    links = None
+    for round_ in itertools.count(1):
         fresh = open_.mapInArrow(functools.partial(_fresh_keys, seed=round_), "doc_id bigint, n_shingles bigint, group bigint, buckets array<bigint>")
         now = fresh.join(joined, F.col("group") == F.col("node"), "left").withColumn("now", F.coalesce("component", "group"))
-        keys = now.select("doc_id", "n_shingles", "group", "now", F.explode("buckets").alias("bucket")).transform(pinned)
+        keys = now.select("doc_id", "n_shingles", "now", F.explode("buckets").alias("bucket"))
         centre = F.max(F.struct(F.xxhash64("doc_id", "bucket").alias("by"), "doc_id", "n_shingles", "now")).alias("centre")
         centres = keys.groupBy("bucket").agg(centre, F.min("now").alias("least"), F.max("now").alias("most")).filter("least != most").drop("least", "most").transform(pinned)
         apart = keys.join(centres.select("bucket", F.col("centre.now").alias("there")), "bucket").filter("now != there")
@@ -121,11 +121,9 @@ def _joined_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, least
         group = lambda end: open_.select(F.col("doc_id").alias(end), F.col("group").alias(f"group_{end}"))
         new = new.join(group("a"), "a").join(group("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct().transform(pinned)
         if new.isEmpty():
-            empty += 1
-        else:
-            empty, links = 0, new if links is None else links.union(new)
-            joined = connected_components(links)
-    return joined
+            return joined
+        links = new if links is None else links.union(new)
+        joined = connected_components(links)
 
 
 def near_duplicates(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:

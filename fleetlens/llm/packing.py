@@ -112,7 +112,7 @@ def _sum_of(ids: np.ndarray) -> int:
 
 def _squeezed(ids: np.ndarray) -> bytes:
     """Token ids as compressed bytes, the lowest byte of every id first; Spark's shuffles hardly shrink plain ids."""
-    return pa.compress(np.ascontiguousarray(ids.view(np.uint8).reshape(len(ids), -1).T), codec="zstd", asbytes=True)
+    return pa.compress(np.ascontiguousarray(ids.view(np.uint8).reshape(len(ids), ids.itemsize).T), codec="zstd", asbytes=True)
 
 
 def _unsqueezed(data: bytes, n: int, dtype: type) -> np.ndarray:

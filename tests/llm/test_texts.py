@@ -71,7 +71,7 @@ def test_packing_holds_every_token_once(documents, rows):
 
 def test_special_tokens_are_read_as_the_library_does(spark):
     """Made-up texts that spell out a special token, whole or broken."""
-    texts = ["<|endoftext|>", "one <|endoftext|>two, three", "<|endoftext |> <|endof text|>", "plain, text", "a" * 3000 + "<|endoftext|>"]
+    texts = ["<|endoftext|>", "one <|endoftext|>two, three", "<|endoftext |> <|endof text|>", "plain, text", "a" * 3000 + "<|endoftext|>", " ".join("abcdefghijklmnopqrstuvwxyz" * 4)[:125]]  # the last fills one window
     vocabulary = packing.read_vocabulary("byte_bpe_50k.json")
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     for special in (True, False):

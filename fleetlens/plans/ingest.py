@@ -16,6 +16,8 @@ a rerun gives the same tables.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ from fleetlens.sources.store import TableStore
 from fleetlens.sources.tables import read_feed, read_table
 
 _IGNORED = ("blank", "header")
+#: Columns of a record of any feed, after the feed's name.
+RECORD_COLUMNS = {
+    "record_key": "string", "vehicle_id": "string", "qr_code": "string", "opened_at": "timestamp", "version": "timestamp",
+    "start_lat": "double", "start_lng": "double", "end_lat": "double", "end_lng": "double", "gross_amount": "double",
+}
 
 
 def classified_lines(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
@@ -35,13 +42,15 @@ def classified_lines(spark: SparkSession, lines: DataFrame, store: TableStore) -
 
     Valid lines are stored as typed values and only rejects keep their text, so
     the written table is smaller than the raw lines.  The check that every feed
-    matched a file runs on the written table, so the raw lines are read once.
+    matched a file runs on the written table, so the raw lines are read once;
+    lines read from files were checked when they were read.
     """
     parsed = L.parsed_lines(L.classify(L.glob_scan(lines, require_all=False)))
     # Partitioned by feed, so each feed's read skips the other feeds' folders.
     path = store.write("ingest_lines", parsed, partition_by=["feed"])
-    written = spark.read.parquet(path)
-    L.require_every_feed(written)
+    written = spark.read.schema(parsed.schema).parquet(path)
+    if "feed" not in lines.columns:
+        L.require_every_feed(written)
     return written
 
 
@@ -112,6 +121,29 @@ def run_ingest(spark: SparkSession, lines: DataFrame, store: TableStore) -> tupl
     return counts_from_audit(audit), written
 
 
+def curated_records(curated: dict[str, DataFrame]) -> DataFrame:
+    """The curated records of all feeds in one table; columns that a feed lacks are NULL.
+
+    ``opened_at`` is when a task was created or a ride started, ``version`` when it was resolved or ended.
+    """
+    tables = []
+    for spec in FEEDS:
+        opened, version = spec.time_columns
+        named = {"record_key": spec.key, "opened_at": opened, "version": version}
+        values = [F.lit(spec.name).alias("feed")]
+        for name, kind in RECORD_COLUMNS.items():
+            own = named.get(name, name)
+            values.append((F.col(own) if own in spec.column_names else F.lit(None)).cast(kind).alias(name))
+        tables.append(curated[spec.name].select(*values))
+    return functools.reduce(DataFrame.union, tables)
+
+
+def ingest_csv_folder(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Daily ingest from the CSV files of a folder, as by :func:`run_ingest`; returns the curated records of all feeds."""
+    _, written = run_ingest(spark, L.read_line_files(spark, folder), store)
+    return curated_records({spec.name: spark.read.parquet(written[spec.name]) for spec in FEEDS})
+
+
 def counts_from_audit(audit: DataFrame) -> DataFrame:
     """Per-feed ingest counts (read, rejected, valid, loaded, discarded) from audit rows."""
     wide = audit.groupBy("feed").pivot("stage", ["read", "rejected", "before_dedup", "after_dedup"]).agg(F.first("n"))

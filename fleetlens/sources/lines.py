@@ -17,6 +17,7 @@ generation; there is no Python per line.
 
 from __future__ import annotations
 
+import functools
 import posixpath
 from collections.abc import Sequence
 
@@ -55,10 +56,10 @@ def glob_scan(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS, require_all:
     With ``require_all`` the call fails when some feed matches no file: an
     ingest that silently skipped a feed would publish an empty table.  That
     check runs one small aggregate (the distinct matched feeds).
+    Lines that :func:`read_line_files` read tell their ``feed`` themselves.
     """
-    scanned = lines.select(
-        "line_id", feed_of_file(F.col("file_name"), feeds).alias("feed"), "file_name", "line_no", "line"
-    ).where(F.col("feed").isNotNull())
+    feed = F.col("feed") if "feed" in lines.columns else feed_of_file(F.col("file_name"), feeds)
+    scanned = lines.select("line_id", feed.alias("feed"), "file_name", "line_no", "line").where(F.col("feed").isNotNull())
     if require_all:
         require_every_feed(scanned, feeds)
     return scanned
@@ -251,17 +252,20 @@ def rejects_by_file(classified: DataFrame) -> DataFrame:
 
 
 def read_line_files(spark: SparkSession, folder: str, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
-    """The lines of a folder's CSV files, chosen by feed name pattern, in the form of a lines table.
+    """The lines of a folder's CSV files ``<feed>*.csv`` in the form of a lines table, with their ``feed``.
 
-    A line ends at a line feed only.  Large files are read by several tasks, so
-    lines have an id but no number within their file.
+    Each pattern is a scan of its own, so the scan tells the feed, an empty file is there like any other, and a feed
+    without a file fails. A match may also be a folder of part files; its lines carry the folder's name. A line ends
+    at a line feed only. Large files are read by several tasks, so lines have an id but no number within their file.
     """
-    pattern = "{" + ",".join(f"{spec.name}*.csv" for spec in feeds) + "}"
-    text = spark.read.option("lineSep", "\n").text(posixpath.join(folder, pattern))
-    return text.select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_name").alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"),
-    )
+    scans = []
+    for spec in feeds:
+        text = spark.read.option("lineSep", "\n").text(posixpath.join(folder, f"{spec.name}*.csv"))
+        above = F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -2))
+        in_folder = F.lit(posixpath.basename(folder.rstrip("/"))) != above
+        name = F.when(in_folder & feed_of_file(above, [spec]).isNotNull(), above).otherwise(F.col("_metadata.file_name"))
+        scans.append(text.select(F.lit(spec.name).alias("feed"), name.alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")))
+    return functools.reduce(DataFrame.union, scans).select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
 def validation_report(classified: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ All rows, lines and codes here are made up for the tests.
 
 import datetime as dt
 import os
+import re
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetlens.feeds import FEEDS, RIDES
@@ -127,6 +129,41 @@ def test_csv_files_give_the_counts_of_the_lines_table(spark, out_dir, feed_lines
     assert counts(L.read_line_files(spark, str(tmp_path)), "files") == counts(feed_lines, "table")
 
 
+def test_csv_folders_and_empty_files(spark, out_dir, tmp_path):
+    """Made-up lines in files and in a folder of part files; one feed's only file is empty."""
+    ride = lambda key: f"{key},v,2024-03-01 09:00:00,2024-03-01 10:00:00,1.5,1.5,1.5,1.5,2.5\n"
+    (tmp_path / "rides_a.csv").write_text(ride("r1") + ride("r2"))
+    (tmp_path / "rides_b.csv").mkdir()
+    (tmp_path / "rides_b.csv" / "part-00000.txt").write_text(ride("r2") + ride("r3"))
+    (tmp_path / "rides_b.csv" / "deployments.csv").write_text(ride("r4") + "broken\n")
+    (tmp_path / "deployments.csv").write_text("t1,v,2024-03-01 09:00:00,2024-03-01 10:00:00\n")
+    (tmp_path / "old_rides.csv").write_text(ride("r9"))
+    with pytest.raises(AnalysisException, match="pickups"):
+        L.read_line_files(spark, str(tmp_path))
+    (tmp_path / "pickups.csv").write_text("")
+    store = TableStore(spark, out_dir)
+    rows = ingest.ingest_csv_folder(spark, str(tmp_path), store).collect()
+    assert sorted((r.feed, r.record_key) for r in rows) == [("deployments", "t1"), *(("rides", f"r{i}") for i in range(1, 5))]
+    assert [(r.file_name, r.reason) for r in store.read("quarantine").collect()] == [("rides_b.csv", "field_count")]
+    lines = L.read_line_files(spark, str(tmp_path))
+    assert lines.select("line_id").distinct().count() == lines.count() == 7
+    assert {(r.feed, r.stage): r.n for r in store.read("ingest_audit").collect()}["pickups", "after_dedup"] == 0
+
+
+def test_wrong_centuries_make_few_copies(spark):
+    """Rides and cycles with made-up dates of 1900 pair as by their plain bounds, from few copies."""
+    old = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
+    rides = [("a", "ends in 1900", at(3), old), ("a", "inside", at(2, 1), at(2, 2)), ("b", "inside", at(2, 1), at(2, 2)), ("b", "late", at(9), at(10)), ("c", "both", at(3), old)]
+    cycles_ = [("a", at(1), at(4)), ("b", old, at(4)), ("d", old, at(5))]
+    rows = spark.createDataFrame(rides, "v string, name string, s timestamp, e timestamp")
+    cycle = spark.createDataFrame(cycles_, "v string, low timestamp, high timestamp")
+    pairs = within_intervals(rows, cycle, "v", "s", "e", "low", "high")
+    want = [(v, name) for v, name, s, e in rides for own, low, high in cycles_ if v == own and low < s and e < high]
+    assert sorted(map(tuple, pairs.select("v", "name").collect())) == sorted(want)
+    days = r"explode\(sequence\((.*?), None\)\)"
+    assert all("_to" in found for found in re.findall(days, pairs._jdf.queryExecution().analyzed().toString()))
+
+
 def test_stored_tables_answer_as_built_ones(spark, out_dir, data_root):
     folder = os.path.join(data_root, "sf0.001")
     store = TableStore(spark)

@@ -41,7 +41,7 @@ def within_intervals(
     def spread(df: DataFrame, first: Column, last: Column, reached: DataFrame, low: str) -> DataFrame:
         """Copies of ``df`` for the buckets from ``first`` to ``last``, as far as the other side reaches; ``low`` is the first."""
         clipped = df.join(reached, by).withColumn(low, F.greatest(first, "_from")).withColumn("_to", F.least(last, "_to"))
-        return clipped.where(F.col(low) <= F.col("_to")).withColumn("_bucket", F.explode(F.sequence(low, "_to"))).drop("_from", "_to")
+        return clipped.where(F.col(low) <= F.col("_to")).withColumn("_iv_bucket", F.explode(F.sequence(low, "_to"))).drop("_from", "_to")
 
     iv = intervals.where(F.col(by).isNotNull() & (F.col(lower) < F.col(upper)))
     rw = rows.where(F.col(by).isNotNull() & F.col(row_start).isNotNull() & F.col(row_end).isNotNull())
@@ -49,10 +49,10 @@ def within_intervals(
     row_range = rw.groupBy(by).agg(F.min(F.least(start, end)).alias("_from"), F.max(start).alias("_to"))
     interval_range = iv.groupBy(by).agg(F.min(bucket(lower)).alias("_from"), F.max(bucket(upper)).alias("_to"))
     reversed_ = F.col(row_end) < F.col(row_start)
-    placed = rw.where(~reversed_).withColumn("_row_low", start).withColumn("_bucket", start)
+    placed = rw.where(~reversed_).withColumn("_row_low", start).withColumn("_iv_bucket", start)
     placed = placed.unionByName(spread(rw.where(reversed_), end, start, interval_range, "_row_low"))
-    joined = placed.join(spread(iv, bucket(lower), bucket(upper), row_range, "_interval_low"), [by, "_bucket"]).where(
+    joined = placed.join(spread(iv, bucket(lower), bucket(upper), row_range, "_interval_low"), [by, "_iv_bucket"]).where(
         (F.col(lower) < F.col(row_start)) & (F.col(row_end) < F.col(upper))
-        & (F.col("_bucket") == F.greatest("_row_low", "_interval_low"))
+        & (F.col("_iv_bucket") == F.greatest("_row_low", "_interval_low"))
     )
-    return joined.drop("_bucket", "_row_low", "_interval_low")
+    return joined.drop("_iv_bucket", "_row_low", "_interval_low")

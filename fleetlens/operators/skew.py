@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.sources.store import pinned
+
 
 def hot_keys(rows: DataFrame, key: str, parts: int) -> DataFrame:
     """Keys with more than ``1/parts`` of the rows, and over how many ``_salts`` to spread each."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    share = max(rows.count() / parts, 1)
-    found = counts.where(F.col("_n") > share).select(key, F.ceil(F.col("_n") / share).cast("int").alias("_salts"))
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).transform(pinned)  # both the total and the hot keys come from it
+    share = max((counts.agg(F.sum("_n")).first()[0] or 0) / parts, 1)
+    found = counts.where(F.col(key).isNotNull() & (F.col("_n") > share)).select(key, F.ceil(F.col("_n") / share).cast("int").alias("_salts"))
     return rows.sparkSession.createDataFrame(found.collect(), found.schema)
 
 
@@ -30,9 +32,11 @@ def salted_join(
 
     ``how`` is one of inner, left, left_semi or left_anti; the result has the
     same rows as the plain join.  Rows with a NULL key, which match nothing, are
-    spread as well.  The keys are counted in ``counted``, by default ``big``; a
-    stored table that ``big`` is derived from saves computing it twice.
+    spread as well.  The keys are counted in ``counted``, a stored table that
+    ``big`` is derived from; without one, ``big`` is stored first, so that it is
+    computed once.
     """
+    big = big.transform(pinned) if counted is None else big
     p = parts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(hot_keys((big if counted is None else counted).select(key), key, p))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])

@@ -26,7 +26,7 @@ from fleetlens.functions.text import dedup_message
 from fleetlens.operators.dedup import latest_feed_rows
 from fleetlens.plans.cycles import CYCLE_RIDE_COLUMNS, serving_frames_from
 from fleetlens.sources import lines as L
-from fleetlens.sources.store import TableStore
+from fleetlens.sources.store import TableStore, pinned
 from fleetlens.sources.tables import read_feed, read_table
 
 _IGNORED = ("blank", "header")
@@ -160,8 +160,8 @@ def counts_from_audit(audit: DataFrame) -> DataFrame:
 def refresh_serving_tables(
     store: TableStore, deployments: DataFrame, pickups: DataFrame, rides: DataFrame
 ) -> DataFrame:
-    """Rebuild ``keymapped_deployments`` and ``cycle_rides`` from curated feeds; returns the new cycle rides."""
-    f = serving_frames_from(deployments, pickups, rides)
+    """Rebuild ``keymapped_deployments`` and ``cycle_rides`` from stored curated feeds; returns the new cycle rides."""
+    f = serving_frames_from(deployments, pickups, rides, deployments)
     with store.together():
         # Sorted by vehicle inside each file, so Parquet statistics let a key filter skip row groups.
         store.write("keymapped_deployments", f["keymapped"].sortWithinPartitions("vehicle_id", "qr_code"))
@@ -268,7 +268,7 @@ def _stored_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def serving_tables_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the stored feeds and rebuild both serving tables; returns the cycle rides."""
     feeds = _stored_feeds(spark, data_dir)
-    curated = {spec.name: latest_feed_rows(feeds[spec.name], spec) for spec in FEEDS}
+    curated = {spec.name: latest_feed_rows(feeds[spec.name], spec).transform(pinned) for spec in FEEDS}
     return refresh_serving_tables(
         TableStore(spark), curated["deployments"], curated["pickups"], curated["rides"]
     )

@@ -2,7 +2,7 @@
 
 Each micro-batch is merged into the stored tables by ``foreachBatch``:
 
-* audit counts: rows per feed, and record keys not seen in any earlier batch;
+* audit counts: rows per feed, and record keys that the state store has not seen;
 * raw feed lines: rejects go to the quarantine, valid rows are merged with the
   current winners of their keys and the changed winners are appended to the
   curated change log.
@@ -67,41 +67,37 @@ def feed_key_stream(spark: SparkSession, data_dir: str, max_files: int | None =
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def count_batch(store: TableStore, ns: str):
+def count_batch(store: TableStore, ns: str, stage: str):
+    """Handler that stores a batch's rows per feed for one stage; a batch that is retried counts once."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keys = batch.where(F.col("record_key").isNotNull()).select("feed", "record_key").distinct()
-        seen = _committed_before(store, f"{ns}_seen", batch_id)
-        new = keys if seen is None else keys.join(seen.select("feed", "record_key"), ["feed", "record_key"], "left_anti")
-        new_path = store.append(f"{ns}_seen", new.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        new_counts = store.spark.read.parquet(new_path).groupBy("feed").agg(F.count(F.lit(1)).alias("n"))
-        rows = batch.groupBy("feed").agg(F.count(F.lit(1)).alias("n"))
-        inc = rows.select("feed", F.lit("before_dedup").alias("stage"), "n").unionByName(
-            new_counts.select("feed", F.lit("after_dedup").alias("stage"), "n")
-        )
-        store.append(f"{ns}_increments", inc.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        store.append(f"{ns}_{stage}", batch.groupBy("feed").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
     return handle
 
 
 def current_counts(spark: SparkSession, store: TableStore, ns: str) -> DataFrame:
-    """The six audit rows from the committed increments; each batch counts once."""
-    grid = spark.createDataFrame(
-        [(f.name, s) for f in FEEDS for s in COUNT_STAGES], "feed string, stage string"
-    )
-    if not store.exists(f"{ns}_increments"):
-        return grid.withColumn("n", F.lit(0).cast("long"))
-    inc = store.read(f"{ns}_increments").dropDuplicates(["batch_id", "feed", "stage"])
-    totals = inc.groupBy("feed", "stage").agg(F.sum("n").alias("n"))
-    return grid.join(totals, ["feed", "stage"], "left").select(
-        "feed", "stage", F.coalesce("n", F.lit(0)).cast("long").alias("n")
-    )
+    """The six audit rows from what the batches counted."""
+    grid = spark.createDataFrame([(f.name, s) for f in FEEDS for s in COUNT_STAGES], "feed string, stage string")
+    counted = spark.createDataFrame([], "feed string, stage string, n long")
+    for stage in COUNT_STAGES:
+        if store.exists(f"{ns}_{stage}"):
+            counted = counted.union(store.read(f"{ns}_{stage}").select("feed", F.lit(stage).alias("stage"), "n"))
+    totals = counted.groupBy("feed", "stage").agg(F.sum("n").alias("n"))
+    return grid.join(totals, ["feed", "stage"], "left").select("feed", "stage", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def streaming_feed_counts(spark: SparkSession, data_dir: str, store: TableStore | None = None, max_files: int | None = None) -> DataFrame:
+    """Count the rows and the distinct record keys of all feeds that have arrived.
+
+    The keys seen so far are kept in Spark's state store, so a batch reads only its own rows, however many came before.
+    """
     store = store or TableStore(spark)
     ns = stream_namespace("stream_feed_counts", data_dir)
-    _run_batches(feed_key_stream(spark, data_dir, max_files), count_batch(store, ns),
-                 posixpath.join(store.root, "checkpoints", ns))
+    rows = feed_key_stream(spark, data_dir, max_files)
+    new_keys = rows.where(F.col("record_key").isNotNull()).dropDuplicates(["feed", "record_key"])
+    for stage, stream in zip(COUNT_STAGES, (rows, new_keys), strict=True):
+        _run_batches(stream, count_batch(store, ns, stage), posixpath.join(store.root, "checkpoints", f"{ns}-{stage}"))
     return current_counts(spark, store, ns)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.feeds import FEEDS, RIDES
 from fleetlens.operators.interval import within_intervals
 from fleetlens.operators.skew import hot_keys
-from fleetlens.plans import cycles, ingest, reports, retention, stored
+from fleetlens.plans import cycles, ingest, report_runs, reports, retention, stored
 from fleetlens.sources import lines as L
 from fleetlens.sources.csvfiles import curated_lines, read_curated_csv
 from fleetlens.sources.store import TableStore
@@ -129,6 +129,21 @@ def test_csv_files_give_the_counts_of_the_lines_table(spark, out_dir, feed_lines
     assert counts(L.read_line_files(spark, str(tmp_path)), "files") == counts(feed_lines, "table")
 
 
+def test_reports_are_reused_by_later_runs(spark, out_dir, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = {(r.run_at, r.lookup_key): r for r in report_runs.report_refresh_runs_query(spark, folder).collect()}
+    first, second, third = sorted({run_at for run_at, _ in rows})
+    keys = {key for _, key in rows}
+    assert len(rows) == 3 * len(keys)
+    for key in keys:
+        one, two, three = (rows[run_at, key] for run_at in (first, second, third))
+        if not one.reused:
+            assert (two.reused, two.report, two.computed_at) == (True, one.report, first)
+            assert (three.reused, three.computed_at) == (False, third)
+    want = {r.lookup_key: r.report for r in reports.vehicle_report_text_query(spark, folder).collect()}
+    assert {key: rows[third, key].report for key in keys if not rows[third, key].reused}.items() <= want.items()
+
+
 def test_csv_folders_and_empty_files(spark, out_dir, tmp_path):
     """Made-up lines in files and in a folder of part files; one feed's only file is empty."""
     ride = lambda key: f"{key},v,2024-03-01 09:00:00,2024-03-01 10:00:00,1.5,1.5,1.5,1.5,2.5\n"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timeparts import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day_number
+from fleetlens.operators.asof import asof_backward
 from fleetlens.operators.interval import within_intervals
 from fleetlens.operators.skew import salted_join
 from fleetlens.plans.cycles import (
@@ -94,6 +95,38 @@ def idle_vehicles(on_street: DataFrame, rides: DataFrame, as_of: dt.datetime, st
     )
 
 
+def _mirrored(ts: str) -> Column:
+    """The instant as far before 1970 as ``ts`` is after it, so that the latest one before is the earliest one after."""
+    return F.timestamp_micros(-F.unix_micros(ts))
+
+
+def turnover_by_area(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:
+    """Per square of 0.01 degrees: rides that left a vehicle there, what moved it next, and the mean wait for a next ride.
+
+    A vehicle waits from the end of a ride to its first strictly later ride, pickup or deployment; of a ride and a task at
+    the same instant the ride counts. Rides that end before they start or outside the globe leave no vehicle anywhere.
+    """
+    started, tasks = F.lit(0).alias("task"), F.lit(1).alias("task")
+    events = rides.select("vehicle_id", _mirrored("time_ride_start").alias("at"), started)
+    events = events.union(pickups.select("vehicle_id", _mirrored("time_task_created"), tasks)).union(deployments.select("vehicle_id", _mirrored("time_task_resolved"), tasks))
+    stops = rides.where("vehicle_id IS NOT NULL AND time_ride_start <= time_ride_end AND end_lat BETWEEN -90 AND 90 AND end_lng BETWEEN -180 AND 180").select(
+        "vehicle_id", _mirrored("time_ride_end").alias("left_at"), *(F.floor(100 * F.col(f"end_{axis}")).alias(f"{axis}_cell") for axis in ("lat", "lng"))
+    )
+    ended = asof_backward(stops, events, by="vehicle_id", left_time="left_at", right_time="at", right_value=["task"], match_col="next")
+    ridden = F.col("next.task") == 0
+    waited = F.sum(F.when(ridden, F.unix_micros("left_at") - F.unix_micros("next.at")))
+    return ended.groupBy("lat_cell", "lng_cell").agg(
+        F.count(F.lit(1)).alias("stops"), F.count_if(ridden).alias("ridden"), F.count_if(F.col("next.task") == 1).alias("moved"),
+        (_hours(waited) / F.nullif(F.count_if(ridden), F.lit(0))).alias("mean_wait_hours"),
+    )
+
+
+def area_turnover_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rides leave a vehicle in each area and how long it waits there, to decide where to deploy and collect."""
+    f = serving_frames(spark, data_dir)
+    return turnover_by_area(f["deployments"], f["pickups"], f["rides"])
+
+
 def daily_fleet_utilisation_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """How many vehicles stood on the street each day, how much of that time they were ridden, and what they earned."""
     f = serving_frames(spark, data_dir)
@@ -140,3 +173,16 @@ SELECT s.vehicle_id, s.deployed_at, (SELECT count(*) FROM since x WHERE x.vehicl
   n.time_ride_end AS last_ride_end, n.end_lat AS last_lat, n.end_lng AS last_lng,
   greatest(0, 1714521600000000 - epoch_us(coalesce(n.time_ride_end, s.deployed_at))) / 3.6e9 AS idle_hours
 FROM street s LEFT JOIN newest n ON n.vehicle_id = s.vehicle_id"""
+
+AREA_TURNOVER_SQL = f"""WITH {CURATED_FEEDS_SQL},
+events AS (
+  SELECT vehicle_id, epoch_us(time_ride_start) AS t, 0 AS task FROM cur_rides UNION ALL SELECT vehicle_id, epoch_us(time_task_created), 1 FROM cur_pickups
+  UNION ALL SELECT vehicle_id, epoch_us(time_task_resolved), 1 FROM cur_deployments),
+stops AS (
+  SELECT ride_id, end_lat, end_lng, epoch_us(time_ride_end) AS since, min(2 * t + task) AS next
+  FROM cur_rides r LEFT JOIN events e ON e.vehicle_id = r.vehicle_id AND e.t > epoch_us(time_ride_end)
+  WHERE r.vehicle_id IS NOT NULL AND time_ride_start <= time_ride_end AND abs(end_lat) <= 90 AND abs(end_lng) <= 180 GROUP BY ALL)
+SELECT CAST(floor(100 * end_lat) AS BIGINT) AS lat_cell, CAST(floor(100 * end_lng) AS BIGINT) AS lng_cell, count(*) AS stops,
+  count(*) FILTER (WHERE next % 2 = 0) AS ridden, count(*) FILTER (WHERE next % 2 = 1) AS moved,
+  avg(next // 2 - since) FILTER (WHERE next % 2 = 0) / 3.6e9 AS mean_wait_hours
+FROM stops GROUP BY ALL"""

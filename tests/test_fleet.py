@@ -41,6 +41,17 @@ def test_idle_time_counts_from_the_last_ride(spark):
     assert fleet.idle_vehicles(street, rides, at(1)).first().idle_hours == 0
 
 
+def test_a_stop_lasts_until_the_next_later_event(spark):
+    deployments, pickups, _ = feeds(spark)
+    rows = [
+        ("picked up next", "v", at(2, 4), at(2, 5), 1.005, -0.001), ("ridden when deployed", "v", at(3, 6), at(3, 7), 1.009, -0.009),
+        ("before both", "v", at(3), at(3, 2), 1.0, -0.01), ("off the globe", "v", at(3), at(3, 1), 91.0, 0.0), ("no vehicle", None, at(1), at(1), 1.0, 1.0),
+    ]
+    rides = spark.createDataFrame(rows, "ride_id string, vehicle_id string, time_ride_start timestamp, time_ride_end timestamp, end_lat double, end_lng double")
+    # the deployment and the ride of the third day at 6 o'clock tie, so the ride ends the wait of four hours
+    assert [tuple(row) for row in fleet.turnover_by_area(deployments, pickups, rides).collect()] == [(100, -1, 3, 1, 1, 4.0)]
+
+
 def test_records_that_a_withdrawal_changes(spark):
     bad, good = "deployments_20240310.csv", "deployments_20240309.csv"
     rows = [("only there", "v", None, at(5), bad), ("copied", "v", None, at(5), bad), ("copied", "v", None, at(5), good), ("newer", "w", None, at(6), bad), ("newer", "v", None, at(5), good), ("older", "w", None, at(4), bad), ("older", "v", None, at(5), good)]

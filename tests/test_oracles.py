@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fleetlens.plans import audit, curated, cycles, fleet, ingest, maintenance, replay, reports, stats, withdrawal
+from fleetlens.plans import audit, curated, cycles, fleet, history, ingest, maintenance, replay, reports, stats, withdrawal
 from fleetlens.streaming import dedup as stream_dedup
 from fleetlens.streaming import ingest as stream_ingest
 from tests.oracle import assert_same_rows, duck
@@ -60,6 +60,9 @@ CASES = {
     "feed_glob_scan": (ingest.feed_glob_scan_query, ingest.FEED_GLOB_SCAN_SQL),
     "daily_fleet_utilisation": (fleet.daily_fleet_utilisation_query, fleet.DAILY_FLEET_UTILISATION_SQL),
     "street_vehicle_idle_time": (fleet.street_vehicle_idle_time_query, fleet.STREET_VEHICLE_IDLE_TIME_SQL),
+    "area_turnover": (fleet.area_turnover_query, fleet.AREA_TURNOVER_SQL),
+    "curated_record_history": (history.curated_record_history_query, history.CURATED_RECORD_HISTORY_SQL),
+    "revenue_ledger": (history.revenue_ledger_query, history.REVENUE_LEDGER_SQL),
     "withdraw_delivery": (withdrawal.withdraw_delivery_query, withdrawal.WITHDRAW_DELIVERY_SQL),
 }
 

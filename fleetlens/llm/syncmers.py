@@ -14,6 +14,8 @@ from fleetlens.llm.text_blocks import mix
 
 #: A window of K bytes is an anchor if the least of its S-byte parts lies at one of its ends.
 K, S = 24, 8
+#: Texts with fewer than FEW such anchors also keep anchors of FINE_K bytes; any 15 bytes hold at least one of these.
+FINE_K, FEW = 12, 16
 #: Anchors that a fingerprint keeps: those with the least hashes.
 KEPT = 64
 #: Positions are stored in steps of so many bytes.
@@ -21,31 +23,31 @@ STEP = 16
 _LOW = np.uint64((1 << 24) - 1)
 
 
-def closed_syncmers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of all closed syncmers of a byte array, in order of position."""
-    n = len(data) - K + 1
+def closed_syncmers(data: np.ndarray, k: int = K) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of all closed syncmers of ``k`` bytes in a byte array, in order of position."""
+    n = len(data) - k + 1
     if n < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     eights = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
     parts = mix(eights)
     span, least = 1, parts
-    while span * 2 <= K - S + 1:
+    while span * 2 <= k - S + 1:
         least, span = np.minimum(least[:-span], least[span:]), span * 2
-    rest = K - S + 1 - span
+    rest = k - S + 1 - span
     least = np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
-    at = np.flatnonzero((least[:n] == parts[:n]) | (least[:n] == parts[K - S : K - S + n]))
+    at = np.flatnonzero((least[:n] == parts[:n]) | (least[:n] == parts[k - S : k - S + n]))
     hashes = parts[at]
-    for place in range(S, K, 8):
-        hashes = mix(hashes ^ eights[at + place])
+    for place in range(S, k, 8):
+        hashes = mix(hashes ^ eights[at + min(place, k - 8)])
     return at, hashes
 
 
-def fingerprint(text: bytes) -> np.ndarray:
+def fingerprint(text: bytes, k: int = K) -> np.ndarray:
     """The anchors with the least hashes, ascending: 40 bits of hash and 24 of the first position.
 
     A text without an anchor is one anchor itself; an empty text has an empty fingerprint.
     """
-    at, hashes = closed_syncmers(np.frombuffer(text, np.uint8))
+    at, hashes = closed_syncmers(np.frombuffer(text, np.uint8), k)
     if text and not len(at):
         at, hashes = np.zeros(1, np.int64), np.frombuffer(hashlib.blake2b(text, digest_size=8).digest(), np.uint64)
     hashes, first = np.unique(hashes >> np.uint64(24), return_index=True)
@@ -74,14 +76,18 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     return 2 * shared / (int((a <= highest).sum()) + int((b <= highest).sum()))
 
 
-def to_text(anchors: np.ndarray) -> str:
-    """A fingerprint as Base64."""
-    return base64.b64encode(anchors.astype("<u8").tobytes()).decode()
+def to_text(text: bytes) -> str:
+    """The fingerprint of a text in Base64; after a full stop follow the finer anchors of a text with few others."""
+    sets = [fingerprint(text)]
+    if len(sets[0]) < FEW:
+        sets.append(fingerprint(text, FINE_K))
+    return ".".join(base64.b64encode(anchors.astype("<u8").tobytes()).decode() for anchors in sets)
 
 
-def from_text(anchors: str) -> np.ndarray:
-    """The fingerprint that :func:`to_text` wrote."""
-    return np.frombuffer(base64.b64decode(anchors), "<u8")
+def text_likeness(one: str, other: str) -> float:
+    """Likeness of two fingerprints that :func:`to_text` wrote, by the finest anchors that both have."""
+    finest = list(zip(one.split("."), other.split("."), strict=False))[-1]
+    return likeness(*(np.frombuffer(base64.b64decode(anchors), "<u8") for anchors in finest))
 
 
 def fingerprint_of(text: Column) -> Column:
@@ -90,7 +96,7 @@ def fingerprint_of(text: Column) -> Column:
     @F.pandas_udf("string")
     def compute(texts: pd.Series) -> pd.Series:
         with np.errstate(over="ignore"):
-            return pd.Series([to_text(fingerprint(text.encode())) for text in texts], dtype=object)
+            return pd.Series([to_text(text.encode()) for text in texts], dtype=object)
 
     return compute(F.coalesce(text, F.lit("")))
 
@@ -100,6 +106,6 @@ def likeness_of(one: Column, other: Column) -> Column:
 
     @F.pandas_udf("double")
     def compute(ones: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([likeness(from_text(a), from_text(b)) for a, b in zip(ones, others, strict=True)], dtype=float)
+        return pd.Series([text_likeness(a, b) for a, b in zip(ones, others, strict=True)], dtype=float)
 
     return compute(one, other)

@@ -138,11 +138,21 @@ def test_fingerprints(documents, rows):
     assert max(near[ids[i], ids[j]] for i in range(18, 30) for j in range(18, 30) if i != j) < 0.1  # unrelated texts
 
 
+@pytest.mark.parametrize("size", [syncmers.K, syncmers.FINE_K])
 @pytest.mark.parametrize("k", [24, 25, 100])
-def test_closed_syncmers(k):
+def test_closed_syncmers(k, size):
     data = np.random.default_rng(k).integers(97, 101, k).astype(np.uint8)
     with np.errstate(over="ignore"):
         value = lambda i: int(syncmers.mix(np.frombuffer(data[i : i + 8].tobytes(), "<u8"))[0])
-        at, _ = syncmers.closed_syncmers(data)
-    inner = lambda i: [value(j) for j in range(i, i + syncmers.K - syncmers.S + 1)]
-    assert at.tolist() == [i for i in range(k - syncmers.K + 1) if min(inner(i)) in (inner(i)[0], inner(i)[-1])]
+        at, _ = syncmers.closed_syncmers(data, size)
+    inner = lambda i: [value(j) for j in range(i, i + size - syncmers.S + 1)]
+    assert at.tolist() == [i for i in range(k - size + 1) if min(inner(i)) in (inner(i)[0], inner(i)[-1])]
+
+
+def test_short_texts_are_like_their_edits_only():
+    text, other = "a parcel left the harbour before dawn", "nobody counts sheep in this village"
+    near = lambda a, b: syncmers.text_likeness(*(syncmers.to_text(x.encode()) for x in (a, b)))
+    with np.errstate(over="ignore"):
+        assert near(text, text[:20] + other[:17]) > 0.2
+        assert near(text, text * 20) > 0  # a long text has no fine anchors, so the coarse ones decide
+        assert [near(text, other), near(text, ""), near("", ""), near("ab", "ab"), near("ab", "ac")] == [0, 0, 1, 1, 0]

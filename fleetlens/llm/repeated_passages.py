@@ -20,7 +20,8 @@ from fleetlens.sources.tables import read_table
 LENGTH = 200
 #: The string of ANCHOR bytes with the least hash in a passage decides where the passage is compared.
 ANCHOR = 48
-#: Bytes that one suffix array is built over, more if a single anchor has more.
+#: Bytes around one anchor that go into one suffix array; an array holds at most twice as many. The passages of a more
+#: frequent anchor are counted by their hashes instead, which tasks share.
 ARRAY_BYTES = 1 << 20
 
 #: Stands for a missing doc_id.
@@ -76,6 +77,33 @@ def _runs(texts: DataFrame) -> DataFrame:
     return map_blocks(texts, compute, "place bigint, mark int, start int, n int, anchor bigint, content bigint")
 
 
+def _passage_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per passage of the given runs: where it starts in its run, and a hash of its bytes."""
+    hashes = SpanHash(seed=3)
+    for batch in batches:
+        runs = batch.column("bytes").to_pylist()
+        if not runs:
+            continue
+        lengths = np.array([len(run) for run in runs])
+        sizes = lengths - LENGTH + 1
+        owner = np.repeat(np.arange(len(runs)), sizes)
+        low = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        keys = hashes.windows(hashes.sums(np.frombuffer(b"".join(runs), np.uint8)), LENGTH)[(np.cumsum(lengths) - lengths)[owner] + low]
+        rows = [batch.column(name).take(pa.array(owner)) for name in ("anchor", "content", "copies")]
+        yield pa.RecordBatch.from_arrays([*rows, pa.array(low.astype(np.int32)), pa.array(keys.view(np.int64))], ["anchor", "content", "copies", "low", "key"])
+
+
+def _repeats_by_key(runs: DataFrame) -> DataFrame:
+    """What :func:`_repeats_in_runs` finds, for anchors with any number of runs: no task holds all runs of one."""
+    passages = runs.mapInArrow(_passage_keys, "anchor bigint, content bigint, copies bigint, low int, key bigint")
+    # pinned for the same reason as in repeated_passages: a passage may stand in a third of all texts
+    twice = passages.groupBy("anchor", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor", "key").transform(pinned)
+    found = passages.filter("copies = 1").join(twice, ["anchor", "key"]).groupBy("anchor", "content").agg(F.collect_set("low").alias("lows"))
+    edge = lambda step: F.array_sort(F.filter("lows", lambda low: ~F.array_contains("lows", low + step)))
+    spans = found.select("anchor", "content", F.explode(F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))).alias("span"))
+    return spans.select("anchor", "content", F.col("span.first").alias("low"), (F.col("span.last") + LENGTH).alias("high"))
+
+
 def _repeats_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Which passages of the given runs also occur in another one; rows come sorted by anchor.
 
@@ -109,26 +137,28 @@ def _repeats_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield solve(held)
 
 
-def repeated_passages(documents: DataFrame) -> DataFrame:
+def repeated_passages(documents: DataFrame, array_bytes: int = ARRAY_BYTES) -> DataFrame:
     """Byte spans of every text that are covered by passages found more than once in the corpus.
 
     Takes place, mark and text, and returns place, mark and spans, an array of (low, high) that may overlap. Texts without such a span are left out.
+    Anchors with more than ``array_bytes`` around them are compared without suffix arrays, with the same result.
     """
     runs = _runs(documents)
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.min("content").alias("least"), F.max("content").alias("most")).filter("runs > 1")
+    size = F.sum(F.col("n") + LENGTH - 1).alias("size")
+    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), size, F.min("content").alias("least"), F.max("content").alias("most")).filter("runs > 1")
     # pinned, so that the join reads both sides from shuffles of their own and can split a frequent anchor
-    shared = shared.select("anchor", (F.col("least") == F.col("most")).alias("alike")).transform(pinned)
+    shared = shared.select("anchor", (F.col("least") == F.col("most")).alias("alike"), (F.col("size") > array_bytes).alias("large")).transform(pinned)
     found = runs.join(shared, "anchor").transform(pinned)
 
     # runs of equal content repeat each other as a whole; one of them is compared with other content around the anchor
-    contents = found.groupBy("anchor", "content", "alike").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("place", "mark", "start", "n")).alias("at")).transform(pinned)
-    asked = contents.filter("NOT alike").groupBy("at.place", "at.mark").agg(F.collect_list(F.struct("anchor", "content", "copies", "at.start", "at.n")).alias("asked"))
+    contents = found.groupBy("anchor", "content", "alike", "large").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("place", "mark", "start", "n")).alias("at")).transform(pinned)
+    asked = contents.filter("NOT alike").groupBy("at.place", "at.mark").agg(F.collect_list(F.struct("anchor", "content", "copies", "large", "at.start", "at.n")).alias("asked"))
     cut = F.substring(F.col("text").cast("binary"), F.col("run.start") + 1, F.col("run.n") + LENGTH - 1)
-    pieces = documents.join(asked, ["place", "mark"]).select("text", F.explode("asked").alias("run")).select("run.anchor", "run.content", "run.copies", cut.alias("bytes"))
+    pieces = documents.join(asked, ["place", "mark"]).select("text", F.explode("asked").alias("run")).select("run.anchor", "run.content", "run.copies", "run.large", cut.alias("bytes")).transform(pinned)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    compared = pieces.repartition(parts, "anchor").sortWithinPartitions("anchor", "content").mapInArrow(_repeats_in_runs, "anchor bigint, content bigint, low int, high int")
+    compared = pieces.filter("NOT large").drop("large").repartition(parts, "anchor").sortWithinPartitions("anchor", "content").mapInArrow(_repeats_in_runs, "anchor bigint, content bigint, low int, high int")
     equal = contents.filter("copies > 1").select("anchor", "content", F.lit(0).alias("low"), (F.col("at.n") + LENGTH - 1).alias("high"))
-    repeats = found.join(compared.union(equal), ["anchor", "content"])
+    repeats = found.join(compared.union(_repeats_by_key(pieces.filter("large"))).union(equal), ["anchor", "content"])
     spans = F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
     return repeats.groupBy("place", "mark").agg(F.collect_list(spans).alias("spans"))
 
@@ -149,7 +179,7 @@ def _identified() -> list:
     return [F.coalesce("doc_id", F.lit(NO_ID)).alias("place"), F.hash("text").alias("mark")]
 
 
-def removal_digests(documents: DataFrame) -> DataFrame:
+def removal_digests(documents: DataFrame, array_bytes: int = ARRAY_BYTES) -> DataFrame:
     """What removing repeated passages does to each text, as bytes: doc_id, n_bytes, n_removed, n_spans and kept_sha256.
 
     A byte goes if some string of LENGTH bytes around it also starts anywhere else in the corpus, the same text
@@ -171,7 +201,7 @@ def removal_digests(documents: DataFrame) -> DataFrame:
 
     # the same columns as the search reads, so that both use one shuffle of the texts
     texts = documents.select(*_identified(), "text")
-    rows = texts.join(repeated_passages(texts), ["place", "mark"], "left").select(
+    rows = texts.join(repeated_passages(texts, array_bytes), ["place", "mark"], "left").select(
         F.nullif("place", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"), "spans"
     )
     return rows.mapInArrow(digest, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")

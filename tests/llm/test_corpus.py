@@ -26,11 +26,12 @@ def test_suffix_order(letters):
         assert suffix_array.repeated_strings(text, starts, 12).tolist() == [counts[data[i : i + 12]] > 1 for i in starts]
 
 
-def test_repeated_passages(documents, rows):
+@pytest.mark.parametrize("array_bytes", [repeated_passages.ARRAY_BYTES, 1000, 0])  # 0: no anchor is compared by suffix arrays
+def test_repeated_passages(documents, rows, array_bytes):
     size = repeated_passages.LENGTH
     data = {doc_id: (text or "").encode() for doc_id, text, *_ in rows}
     counts = Counter(text[i : i + size] for text in data.values() for i in range(len(text) - size + 1))
-    for row in repeated_passages.removal_digests(documents).collect():
+    for row in repeated_passages.removal_digests(documents, array_bytes).collect():
         text = data[row.doc_id]
         gone = np.zeros(len(text) + 1, int)
         for i in range(len(text) - size + 1):

@@ -9,6 +9,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,9 @@ from fleetlens.operators.skew import salted_join
 from fleetlens.plans.cycles import CYCLE_RIDE_COLUMNS, _LAST_CYCLE_CTES, serving_frames, serving_frames_from
 from fleetlens.plans.curated import CURATED_FEEDS_SQL, curated_feed
 from fleetlens.plans.reports import lookup_keys, reports_for_keys
+from fleetlens.sources.buckets import BUCKETS, create_bucketed, replace_buckets, touched_buckets
 from fleetlens.sources.csvfiles import curated_lines, read_curated_csv
-from fleetlens.sources.store import TableStore, publish_table
+from fleetlens.sources.store import TableStore, output_root, publish_table
 from fleetlens.sources.tables import read_feed, read_table
 
 # Deliveries on or after this day form the later batch in the upsert and
@@ -107,17 +110,39 @@ def upsert_curated(stored: DataFrame, batch: DataFrame, spec: FeedSpec) -> DataF
     return untouched.unionByName(changed)
 
 
+def merge_delivery(
+    spark: SparkSession, table: str, batch: DataFrame, spec: FeedSpec, folder: str, buckets: int = BUCKETS
+) -> tuple[DataFrame, list[int]]:
+    """Merge ``batch`` into the bucketed curated ``table``; only partitions with keys of the batch are read and written.
+
+    ``folder`` is a new folder for their contents. Returns the merged rows of these partitions with ``action`` as in
+    :func:`upsert_curated`, and the partitions. Merging the same batch again changes no row.
+    """
+    touched = touched_buckets(batch, spec.key, buckets)
+    stored = spark.table(table).where(F.col("bucket").isin(touched)).drop("bucket")
+    merged = upsert_curated(stored, batch, spec)
+    if not touched:
+        return merged, touched
+    replace_buckets(spark, table, merged, spec.key, touched, folder, buckets)
+    return spark.read.schema(merged.schema).parquet(folder), touched
+
+
 def curated_upsert_query(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """Merge rides delivered from ``cutoff`` on into the curated rides delivered before it."""
+    """Merge rides delivered from ``cutoff`` on into the curated rides delivered before it.
+
+    The curated rides are a table of this run alone: its files stay, its name leaves the catalog at the end.
+    """
     rides = read_feed(spark, data_dir, RIDES, with_source=True)
     later = _delivered_from(cutoff)
-    stored = latest_feed_rows(rides.where(~later), RIDES)
-    store = TableStore(spark)
-    stored_path = store.write("curated_rides_upsert", stored)
-    merged = upsert_curated(spark.read.parquet(stored_path), rides.where(later), RIDES)
-    path = store.write("curated_rides_upsert_merge", merged)
-    store.write("curated_rides_upsert", spark.read.parquet(path).drop("action"))
-    return spark.read.parquet(path)
+    table = f"curated_rides_{uuid.uuid4().hex}"
+    folder = posixpath.join(output_root(spark), table)
+    before = posixpath.join(folder, "before")
+    create_bucketed(table, latest_feed_rows(rides.where(~later), RIDES), RIDES.key, before)
+    merged, touched = merge_delivery(spark, table, rides.where(later), RIDES, posixpath.join(folder, "merged"))
+    spark.sql(f"DROP TABLE {table}")
+    columns = [f"{field.name} {field.dataType.simpleString()}" for field in RIDES.schema]
+    others = spark.read.schema(", ".join([*columns, "bucket int"])).parquet(before).where(~F.col("bucket").isin(touched))
+    return merged.select(*RIDES.column_names, "action").unionByName(others.select(*RIDES.column_names, F.lit("unchanged").alias("action")))
 
 
 # ---------------------------------------------------------------------------

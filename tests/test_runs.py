@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from fleetlens.feeds import FEEDS, RIDES
 from fleetlens.operators.interval import within_intervals
 from fleetlens.operators.skew import hot_keys
-from fleetlens.plans import cycles, ingest, report_runs, reports, retention, stored
+from fleetlens.plans import cycles, ingest, maintenance, report_runs, reports, retention, stored
 from fleetlens.sources import lines as L
+from fleetlens.sources.buckets import create_bucketed, touched_buckets
 from fleetlens.sources.csvfiles import curated_lines, read_curated_csv
 from fleetlens.sources.store import TableStore
 from fleetlens.streaming.dedup import stream_source, streaming_dedup_rides
@@ -230,3 +231,25 @@ def test_only_the_latest_days_stay_stored(spark, out_dir, data_root):
     for table, frame in (("rides", "rides"), ("keymapped_deployments", "keymapped"), ("cycle_rides", "cycle_rides")):
         assert rows[days[2], table] == (frames[frame].count(), True)
     assert rows[days[1], "rides"] == (known(days[1])["rides"].count(), False)
+
+
+def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, out_dir):
+    ride = lambda key, day, amount: (key, "v", at(day), at(day, 1), None, None, None, None, amount)
+    table, spec = "rides_by_bucket", RIDES
+    create_bucketed(table, spark.createDataFrame([ride(f"r{i}", 2, 1.0) for i in range(100)], spec.schema), spec.key, f"{out_dir}/0", 16)
+    batch = spark.createDataFrame([ride("r1", 3, 2.0), ride("r2", 1, 3.0), ride("new", 1, 4.0), ride("r1", 3, 2.0)], spec.schema)
+    files = lambda: {row.bucket: row.path for row in spark.table(table).select("bucket", F.element_at(F.split(F.input_file_name(), "/"), -3).alias("path")).distinct().collect()}
+    try:
+        old = files()
+        first, touched = maintenance.merge_delivery(spark, table, batch, spec, f"{out_dir}/1", 16)
+        assert {r.ride_id: r.action for r in first.collect() if r.ride_id in ("r1", "r2", "new")} == {"r1": "updated", "r2": "unchanged", "new": "inserted"}
+        assert touched == touched_buckets(batch, spec.key, 16) and 0 < len(touched) <= 3
+        assert files() == old | dict.fromkeys(touched, "1")
+        merged = sorted(map(str, spark.table(table).collect()))
+        assert len(merged) == 101
+        again, _ = maintenance.merge_delivery(spark, table, batch, spec, f"{out_dir}/2", 16)
+        assert {r.action for r in again.collect()} == {"unchanged"}
+        assert sorted(map(str, spark.table(table).collect())) == merged
+        assert maintenance.merge_delivery(spark, table, batch.limit(0), spec, f"{out_dir}/3", 16)[0].count() == 0
+    finally:
+        spark.sql(f"DROP TABLE {table}")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fleetlens.plans import audit, curated, cycles, fleet, history, ingest, maintenance, replay, reports, stats, withdrawal
+from fleetlens.plans import audit, curated, cycles, fleet, history, ingest, maintenance, repair, replay, reports, stats, withdrawal
 from fleetlens.streaming import dedup as stream_dedup
 from fleetlens.streaming import ingest as stream_ingest
 from tests.oracle import assert_same_rows, duck
@@ -63,6 +63,7 @@ CASES = {
     "area_turnover": (fleet.area_turnover_query, fleet.AREA_TURNOVER_SQL),
     "curated_record_history": (history.curated_record_history_query, history.CURATED_RECORD_HISTORY_SQL),
     "revenue_ledger": (history.revenue_ledger_query, history.REVENUE_LEDGER_SQL),
+    "damaged_key_repair": (repair.damaged_key_repair_query, repair.DAMAGED_KEY_REPAIR_SQL),
     "withdraw_delivery": (withdrawal.withdraw_delivery_query, withdrawal.WITHDRAW_DELIVERY_SQL),
 }
 

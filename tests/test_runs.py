@@ -11,10 +11,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from fleetlens.feeds import FEEDS, RIDES
+from fleetlens.feeds import FEEDS, PICKUPS, RIDES
 from fleetlens.operators.interval import within_intervals
 from fleetlens.operators.skew import hot_keys
-from fleetlens.plans import cycles, ingest, maintenance, report_runs, reports, retention, stored
+from fleetlens.plans import cycles, ingest, maintenance, repair, report_runs, reports, retention, stored
 from fleetlens.sources import lines as L
 from fleetlens.sources.buckets import create_bucketed, touched_buckets
 from fleetlens.sources.csvfiles import curated_lines, read_curated_csv
@@ -253,3 +253,16 @@ def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, out_dir):
         assert maintenance.merge_delivery(spark, table, batch.limit(0), spec, f"{out_dir}/3", 16)[0].count() == 0
     finally:
         spark.sql(f"DROP TABLE {table}")
+
+
+def test_codes_are_repaired_from_the_same_vehicle(spark):
+    pickups = [
+        ("first", " v\t", "000000", at(1)), ("good", "v", " ab12cd\n", at(2)), ("later", "v", None, at(3)), ("tie", "v", "AA12CD", at(5)),
+        ("tied", "v", "ZZ12CD", at(5)), ("at the tie", "v", "short", at(5)), ("no time", "v", "?", None), ("no vehicle", " ", "", at(2)), ("other", "w", "ÄB12CD", at(2)),
+    ]
+    rows = spark.createDataFrame([(key, vehicle, code, time, None) for key, vehicle, code, time in pickups], "task_id string, vehicle_id string, qr_code string, time_task_created timestamp, time_task_resolved timestamp")
+    fixed = repair.repaired_codes(repair.repaired_vehicles(rows)).select(*PICKUPS.column_names)
+    want = {"first": "AB12CD", "good": "AB12CD", "later": "AB12CD", "tie": "AA12CD", "tied": "ZZ12CD", "at the tie": "AA12CD", "no time": None, "no vehicle": None, "other": None}
+    assert {r.task_id: r.qr_code for r in fixed.collect()} == want
+    again = repair.repaired_codes(repair.repaired_vehicles(fixed)).select(*PICKUPS.column_names)
+    assert sorted(map(str, again.collect())) == sorted(map(str, fixed.collect()))

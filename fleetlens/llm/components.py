@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetlens.sources.store import pinned
 
 
+#: A task takes about so many links at least.
+TASK_LINKS = 250_000
+
+
 def _to_least(links: DataFrame, keep_own: bool) -> DataFrame:
     """Link the neighbours of every node to the least one among them and the node itself."""
     least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
@@ -17,6 +21,11 @@ def _to_least(links: DataFrame, keep_own: bool) -> DataFrame:
     return moved.filter("a > b").distinct()
 
 
+def _digest(links: DataFrame) -> Row:
+    """Equal for equal sets of links."""
+    return links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The least node that each linked node can reach.
 
@@ -26,13 +35,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     reliable checkpoint, so lost executors don't repeat earlier ones. Nothing but a count and a sum reaches the driver.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct().transform(pinned)
-    state = None
+    state = _digest(links)
     while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
         larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        links = _to_least(larger, keep_own=True).transform(pinned)
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        # a round never makes more links than twice those before it, so few links take few tasks
+        links = _to_least(larger, keep_own=True).coalesce(1 + state[0] // TASK_LINKS).transform(pinned)
+        before, state = state, _digest(links)
+        if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
-        state = now

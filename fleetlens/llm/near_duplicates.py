@@ -69,20 +69,19 @@ def _alike(batches: Iterator[pa.RecordBatch], least_percent: int) -> Iterator[pa
             both.sort()
             shared = int((both[1:] == both[:-1]).sum())
             ends.append(100 * shared >= least_percent * (len(both) - shared))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(ends, pa.bool_()))
+        yield pa.RecordBatch.from_arrays([batch.column("group_a"), batch.column("group_b")], ["a", "b"]).filter(pa.array(ends, pa.bool_()))
 
 
-def _starred(members: DataFrame, centres: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs of each bucket's members with its centre, whose fields are doc_id and n_shingles."""
-    sizes = F.least("n_shingles", "centre.n_shingles") * 100 >= F.greatest("n_shingles", "centre.n_shingles") * least_percent
-    pairs = members.join(centres, "bucket").filter(sizes)  # sets of such different sizes can't be similar enough
-    return pairs.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).filter("a != b").distinct().transform(pinned)
-
+def _links(members: DataFrame, centres: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """Links between the groups of each bucket's members and the group of its centre, where both whole sets are similar enough.
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
+    ``members`` and the field ``centre`` have doc_id, n_shingles and group.
+    """
+    sizes = F.least("n_shingles", "centre.n_shingles") * 100 >= F.greatest("n_shingles", "centre.n_shingles") * least_percent
+    pairs = members.join(centres, "bucket").filter(sizes).filter("group != centre.group")  # sets of such different sizes can't be similar enough
+    pairs = pairs.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"), F.col("group").alias("group_a"), F.col("centre.group").alias("group_b")).distinct().transform(pinned)
     one, other = (sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(name)) for end, name in (("a", "one"), ("b", "other")))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(lambda batches: _alike(batches, least_percent), "a bigint, b bigint")
+    return pairs.join(one, "a").join(other, "b").select("group_a", "group_b", "one", "other").mapInArrow(lambda batches: _alike(batches, least_percent), "a bigint, b bigint")
 
 
 def _fresh_keys(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
@@ -96,30 +95,33 @@ def _fresh_keys(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Rec
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("doc_id", "n_shingles", "group")), pa.array(out, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "group", "buckets"])
 
 
-def _joined_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """Which groups of documents belong together after all, as ``node`` and ``component``.
+def _moved(rows: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``rows`` with each group replaced by the component that it belongs to, if any."""
+    if components is None:
+        return rows
+    found = components.select(F.col("node").alias("group"), "component")
+    return rows.join(found, "group", "left").withColumn("group", F.coalesce("component", "group")).drop("component")
+
+
+def _joined_groups(shared: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame | None:
+    """Which groups of documents belong together after all, as ``node`` and ``component``; None if no groups do.
 
     A centre may be unlike two members that are like each other. So wherever a bucket holds several groups, their documents
     are searched again with other centres, under fresh keys of one band and longer ones of two. The keys of each round come
     from another hash of the sets, so what one round misses the next one finds as if it were new. The search ends once a
     round links nothing more.
     """
-    own = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
+    own = shared.select("doc_id", "n_shingles", "group", F.explode("buckets").alias("bucket"))
     mixed = own.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least != most").select("bucket")
     found = own.join(mixed, "bucket", "left_semi").groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"), F.min("group").alias("group"))
     open_ = found.join(sets.select("doc_id", "shingles"), "doc_id").transform(pinned)
-    joined = open_.sparkSession.createDataFrame([], "node bigint, component bigint")
-    links = None
+    links = joined = None
     for round_ in itertools.count(1):
         fresh = open_.mapInArrow(functools.partial(_fresh_keys, seed=round_), "doc_id bigint, n_shingles bigint, group bigint, buckets array<bigint>")
-        now = fresh.join(joined, F.col("group") == F.col("node"), "left").withColumn("now", F.coalesce("component", "group"))
-        keys = now.select("doc_id", "n_shingles", "now", F.explode("buckets").alias("bucket"))
-        centre = F.max(F.struct(F.xxhash64("doc_id", "bucket").alias("by"), "doc_id", "n_shingles", "now")).alias("centre")
-        centres = keys.groupBy("bucket").agg(centre, F.min("now").alias("least"), F.max("now").alias("most")).filter("least != most").drop("least", "most").transform(pinned)
-        apart = keys.join(centres.select("bucket", F.col("centre.now").alias("there")), "bucket").filter("now != there")
-        new = _confirmed(_starred(apart, centres, least_percent), sets, least_percent)
-        group = lambda end: open_.select(F.col("doc_id").alias(end), F.col("group").alias(f"group_{end}"))
-        new = new.join(group("a"), "a").join(group("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct().transform(pinned)
+        keys = _moved(fresh, joined).select("doc_id", "n_shingles", "group", F.explode("buckets").alias("bucket"))
+        centre = F.max(F.struct(F.xxhash64("doc_id", "bucket").alias("by"), "doc_id", "n_shingles", "group")).alias("centre")
+        centres = keys.groupBy("bucket").agg(centre, F.min("group").alias("least"), F.max("group").alias("most")).filter("least != most").select("bucket", "centre").transform(pinned)
+        new = _links(keys, centres, open_, least_percent).distinct().transform(pinned)
         if new.isEmpty():
             return joined
         links = new if links is None else links.union(new)
@@ -158,24 +160,23 @@ def near_duplicates(documents: DataFrame, least_percent: int = LEAST_PERCENT) ->
 
     texts = documents.select("doc_id", "text")
     sketches = map_blocks(texts, sketch, "doc_id bigint, n_shingles bigint, set_key binary, buckets array<bigint>").transform(pinned)
-    usable = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    groups = usable.groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    heads = usable.join(groups, "set_key").filter("doc_id = first").select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    # equal sets have equal sizes and buckets
+    same = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
+    heads = same.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets")).transform(pinned)
 
     # pinned sides of joins let Spark split a bucket that many documents share
-    full = heads.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").transform(pinned)
-    members = heads.join(full, "bucket").transform(pinned)
-    reach = members.groupBy("doc_id").agg(F.sum("members").alias("reach"))
-    ranked = members.select("bucket", "doc_id", "n_shingles").join(reach, "doc_id").select("bucket", F.struct("reach", (-F.col("doc_id")).alias("last"), "doc_id", "n_shingles").alias("centre"))
-    centres = ranked.groupBy("bucket").agg(F.max("centre").alias("centre")).transform(pinned)
-    asked = members.select("doc_id").distinct()
+    keys = heads.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    full = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").transform(pinned)
+    shared = keys.join(full, "bucket").groupBy("doc_id", "n_shingles").agg(F.sum("members").alias("reach"), F.collect_list("bucket").alias("buckets"))
+    shared = shared.withColumn("group", F.col("doc_id")).transform(pinned)
+    members = shared.select("doc_id", "n_shingles", "group", "reach", F.explode("buckets").alias("bucket"))
+    centre = F.max(F.struct("reach", (-F.col("doc_id")).alias("last"), "doc_id", "n_shingles", "group")).alias("centre")
+    centres = members.groupBy("bucket").agg(centre).transform(pinned)
     # an id with several texts has several sets, and is linked by any of them
-    sets = map_blocks(texts.join(asked, "doc_id", "left_semi"), sets_of, "doc_id bigint, set_key binary, shingles binary").dropDuplicates(["doc_id", "set_key"]).transform(pinned)
-    linked = connected_components(_confirmed(_starred(members, centres, least_percent), sets, least_percent))
-    joined = _joined_groups(members, linked, sets, least_percent)
-    alone = members.select(F.col("doc_id").alias("node")).distinct().join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("group"))
-    reached = alone.join(joined.withColumnRenamed("node", "group"), "group", "left").select(F.col("node").alias("first"), F.coalesce("component", "group").alias("component"))
-    found = groups.join(reached, "first", "left").select("set_key", F.coalesce("component", "first").alias("component"))
+    sets = map_blocks(texts.join(shared, "doc_id", "left_semi"), sets_of, "doc_id bigint, set_key binary, shingles binary").dropDuplicates(["doc_id", "set_key"]).transform(pinned)
+    linked = connected_components(_links(members, centres, sets, least_percent))
+    joined = _joined_groups(_moved(shared, linked), sets, least_percent)
+    found = _moved(_moved(heads.select("set_key", F.col("doc_id").alias("group")), linked), joined).withColumnRenamed("group", "component")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
     return (
         sketches.select("doc_id", "n_shingles", "set_key")

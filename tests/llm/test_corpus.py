@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fleetlens.llm import licences, line_dedup, near_duplicates, packing, pieces, quality, repeated_passages, repetition, suffix_array, syncmers, toxicity
+from fleetlens.llm import components, licences, line_dedup, near_duplicates, packing, pieces, quality, repeated_passages, repetition, suffix_array, syncmers, toxicity
 from fleetlens.llm.components import connected_components
+from fleetlens.sources.store import pinned
 from tests.llm.conftest import invented
 
 
@@ -181,6 +182,25 @@ def test_components(spark):
     assert len(rows) == len(group)
 
 
+def test_few_links_take_few_tasks(spark, monkeypatch):
+    """Links that are stars already take one round, and its result lies in one partition."""
+    sizes = []
+
+    def counted(df):
+        out = pinned(df)
+        sizes.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(components, "pinned", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = components.connected_components(spark.createDataFrame([(i, i % 3) for i in range(3, 60)], "a bigint, b bigint")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.node: r.component for r in rows} == {i: i % 3 for i in range(60)}
+    assert sizes == [8, 1]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: bad ones repeat symbols, toxic ones hold two made-up insults."""

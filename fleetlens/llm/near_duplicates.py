@@ -100,7 +100,7 @@ def _moved(rows: DataFrame, components: DataFrame | None) -> DataFrame:
     if components is None:
         return rows
     found = components.select(F.col("node").alias("group"), "component")
-    return rows.join(found, "group", "left").withColumn("group", F.coalesce("component", "group")).drop("component")
+    return rows.join(found, "group", "left").withColumn("group", F.coalesce("component", "group")).select(rows.columns)
 
 
 def _joined_groups(shared: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame | None:

@@ -49,7 +49,8 @@ class ChunkTable:
         self._clear()
 
     def _clear(self) -> None:
-        self._rows: dict[int, int] = {}
+        # sorted hashes with the row of each: a dict of as many Python numbers takes ten times the memory
+        self._keys, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.columns = tuple(map(Ragged, self._dtypes))
 
     def rows_of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, opens: np.ndarray) -> np.ndarray:
@@ -59,13 +60,21 @@ class ChunkTable:
         keys = self._hashes.spans(self._hashes.sums(data), starts, ends) ^ opens.astype(np.uint64)
         codes, n = labels_of(keys)
         first = first_places(codes, n)
-        known = np.fromiter((self._rows.get(key, -1) for key in keys[first].tolist()), np.int64, n)
+        order = np.argsort(keys[first])
+        wanted = keys[first[order]]
+        places = np.searchsorted(self._keys, wanted)
+        there = np.append(self._keys, np.uint64(0))[places] == wanted
+        there &= places < len(self._keys)
+        known = np.full(n, -1, np.int64)
+        known[order[there]] = self._rows[places[there]]
         if len(missing := np.flatnonzero(known < 0)):
             at = first[missing]
             text = data.tobytes()
             columns = self._encode([(text[a:b], o) for a, b, o in zip(starts[at].tolist(), ends[at].tolist(), opens[at].tolist(), strict=True)])
             known[missing] = np.arange(len(self._rows), len(self._rows) + len(missing))
-            self._rows.update(zip(keys[at].tolist(), known[missing].tolist(), strict=True))
+            fresh = order[~there]
+            self._keys = np.insert(self._keys, places[~there], keys[first[fresh]])
+            self._rows = np.insert(self._rows, places[~there], known[fresh])
             for column, rows in zip(self.columns, columns, strict=True):
                 column.extend(rows)
         return known[codes]

@@ -27,8 +27,8 @@ from fleetlens.sources.tables import read_table
 WINDOW = 2048
 #: Closes every document.
 END_ID = 1
-#: Bytes of text that are encoded at once.
-BLOCK_BYTES = 1 << 21
+#: Bytes of text that are encoded at once. A worker keeps much of the memory that this takes.
+BLOCK_BYTES = 1 << 19
 #: Tokens that one index covers on average; a task builds one index after another.
 SHARD_TOKENS = 1 << 22
 #: Documents with a common rare term that are compared at once; more are first sorted by their other rare terms.
@@ -61,7 +61,8 @@ class TextEncoder:
 
     def __init__(self, vocabulary: bytes, special_tokens: bool) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        self._whole, self._plain = (Tokenizer.from_str(vocabulary.decode()) for _ in range(2))
+        self._plain = Tokenizer.from_str(vocabulary.decode())
+        self._whole = Tokenizer.from_str(vocabulary.decode()) if special_tokens else self._plain
         self._plain.encode_special_tokens = True
         self._special = [token.content.encode() for token in self._plain.get_added_tokens_decoder().values()] if special_tokens else []
         known = self._plain.get_vocab()
@@ -83,7 +84,8 @@ class TextEncoder:
     def texts(self, block: TextBlock) -> list[np.ndarray]:
         """The ids of each text of a block."""
         starts, ends, opens, first = cut_texts(_token_cuts(block.data), block.offsets)
-        ids, places = self._table.columns[0].take(self._table.rows_of(block.data, starts, ends, np.zeros(len(opens), bool)))
+        rows = self._table.rows_of(block.data, starts, ends, np.zeros(len(opens), bool))  # first, as it may empty the table
+        ids, places = self._table.columns[0].take(rows)
         at = places[first].tolist()
         out = [ids[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
         data = block.data.tobytes() if self._special else b""

@@ -6,12 +6,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm import licences, packing, pieces, repetition, syncmers
+from fleetlens.llm.text_blocks import text_blocks
 from tests.llm.conftest import invented
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -156,3 +158,12 @@ def test_short_texts_are_like_their_edits_only():
         assert near(text, text[:20] + other[:17]) > 0.2
         assert near(text, text * 20) > 0  # a long text has no fine anchors, so the coarse ones decide
         assert [near(text, other), near(text, ""), near("", ""), near("ab", "ab"), near("ab", "ac")] == [0, 0, 1, 1, 0]
+
+
+def test_ids_after_the_chunk_table_was_emptied():
+    encoder = packing.TextEncoder(packing.read_vocabulary("byte_bpe_50k.json"), special_tokens=False)
+    encoder._table._limit = 20
+    batch = pa.RecordBatch.from_arrays([pa.array([invented(seed, 40) for seed in range(12)])], ["text"])
+    with np.errstate(over="ignore"):
+        found = [ids.tolist() for block in text_blocks([batch], limit=300) for ids in encoder.texts(block)]
+    assert found == [encoder._plain.encode(text, add_special_tokens=False).ids for text in batch.column("text").to_pylist()]

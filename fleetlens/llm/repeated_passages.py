@@ -23,6 +23,8 @@ ANCHOR = 48
 #: Bytes around one anchor that go into one suffix array; an array holds at most twice as many. The passages of a more
 #: frequent anchor are counted by their hashes instead, which tasks share.
 ARRAY_BYTES = 1 << 20
+#: Neighbouring passages of such a frequent anchor that are first compared as one.
+BLOCK = 13
 
 #: Stands for a missing doc_id.
 NO_ID = -(2**63)
@@ -77,28 +79,72 @@ def _runs(texts: DataFrame) -> DataFrame:
     return map_blocks(texts, compute, "place bigint, mark int, start int, n int, anchor bigint, content bigint")
 
 
-def _passage_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per passage of the given runs: where it starts in its run, and a hash of its bytes."""
-    hashes = SpanHash(seed=3)
+def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of up to BLOCK neighbouring passages of the given runs: where each starts, its passages, and a hash of its bytes.
+
+    Blocks are cut at fixed distances from the anchor, so that runs with equal bytes around it have equal blocks there.
+    """
+    anchors, hashes = SpanHash(seed=2), SpanHash(seed=3)
     for batch in batches:
         runs = batch.column("bytes").to_pylist()
         if not runs:
             continue
         lengths = np.array([len(run) for run in runs])
-        sizes = lengths - LENGTH + 1
+        first, sizes = np.cumsum(lengths) - lengths, lengths - LENGTH + 1
+        data = np.frombuffer(b"".join(runs), np.uint8)
+        windows = anchors.windows(anchors.sums(data), ANCHOR)
+        places = np.flatnonzero(windows == np.repeat(batch.column("anchor").to_numpy().view(np.uint64), lengths)[: len(windows)])
+        at = places[np.searchsorted(places, first + sizes - 1)] - first  # the anchor is the leftmost in the last passage, too
         owner = np.repeat(np.arange(len(runs)), sizes)
         low = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        keys = hashes.windows(hashes.sums(np.frombuffer(b"".join(runs), np.uint8)), LENGTH)[(np.cumsum(lengths) - lengths)[owner] + low]
-        rows = [batch.column(name).take(pa.array(owner)) for name in ("anchor", "content", "copies")]
-        yield pa.RecordBatch.from_arrays([*rows, pa.array(low.astype(np.int32)), pa.array(keys.view(np.int64))], ["anchor", "content", "copies", "low", "key"])
+        block = (at[owner] - low) // BLOCK
+        opens = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (block[1:] != block[:-1]))))
+        n = np.diff(np.append(opens, len(owner)))
+        starts = first[owner[opens]] + low[opens]
+        keys = hashes.spans(hashes.sums(data), starts, starts + n - 1 + LENGTH)
+        rows = [batch.column(name).take(pa.array(owner[opens])) for name in ("anchor", "content", "copies")]
+        columns = [*rows, pa.array(low[opens].astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(keys.view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "copies", "low", "n", "key"])
 
 
-def _repeats_by_key(runs: DataFrame) -> DataFrame:
-    """What :func:`_repeats_in_runs` finds, for anchors with any number of runs: no task holds all runs of one."""
-    passages = runs.mapInArrow(_passage_keys, "anchor bigint, content bigint, copies bigint, low int, key bigint")
+def _passage_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per passage of the given blocks: where it starts in its run, and a hash of its bytes."""
+    hashes = SpanHash(seed=3)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        runs, blocks = batch.column("bytes").to_pylist(), batch.column("blocks")
+        ends = np.cumsum([len(run) for run in runs])
+        run = np.repeat(np.arange(len(runs)), np.diff(blocks.offsets.to_numpy()))
+        start, n, single = (part.to_numpy(zero_copy_only=False) for part in blocks.flatten().flatten())
+        owner = np.repeat(np.arange(len(run)), n)
+        low = start[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+        keys = hashes.windows(hashes.sums(np.frombuffer(b"".join(runs), np.uint8)), LENGTH)[np.append(0, ends[:-1])[run[owner]] + low]
+        rows = [batch.column(name).take(pa.array(run[owner])) for name in ("anchor", "content")]
+        yield pa.RecordBatch.from_arrays([*rows, pa.array(single[owner]), pa.array(low.astype(np.int32)), pa.array(keys.view(np.int64))], ["anchor", "content", "single", "low", "key"])
+
+
+def repeated_parts(runs: DataFrame) -> DataFrame:
+    """Neighbouring passages (``n`` from ``low`` on) of the given runs that also occur in another run; each passage once.
+
+    Blocks of equal bytes repeat each other as a whole. Only one of them is compared with other blocks, passage by passage,
+    so a text that holds a frequent passage takes a row per block, and one per passage only where the frequent one ends.
+    """
+    blocks = runs.mapInArrow(_block_keys, "anchor bigint, content bigint, copies bigint, low int, n int, key bigint").transform(pinned)
     # pinned for the same reason as in repeated_passages: a passage may stand in a third of all texts
+    seen = blocks.groupBy("anchor", "key").agg(F.count(F.lit(1)).alias("runs"), F.min(F.struct("content", "copies", "low", "n")).alias("first")).transform(pinned)
+    whole = blocks.filter("copies = 1").join(seen.filter("runs > 1").select("anchor", "key"), ["anchor", "key"]).select("anchor", "content", "low", "n")
+    block = F.struct("first.low", "first.n", F.expr("runs = 1 AND first.copies = 1").alias("single"))
+    firsts = seen.groupBy("anchor", "first.content").agg(F.collect_list(block).alias("blocks"))
+    passages = runs.select("anchor", "content", "bytes").join(firsts, ["anchor", "content"]).mapInArrow(_passage_keys, "anchor bigint, content bigint, single boolean, low int, key bigint").transform(pinned)
     twice = passages.groupBy("anchor", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor", "key").transform(pinned)
-    found = passages.filter("copies = 1").join(twice, ["anchor", "key"]).groupBy("anchor", "content").agg(F.collect_set("low").alias("lows"))
+    return whole.union(passages.filter("single").join(twice, ["anchor", "key"]).select("anchor", "content", "low", F.lit(1).alias("n")))
+
+
+def _repeats_by_key(runs: DataFrame) -> DataFrame:
+    """What :func:`_repeats_in_runs` finds, for anchors with any number of runs: no task holds all runs of one."""
+    lows = F.flatten(F.collect_list(F.sequence("low", F.col("low") + F.col("n") - 1))).alias("lows")
+    found = repeated_parts(runs).groupBy("anchor", "content").agg(lows)
     edge = lambda step: F.array_sort(F.filter("lows", lambda low: ~F.array_contains("lows", low + step)))
     spans = found.select("anchor", "content", F.explode(F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))).alias("span"))
     return spans.select("anchor", "content", F.col("span.first").alias("low"), (F.col("span.last") + LENGTH).alias("high"))

@@ -45,6 +45,26 @@ def test_repeated_passages(documents, rows, array_bytes):
         assert (row.n_bytes, row.n_removed, row.n_spans, row.kept_sha256) == (len(text), gone.sum(), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_frequent_passage_takes_few_rows(spark):
+    """One passage in many made-up texts: its repeats are found in blocks, not one by one."""
+    size = repeated_passages.LENGTH
+    passage, texts = invented(3, 90), []
+    for seed in range(40):
+        texts.append(f"{invented(100 + seed, 30)} {passage} {invented(200 + seed, 30)}".encode())
+    data, hashes = np.frombuffer(b"".join(texts), np.uint8), repeated_passages.SpanHash(seed=2)
+    found = repeated_passages.anchored_runs(data, np.cumsum([0, *map(len, texts)]), hashes)
+    runs = {}
+    for text, start, n, anchor, content in zip(*found.values(), strict=True):
+        runs.setdefault((int(anchor.view(np.int64)), int(content.view(np.int64))), []).append(texts[text][start : start + n - 1 + size])
+    rows = [(*key, len(same), same[0]) for key, same in runs.items()]
+    counts = Counter((row[0], row[3][i : i + size]) for row in rows for i in range(len(row[3]) - size + 1))
+    repeats = {(*row[:2], i) for row in rows if row[2] == 1 for i in range(len(row[3]) - size + 1) if counts[row[0], row[3][i : i + size]] > 1}
+    parts = repeated_passages.repeated_parts(spark.createDataFrame(rows, "anchor bigint, content bigint, copies bigint, bytes binary")).collect()
+    places = [(part.anchor, part.content, part.low + i) for part in parts for i in range(part.n)]
+    assert len(places) == len(set(places)) and set(places) == repeats
+    assert 0 < 3 * len(parts) < len(repeats)
+
+
 def test_repeated_lines(documents, rows):
     seen: set = set()
     lines: set = set()

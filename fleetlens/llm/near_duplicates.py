@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -23,6 +23,8 @@ LEAST_PERCENT = 85
 #: The hash range is cut into BINS bins; BANDS bands of ROWS bins each make the bucket keys.
 BIN_BITS, BANDS, ROWS = 7, 25, 5
 BINS = 1 << BIN_BITS
+#: To how many documents of its bucket a document is compared when groups are searched for further links.
+CENTRES = 4
 
 #: For each bin, the order in which an empty one looks for a filled bin to borrow from.
 _BORROW = np.random.default_rng(8).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
@@ -103,29 +105,40 @@ def _moved(rows: DataFrame, components: DataFrame | None) -> DataFrame:
     return rows.join(found, "group", "left").withColumn("group", F.coalesce("component", "group")).select(rows.columns)
 
 
+def _uncompared(keys: DataFrame, centres: int) -> DataFrame:
+    """Documents that share a bucket with one of another group to which they may not have been compared.
+
+    Each bucket's members have been compared to so many of them, so a bucket with one member more holds no such pair.
+    """
+    mixed = keys.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count(F.lit(1)).alias("members"))
+    found = keys.join(mixed.filter(f"least != most AND members > {centres + 1}").select("bucket"), "bucket", "left_semi")
+    return found.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"), F.min("group").alias("group"))
+
+
 def _joined_groups(shared: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame | None:
     """Which groups of documents belong together after all, as ``node`` and ``component``; None if no groups do.
 
-    A centre may be unlike two members that are like each other. So wherever a bucket holds several groups, their documents
-    are searched again with other centres, under fresh keys of one band and longer ones of two. The keys of each round come
-    from another hash of the sets, so what one round misses the next one finds as if it were new. The search ends once a
-    round links nothing more.
+    A centre may be unlike two members that are like each other. So wherever a bucket leaves documents of several groups
+    uncompared, they are searched again with several other centres, under fresh keys of one band and longer ones of two. The keys of
+    each round come from another hash of the sets, so what one round misses the next one finds as if it were new. A round
+    takes only the documents that the one before left uncompared. The search ends once a round links nothing more.
     """
-    own = shared.select("doc_id", "n_shingles", "group", F.explode("buckets").alias("bucket"))
-    mixed = own.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least != most").select("bucket")
-    found = own.join(mixed, "bucket", "left_semi").groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"), F.min("group").alias("group"))
-    open_ = found.join(sets.select("doc_id", "shingles"), "doc_id").transform(pinned)
+    rest = _uncompared(shared.select("doc_id", "n_shingles", "group", F.explode("buckets").alias("bucket")), 1)
+    open_ = rest.join(sets.select("doc_id", "shingles"), "doc_id").transform(pinned)
     links = joined = None
     for round_ in itertools.count(1):
         fresh = open_.mapInArrow(functools.partial(_fresh_keys, seed=round_), "doc_id bigint, n_shingles bigint, group bigint, buckets array<bigint>")
-        keys = _moved(fresh, joined).select("doc_id", "n_shingles", "group", F.explode("buckets").alias("bucket"))
-        centre = F.max(F.struct(F.xxhash64("doc_id", "bucket").alias("by"), "doc_id", "n_shingles", "group")).alias("centre")
-        centres = keys.groupBy("bucket").agg(centre, F.min("group").alias("least"), F.max("group").alias("most")).filter("least != most").select("bucket", "centre").transform(pinned)
+        keys = _moved(fresh, joined).select("doc_id", "n_shingles", "group", F.explode("buckets").alias("bucket")).transform(pinned)
+        mixed = keys.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least != most").select("bucket")
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id", "bucket"), "doc_id"))
+        chosen = keys.withColumn("place", place).filter(F.col("place") <= CENTRES).join(mixed, "bucket", "left_semi")
+        centres = chosen.select("bucket", F.struct("doc_id", "n_shingles", "group").alias("centre")).transform(pinned)
         new = _links(keys, centres, open_, least_percent).distinct().transform(pinned)
         if new.isEmpty():
             return joined
         links = new if links is None else links.union(new)
         joined = connected_components(links)
+        open_ = open_.join(_uncompared(_moved(keys, joined), CENTRES).select("doc_id"), "doc_id", "left_semi").transform(pinned)
 
 
 def near_duplicates(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:

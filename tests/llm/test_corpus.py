@@ -157,6 +157,28 @@ def test_chains_of_versions_lose_no_link(spark):
     assert all(group[k] % 80 == k % 80 for k in texts)
 
 
+def test_only_uncompared_documents_are_searched_again(spark, monkeypatch):
+    """Made-up texts in chains of versions: once most are in one group with their neighbours, later rounds leave them out."""
+    pick, texts, searched = random.Random(3), {}, []
+    for chain in range(20):
+        words = [f"w{pick.randrange(10**9)}" for _ in range(300)]
+        for version in range(40):
+            texts[version * 20 + chain] = " ".join(words)
+            for _ in range(3):
+                words[pick.randrange(300)] = f"w{pick.randrange(10**9)}"
+    links = near_duplicates._links
+
+    def counted(members, *args):
+        searched.append(members.select("doc_id").distinct().count())
+        return links(members, *args)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    assert all(r.component_id % 20 == r.doc_id % 20 for r in rows)
+    first, *later = searched[1:]
+    assert first > 0 and later and max(later) < first / 2, searched
+
+
 def test_near_duplicates_through_a_hub(spark):
     """Copies that are alike only to the text they were made from are one group; an unlike text stays alone."""
     base = invented(5, 400).split()

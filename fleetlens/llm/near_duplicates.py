@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -25,6 +25,8 @@ BIN_BITS, BANDS, ROWS = 7, 25, 5
 BINS = 1 << BIN_BITS
 #: To how many documents of its bucket a document is compared when groups are searched for further links.
 CENTRES = 4
+#: How many 64-bit words the bitmap of a shingle set has.
+BITMAP_WORDS = 16
 
 #: For each bin, the order in which an empty one looks for a filled bin to borrow from.
 _BORROW = np.random.default_rng(8).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
@@ -62,6 +64,27 @@ def bucket_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A set as a small bitmap: each shingle sets the bit that its hash falls on."""
+    bits = np.zeros(64 * BITMAP_WORDS, np.uint8)
+    bits[shingles % np.uint64(len(bits))] = 1
+    return np.packbits(bits).view(np.int64)
+
+
+def _may_be_alike(least_percent: int) -> Column:
+    """False only where the bitmaps of a document and its centre prove that their sets are too different.
+
+    A bit that only one of them has stands for at least one shingle that the other lacks.
+    """
+
+    def shared_at_most(size: str, own: str, other: str) -> Column:
+        lacking = (F.bit_count(F.col(own)[i].bitwiseAND(F.bitwise_not(F.col(other)[i]))) for i in range(BITMAP_WORDS))
+        return F.col(size) - functools.reduce(Column.__add__, lacking)
+
+    shared = F.least(shared_at_most("n_shingles", "bits", "centre.bits"), shared_at_most("centre.n_shingles", "centre.bits", "bits"))
+    return shared * 100 >= (F.col("n_shingles") + F.col("centre.n_shingles") - shared) * least_percent
+
+
 def _alike(batches: Iterator[pa.RecordBatch], least_percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ends = []
@@ -77,24 +100,33 @@ def _alike(batches: Iterator[pa.RecordBatch], least_percent: int) -> Iterator[pa
 def _links(members: DataFrame, centres: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Links between the groups of each bucket's members and the group of its centre, where both whole sets are similar enough.
 
-    ``members`` and the field ``centre`` have doc_id, n_shingles and group.
+    ``members`` and the field ``centre`` have doc_id, n_shingles and group. If they have ``bits``, the sets' bitmaps, whole sets
+    are read only for pairs that these leave open.
     """
-    sizes = F.least("n_shingles", "centre.n_shingles") * 100 >= F.greatest("n_shingles", "centre.n_shingles") * least_percent
+    sizes = _may_be_alike(least_percent) if "bits" in members.columns else F.least("n_shingles", "centre.n_shingles") * 100 >= F.greatest("n_shingles", "centre.n_shingles") * least_percent
     pairs = members.join(centres, "bucket").filter(sizes).filter("group != centre.group")  # sets of such different sizes can't be similar enough
     pairs = pairs.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"), F.col("group").alias("group_a"), F.col("centre.group").alias("group_b")).distinct().transform(pinned)
     one, other = (sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(name)) for end, name in (("a", "one"), ("b", "other")))
     return pairs.join(one, "a").join(other, "b").select("group_a", "group_b", "one", "other").mapInArrow(lambda batches: _alike(batches, least_percent), "a bigint, b bigint")
 
 
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = [bitmap(np.frombuffer(shingles.as_buffer(), np.uint64)) for shingles in batch.column("shingles")]
+        sizes = pa.array([len(shingles.as_buffer()) // 8 for shingles in batch.column("shingles")], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(bits, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "bits"])
+
+
 def _fresh_keys(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Bucket keys of whole shingle sets under another hash: one for each band, and one for each two neighbouring bands."""
     with np.errstate(over="ignore"):
         for batch in batches:
-            out = []
+            out, sizes = [], []
             for shingles in batch.column("shingles"):
+                sizes.append(len(shingles.as_buffer()) // 8)
                 keys = bucket_keys(np.sort(mix(np.frombuffer(shingles.as_buffer(), np.uint64) ^ mix(np.full(1, seed, np.uint64)))))
                 out.append(np.concatenate((keys, mix(keys.view(np.uint64) + mix(np.roll(keys, 1).view(np.uint64))).view(np.int64))))
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("doc_id", "n_shingles", "group")), pa.array(out, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "group", "buckets"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), batch.column("group"), pa.array(out, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "group", "buckets"])
 
 
 def _moved(rows: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -125,20 +157,24 @@ def _joined_groups(shared: DataFrame, sets: DataFrame, least_percent: int) -> Da
     """
     rest = _uncompared(shared.select("doc_id", "n_shingles", "group", F.explode("buckets").alias("bucket")), 1)
     open_ = rest.join(sets.select("doc_id", "shingles"), "doc_id").transform(pinned)
+    bitmaps = open_.mapInArrow(_bitmaps, "doc_id bigint, n_shingles bigint, bits array<bigint>").distinct().transform(pinned)
     links = joined = None
     for round_ in itertools.count(1):
         fresh = open_.mapInArrow(functools.partial(_fresh_keys, seed=round_), "doc_id bigint, n_shingles bigint, group bigint, buckets array<bigint>")
-        keys = _moved(fresh, joined).select("doc_id", "n_shingles", "group", F.explode("buckets").alias("bucket")).transform(pinned)
+        keys = _moved(fresh, joined).transform(pinned).select("doc_id", "n_shingles", "group", F.posexplode("buckets").alias("band", "bucket"))
         mixed = keys.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least != most").select("bucket")
+        keys = keys.join(mixed, "bucket", "left_semi").join(bitmaps, ["doc_id", "n_shingles"]).transform(pinned)
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id", "bucket"), "doc_id"))
-        chosen = keys.withColumn("place", place).filter(F.col("place") <= CENTRES).join(mixed, "bucket", "left_semi")
-        centres = chosen.select("bucket", F.struct("doc_id", "n_shingles", "group").alias("centre")).transform(pinned)
+        chosen = keys.withColumn("place", place).filter(F.col("place") <= CENTRES)
+        centres = chosen.select("bucket", F.struct("doc_id", "n_shingles", "group", "bits").alias("centre")).transform(pinned)
         new = _links(keys, centres, open_, least_percent).distinct().transform(pinned)
         if new.isEmpty():
             return joined
         links = new if links is None else links.union(new)
         joined = connected_components(links)
-        open_ = open_.join(_uncompared(_moved(keys, joined), CENTRES).select("doc_id"), "doc_id", "left_semi").transform(pinned)
+        # documents with the same key of two bands also share those of each, so these show all that is left
+        bands = keys.filter(F.col("band") < BANDS).select("doc_id", "n_shingles", "group", "bucket")
+        open_ = open_.join(_uncompared(_moved(bands, joined), CENTRES).select("doc_id"), "doc_id", "left_semi").transform(pinned)
 
 
 def near_duplicates(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:

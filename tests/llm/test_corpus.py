@@ -179,6 +179,38 @@ def test_only_uncompared_documents_are_searched_again(spark, monkeypatch):
     assert first > 0 and later and max(later) < first / 2, searched
 
 
+def test_later_rounds_read_only_sets_that_may_be_alike(spark, monkeypatch):
+    """Made-up texts that share three quarters of their words: many buckets hold several, but hardly a pair's whole sets are read."""
+    pick, rounds = random.Random(9), []
+    base = [f"w{pick.randrange(10**9)}" for _ in range(400)]
+    texts = [(i, " ".join(base[: pick.randrange(290, 310)] + [f"own{i}x{k}" for k in range(100)])) for i in range(150)]
+    links = near_duplicates._links
+
+    def counted(members, centres, sets, least_percent):
+        mixed = members.groupBy("bucket").agg(F.countDistinct("group").alias("groups")).agg(F.min("groups")).first()[0]
+        rounds.append((mixed, "bits" in members.columns and members.join(centres, "bucket").filter(near_duplicates._may_be_alike(least_percent)).filter("group != centre.group").count()))
+        return links(members, centres, sets, least_percent)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert all(r.kept for r in rows)
+    assert len(rounds) > 1 and all(mixed > 1 and pairs is not False and pairs < 100 for mixed, pairs in rounds[1:]), rounds
+
+
+def test_bitmaps_never_rule_out_sets_that_are_alike(spark):
+    pick, rows = np.random.default_rng(4), []
+    for size in (1, 7, 60, 500, 4000):
+        for shared in (0.5, 0.8, 0.91, 0.93, 1.0):
+            both = pick.integers(0, 2**64, 2 * size, dtype=np.uint64)
+            one, other = both[:size], both[size - round(shared * size) :][:size]
+            alike = 100 * len(np.intersect1d(one, other)) >= 85 * len(np.union1d(one, other))
+            rows.append((size, near_duplicates.bitmap(one).tolist(), (size, near_duplicates.bitmap(other).tolist()), alike, shared))
+    pairs = spark.createDataFrame(rows, "n_shingles bigint, bits array<bigint>, centre struct<n_shingles: bigint, bits: array<bigint>>, alike boolean, shared double")
+    found = pairs.withColumn("open", near_duplicates._may_be_alike(85))
+    assert found.filter("alike").count() > 8 and found.filter("alike AND NOT open").count() == 0
+    assert found.filter("shared = 0.5 AND n_shingles <= 500 AND open").count() == 0
+
+
 def test_near_duplicates_through_a_hub(spark):
     """Copies that are alike only to the text they were made from are one group; an unlike text stays alone."""
     base = invented(5, 400).split()

affected_vehicle_refresh: read feeds less often and shuffle less

Symptom: affected_vehicle_refresh read every feed five times, stored whole feeds only to count vehicles, and joined the same rows to the affected vehicles more than once.
Evidence: over 0.10 GB it read 8,732,414 rows, wrote 805 MB of shuffle and read 1,016 MB; a scan for late keys fed a second scan of the same feed, and records were joined twice before they were ranked.
Fix: a window over the record key finds the affected vehicles in one scan; records are ranked once and then joined to these vehicles, frequent vehicles are counted in the stored feed, and the result is kept for the modelling, which reads it several times.
Effect: at 1 GB of input CPU 1334 -> 862 s, shuffle 7.92 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.56 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 236 MB; at 6 GB of input CPU 4743 -> 3119 s, shuffle 50.19 -> 41.21 GB, spill 0.00 -> 0.00 GB, read 21.75 -> 15.33 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 1203 -> 860 s, shuffle 7.82 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 236 MB.

@@ -12,7 +12,7 @@ import datetime as dt
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.feeds import DEPLOYMENTS, FEEDS, PICKUPS, RIDES, FeedSpec
@@ -24,7 +24,7 @@ from fleetlens.plans.curated import CURATED_FEEDS_SQL, curated_feed
 from fleetlens.plans.reports import lookup_keys, reports_for_keys
 from fleetlens.sources.buckets import BUCKETS, create_bucketed, replace_buckets, touched_buckets
 from fleetlens.sources.csvfiles import curated_lines, read_curated_csv
-from fleetlens.sources.store import TableStore, output_root, publish_table
+from fleetlens.sources.store import TableStore, output_root, pinned, publish_table
 from fleetlens.sources.tables import read_feed, read_table
 
 # Deliveries on or after this day form the later batch in the upsert and
@@ -149,24 +149,25 @@ def curated_upsert_query(spark: SparkSession, data_dir: str, cutoff: dt.date = D
 # Targeted refresh of the cycle rides.
 
 def affected_vehicles(feeds: dict[str, DataFrame], cutoff: dt.date) -> DataFrame:
-    """Vehicles on any row of any record key that has a row delivered on or after ``cutoff``."""
+    """Vehicles on any row of any record key that has a row delivered on or after ``cutoff``.
+
+    A window over the key carries the late delivery to the record's other rows, so each feed is read and shuffled once.
+    """
     parts = []
     for spec in FEEDS:
-        df = feeds[spec.name]
-        touched = df.where(_delivered_from(cutoff)).select(spec.key).distinct()
-        parts.append(df.join(touched, spec.key, "left_semi").select("vehicle_id"))
+        rows = feeds[spec.name].where(F.col(spec.key).isNotNull()).select(spec.key, "vehicle_id", _delivered_from(cutoff).alias("_late"))
+        touched = F.max("_late").over(Window.partitionBy(spec.key))
+        parts.append(rows.withColumn("_touched", touched).where("_touched").select("vehicle_id"))
     return parts[0].union(parts[1]).union(parts[2]).where(F.col("vehicle_id").isNotNull()).distinct()
 
 
 def curated_for_vehicles(df: DataFrame, spec: FeedSpec, vehicles: DataFrame) -> DataFrame:
-    """Curated rows whose winning version belongs to one of ``vehicles``.
+    """Curated rows whose winning version belongs to one of ``vehicles``; rows without a record key are left out.
 
-    A record's winner on such a vehicle has at least one row on it, so only
-    keys with a row on an affected vehicle are ranked.
+    The rows are kept in the shared folder, as the modelling reads them several times.
     """
-    keys = salted_join(df, vehicles, "vehicle_id", "left_semi").select(spec.key).distinct()
-    winners = latest_feed_rows(df.join(keys, spec.key, "left_semi"), spec)
-    return salted_join(winners, vehicles, "vehicle_id", "left_semi")
+    winners = latest_feed_rows(df.where(F.col(spec.key).isNotNull()), spec)
+    return salted_join(winners, vehicles, "vehicle_id", "left_semi", counted=df).transform(pinned)
 
 
 def refresh_affected_cycle_rides(

@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.feeds import FEEDS, PICKUPS, RIDES
 from fleetlens.operators.interval import within_intervals
@@ -19,6 +20,7 @@ from fleetlens.sources import lines as L
 from fleetlens.sources.buckets import create_bucketed, touched_buckets
 from fleetlens.sources.csvfiles import curated_lines, read_curated_csv
 from fleetlens.sources.store import TableStore
+from fleetlens.sources.tables import read_feed
 from fleetlens.streaming.dedup import stream_source, streaming_dedup_rides
 from fleetlens.streaming.ingest import ingest_batch, line_totals
 
@@ -255,6 +257,23 @@ def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, out_dir):
         spark.sql(f"DROP TABLE {table}")
 
 
+def test_a_delivery_is_traced_to_its_vehicles_in_one_pass(spark, out_dir, sf001):
+    """Made-up rows: corrected records, repeated rows, and missing keys, vehicles and file dates."""
+    feeds = {spec.name: read_feed(spark, sf001, spec, with_source=True) for spec in FEEDS}
+    plan = maintenance.affected_vehicles(feeds, dt.date(2024, 4, 15))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == len(FEEDS)
+    old, new = "rides_20240401.csv", "rides_20240420.csv"
+    rides = [
+        ("moved", "a", 1, old), ("moved", "b", 2, new), ("moved", None, 3, old), ("untouched", "c", 1, old), ("late", "d", 1, new), ("late", "d", 1, new),
+        (None, "e", 1, new), (None, "e", 2, old), ("no date", "f", 1, "rides.csv"), ("back", "b", 1, new), ("back", "g", 4, old), ("other", "a", 5, old), ("other", "a", 5, old),
+    ]
+    rows = spark.createDataFrame([(key, vehicle, None, at(day), *[None] * 5, name) for key, vehicle, day, name in rides], T.StructType([*RIDES.schema, T.StructField("source_file", T.StringType())]))
+    vehicles = maintenance.affected_vehicles({spec.name: rows if spec is RIDES else feeds[spec.name].limit(0) for spec in FEEDS}, dt.date(2024, 4, 15))
+    assert sorted(r.vehicle_id for r in vehicles.collect()) == ["a", "b", "d", "g"]
+    curated = maintenance.curated_for_vehicles(rows.drop("source_file"), RIDES, vehicles)
+    assert sorted((r.ride_id, r.vehicle_id) for r in curated.collect()) == [("back", "g"), ("late", "d"), ("other", "a")]
+
+
 def test_codes_are_repaired_from_the_same_vehicle(spark):
     pickups = [
         ("first", " v\t", "000000", at(1)), ("good", "v", " ab12cd\n", at(2)), ("later", "v", None, at(3)), ("tie", "v", "AA12CD", at(5)),

@@ -62,7 +62,9 @@ def report_refresh_runs_query(
     for i, run_at in enumerate(run_times):
         if i < 2:  # later runs see the same feeds as the second
             curated = curated_before(spark, data_dir, None if i else cutoff)
-            built = serving_frames_from(curated["deployments"], curated["pickups"], curated["rides"])
+            # both serving tables need them, one of them several times
+            deployments, pickups = (curated[name].transform(pinned) for name in ("deployments", "pickups"))
+            built = serving_frames_from(deployments, pickups, curated["rides"], deployments)
             frames = {name: built[name].transform(pinned) for name in ("cycle_rides", "keymapped")}
         answers.append(refresh_stored_reports(keys, folder, frames, run_at).select(F.lit(run_at).alias("run_at"), "*"))
     return functools.reduce(DataFrame.union, answers)

@@ -147,6 +147,22 @@ def test_reports_are_reused_by_later_runs(spark, out_dir, data_root):
     assert {key: rows[third, key].report for key in keys if not rows[third, key].reused}.items() <= want.items()
 
 
+def test_report_runs_curate_tasks_once_per_state_of_the_feeds(spark, odd, monkeypatch):
+    """On tables with missing and repeated values, both serving tables are built from tasks that are already curated."""
+    given = []
+    monkeypatch.setattr(report_runs, "serving_frames_from", lambda *feeds: given.append(feeds) or cycles.serving_frames_from(*feeds))
+    rows = report_runs.report_refresh_runs_query(spark, odd).collect()
+    assert len(given) == 2
+    for deployments, pickups, *_ in given:
+        for feed in (deployments, pickups):
+            assert "FileScan" not in feed._jdf.queryExecution().executedPlan().toString()
+    want = {r.lookup_key: r.report for r in reports.vehicle_report_text_query(spark, odd).collect()}
+    last = [r for r in rows if r.run_at == max(row.run_at for row in rows)]
+    assert {r.lookup_key for r in last} == set(want)
+    anew = {r.lookup_key: r.report for r in last if not r.reused}
+    assert anew and anew.items() <= want.items()
+
+
 def test_csv_folders_and_empty_files(spark, out_dir, tmp_path):
     """Made-up lines in files and in a folder of part files; one feed's only file is empty."""
     ride = lambda key: f"{key},v,2024-03-01 09:00:00,2024-03-01 10:00:00,1.5,1.5,1.5,1.5,2.5\n"
